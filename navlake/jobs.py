@@ -127,3 +127,136 @@ def fund_summary(spark: SparkSession, root: str) -> DataFrame:
     """Latest snapshot, name, issuer, AUM and position count of every published fund."""
     return S.fund_summary(_t(spark, root, "holdings_raw"), _t(spark, root, "fund_classes"),
                           _t(spark, root, "registrants"))
+
+
+# ---------------------------------------------------------------- filings
+
+def _staged_filings(spark: SparkSession, root: str) -> DataFrame:
+    """Parse the landed documents once into a Parquet table and read it back."""
+    from navlake.sources import filings as X
+    stage = scratch_dir(spark, "parsed-filings")
+    X.parse_filings(_t(spark, root, "nport_docs")).write.parquet(stage)
+    return spark.read.parquet(stage)
+
+
+def ingest_filings(spark: SparkSession, root: str) -> DataFrame:
+    """Typed, validated holdings of every accepted filing.
+
+    Also writes, below a fresh folder: the holdings partitioned by cik,
+    series and accession, the quarantine list and the fund records.
+    """
+    from navlake.sources import filings as X
+    from navlake.sources import files
+    parsed = _staged_filings(spark, root)
+    holdings, rejects = X.ingest(parsed)
+    out = scratch_dir(spark, "ingest")
+    files.write_raw_partitioned(holdings, f"{out}/holdings")
+    rejects.write.parquet(f"{out}/rejects")
+    X.fund_info(parsed).write.parquet(f"{out}/fund_info")
+    return spark.read.schema(X.HOLDINGS_DDL).parquet(f"{out}/holdings").select(*X.HOLDING_COLUMNS)
+
+
+def filing_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed filing that ingestion refuses, with the first reason."""
+    from navlake.sources import filings as X
+    return X.ingest(X.parse_filings(_t(spark, root, "nport_docs")))[1]
+
+
+def extract_fund_info(spark: SparkSession, root: str) -> DataFrame:
+    """One fund-level record per complete filing document."""
+    from navlake.sources import filings as X
+    return X.fund_info(X.parse_filings(_t(spark, root, "nport_docs")))
+
+
+def reconcile_net_assets(spark: SparkSession, root: str) -> DataFrame:
+    """Per accepted filing: position total against the filed net assets."""
+    from navlake.sources import filings as X
+    parsed = _staged_filings(spark, root)
+    return X.reconcile_net_assets(X.ingest(parsed)[0], X.fund_info(parsed))
+
+
+# ---------------------------------------------------------------- mappings
+
+def parse_mapping_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed lookup response read as a hit, a miss or an error."""
+    from navlake.operators import mappings as M
+    return M.parse_mapping_responses(_t(spark, root, "figi_responses")).select(
+        "response_id", "identifier_type", "identifier_value", "outcome", "ticker")
+
+
+def active_mappings(spark: SparkSession, root: str) -> DataFrame:
+    """All active identifier mappings, recorded misses included."""
+    from navlake.operators import mappings as M
+    return M.active_rows(_t(spark, root, "id_mappings")).select(
+        "mapping_id", "identifier_type", "identifier_value", "ticker", "has_no_results", "last_fetched_date")
+
+
+def stale_mappings(spark: SparkSession, root: str) -> DataFrame:
+    """Active mappings fetched more than 60 days before the run time."""
+    from navlake.operators import mappings as M
+    return M.stale_mappings(_t(spark, root, "id_mappings"), AS_OF, 60)
+
+
+def mapping_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Active mapping totals: rows, found, recorded misses and rows per type."""
+    from navlake.operators import mappings as M
+    return M.mapping_stats(_t(spark, root, "id_mappings"))
+
+
+def classify_identifiers(spark: SparkSession, root: str) -> DataFrame:
+    """Strict CUSIP/ISIN classification of every stored identifier."""
+    from navlake.operators import mappings as M
+    return M.classify_identifiers(_t(spark, root, "id_mappings"), strict=True)
+
+
+def _write_table(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a new table version below the checkpoint root; read it back."""
+    path = scratch_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def upsert_mappings(spark: SparkSession, root: str) -> DataFrame:
+    """Latest lookup results recorded in place; writes the new mapping table."""
+    from navlake.operators import mappings as M
+    mappings = _t(spark, root, "id_mappings")
+    upserts = _write_table(spark, M.upsert_mappings(mappings, _t(spark, root, "figi_responses"), AS_OF),
+                           "mapping-upserts")
+    _write_table(spark, M.apply_upserts(mappings, upserts, AS_OF), "id-mappings")
+    return upserts.drop("active_mapping_id")
+
+
+def version_mappings(spark: SparkSession, root: str) -> DataFrame:
+    """Found tickers loaded as versioned history; writes the new mapping history."""
+    from navlake.operators import mappings as M
+    mappings = _t(spark, root, "id_mappings")
+    versions = _write_table(spark, M.version_mappings(mappings, _t(spark, root, "figi_responses"), AS_OF),
+                            "mapping-versions")
+    _write_table(spark, M.apply_versions(mappings, versions, AS_OF), "id-mappings")
+    return versions.drop("active_mapping_id")
+
+
+def expire_mappings(spark: SparkSession, root: str) -> DataFrame:
+    """Every active mapping ended at the run time (a full cache clear)."""
+    from navlake.operators import mappings as M
+    out = M.expire_mappings(_t(spark, root, "id_mappings"), AS_OF)
+    return out.select("mapping_id", "end_date", "updated_at", F.col("end_date").isNull().alias("is_active"))
+
+
+def refresh_mappings(spark: SparkSession, root: str) -> DataFrame:
+    """Stale active mappings refreshed from the latest responses; writes the new table."""
+    from navlake.operators import mappings as M
+    out = M.refresh_mappings(_t(spark, root, "id_mappings"), _t(spark, root, "figi_responses"), AS_OF, 60)
+    return _write_table(spark, out, "refreshed-mappings")
+
+
+def mapping_dump_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Write active hits as a flat JSON dump, then read the dump back as rows."""
+    from navlake.operators import mappings as M
+    from navlake.sources import files
+    from navlake.sources.publish import write_documents
+    out = scratch_dir(spark, "mapping-dump")
+    written = write_documents(files.mapping_dump_fragments(M.dump_pairs(_t(spark, root, "id_mappings"))), out)
+    written.write.parquet(f"{out}-status")
+    pairs, _ = files.read_mapping_dump(spark, f"{out}/{files.DUMP_KEY}")
+    return pairs.select("identifier_value", "ticker")
