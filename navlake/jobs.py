@@ -260,3 +260,62 @@ def mapping_dump_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     written.write.parquet(f"{out}-status")
     pairs, _ = files.read_mapping_dump(spark, f"{out}/{files.DUMP_KEY}")
     return pairs.select("identifier_value", "ticker")
+
+
+# ---------------------------------------------------------------- catalog history
+
+def _catalog_rows(spark: SparkSession, root: str) -> DataFrame:
+    from navlake.operators import catalog as C
+    return C.eligible_rows(_t(spark, root, "fund_classes"), _t(spark, root, "registrants"))
+
+
+def _histories(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Series and class histories of all listing batches, written as table versions."""
+    from navlake.operators import catalog as C
+    rows = _catalog_rows(spark, root)
+    series = _write_table(spark, C.series_history(rows), "series-history")
+    classes = _write_table(spark, C.class_history(rows), "class-history")
+    return series, classes
+
+
+def refresh_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Class history from all listing batches; also writes series history and batch counts."""
+    from navlake.operators import catalog as C
+    series, classes = _histories(spark, root)
+    _write_table(spark, C.batch_outcomes(_catalog_rows(spark, root)), "catalog-batch-outcomes")
+    return classes
+
+
+def merge_series(spark: SparkSession, root: str) -> DataFrame:
+    """Series history from all listing batches."""
+    from navlake.operators import catalog as C
+    return C.series_history(_catalog_rows(spark, root))
+
+
+def history_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Current rows, all rows and change rate of the series and class histories."""
+    from navlake.operators import catalog as C
+    rows = _catalog_rows(spark, root)
+    return C.history_stats(C.series_history(rows), C.class_history(rows))
+
+
+def current_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Current series of every registrant with their current classes."""
+    from navlake.operators import catalog as C
+    rows = _catalog_rows(spark, root)
+    return C.current_catalog(C.series_history(rows), C.class_history(rows))
+
+
+def class_history(spark: SparkSession, root: str) -> DataFrame:
+    """All class versions, numbered per class in effective order."""
+    from navlake.operators import catalog as C
+    return C.class_versions(C.class_history(_catalog_rows(spark, root)))
+
+
+def merge_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Dry-run counts: the first listing batch on an empty catalog, and a mapping load."""
+    from navlake.operators import catalog as C
+    from navlake.operators import mappings as M
+    catalog = C.first_batch_outcomes(_catalog_rows(spark, root))
+    versions = M.version_mappings(_t(spark, root, "id_mappings"), _t(spark, root, "figi_responses"), AS_OF)
+    return catalog.unionByName(M.version_outcomes(versions))

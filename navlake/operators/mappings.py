@@ -273,3 +273,23 @@ def keys_of(spark: SparkSession, keys: Iterable[tuple[str, str]]) -> DataFrame:
     """A small frame of normalised (type, value) keys for the key filters."""
     return _keys_frame(spark, keys)
 
+
+
+def version_outcomes(versions: DataFrame) -> DataFrame:
+    """Dry-run counts of a versioned load: loaded, updated, skipped, invalid.
+
+    Pairs whose identifier or ticker fails the strict classification count
+    as invalid and not under the other actions.
+    """
+    value = norm_id("identifier_value")
+    ok_id = value.rlike(r"^[A-Z0-9]{9}\z") | value.rlike(r"^[A-Z]{2}[A-Z0-9]{10}\z")
+    ok_ticker = (F.length("new_ticker") >= 1) & (F.length("new_ticker") <= 20)
+    labelled = versions.withColumn("kind", F.when(~(ok_id & ok_ticker), F.lit("invalid")).otherwise(
+        F.when(F.col("action") == "inserted", F.lit("loaded"))
+        .when(F.col("action") == "versioned", F.lit("updated")).otherwise(F.lit("skipped"))))
+    counts = labelled.groupBy("kind").count()
+    actions = versions.sparkSession.createDataFrame(
+        [("loaded",), ("updated",), ("skipped",), ("invalid",)], "kind string")
+    return actions.join(counts, "kind", "left").select(
+        F.lit("mappings").alias("entity"), F.col("kind").alias("action"),
+        F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("rows"))
