@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from navlake import tables
@@ -319,3 +319,130 @@ def merge_outcomes(spark: SparkSession, root: str) -> DataFrame:
     catalog = C.first_batch_outcomes(_catalog_rows(spark, root))
     versions = M.version_mappings(_t(spark, root, "id_mappings"), _t(spark, root, "figi_responses"), AS_OF)
     return catalog.unionByName(M.version_outcomes(versions))
+
+
+# ---------------------------------------------------------------- ledger
+
+def report_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger row counts: total, by form type, by download and processing status."""
+    from navlake.operators import ledger as G
+    return G.report_stats(_t(spark, root, "filing_ledger"))
+
+
+def latest_report(spark: SparkSession, root: str) -> DataFrame:
+    """The latest ledger filing of each series and form type."""
+    from navlake.operators import ledger as G
+    return G.latest_report(_t(spark, root, "filing_ledger"))
+
+
+def reports_for_series(spark: SparkSession, root: str) -> DataFrame:
+    """All ledger filings of the index fund series S000000417, newest first."""
+    from navlake.operators import ledger as G
+    return G.reports_for_series(_t(spark, root, "filing_ledger"), "S000000417")
+
+
+def stage_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """Filings waiting for download, over the whole ledger."""
+    from navlake.operators import ledger as G
+    return G.stage_worklist(_t(spark, root, "filing_ledger"), "download")
+
+
+def plan_downloads(spark: SparkSession, root: str) -> DataFrame:
+    """Pending downloads with CIK, CIK source and the URLs an outside fetcher needs."""
+    from navlake.operators import ledger as G
+    return G.plan_downloads(_t(spark, root, "filing_ledger"), _t(spark, root, "fund_classes"))
+
+
+def run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per active issuer: series, filings, downloaded, processed and success; plus totals."""
+    from navlake.operators import ledger as G
+    issuers = R.active_issuers(_t(spark, root, "registrants"))
+    return G.run_summary(issuers, _t(spark, root, "fund_classes"), _t(spark, root, "filing_ledger"))
+
+
+def limit_per_parent(spark: SparkSession, root: str) -> DataFrame:
+    """First 3 series per registrant and first 3 filings per series, in listing order."""
+    from navlake.operators import ledger as G
+    series = L.first_series_per_cik(_t(spark, root, "fund_classes"), 3)
+    filings = G.first_filings_per_series(_t(spark, root, "filing_ledger"), 3)
+    return series.unionByName(filings)
+
+
+def discover_filings(spark: SparkSession, root: str) -> DataFrame:
+    """Filings listed on landed pages upserted into the ledger; writes the new ledger."""
+    from navlake.operators import ledger as G
+    from navlake.sources import pages as P
+    listed = P.parse_filing_pages(_t(spark, root, "edgar_pages"), "NPORT-P")
+    w = F.row_number().over(Window.partitionBy("series_id", "accession_number", "form_type")
+                            .orderBy(F.col("fetched_at").desc(), F.col("page_id").desc()))
+    cand = listed.withColumn("_r", w).where("_r = 1").select(
+        "series_id", "accession_number", "form_type",
+        F.try_to_date("filing_date").alias("filing_date"), F.try_to_date("report_date").alias("report_date"),
+        F.to_json(F.struct(F.lit("structured").alias("parse_method"))).alias("report_metadata"),
+        F.lit(None).cast("string").alias("raw_data"))
+    ledger = _write_table(spark, G.upsert_reports(_t(spark, root, "filing_ledger"), cand, AS_OF), "filing-ledger")
+    return ledger.select("series_id", "accession_number", "form_type", "filing_date", "report_date",
+                         "download_status", "processing_status", "is_new")
+
+
+# ---------------------------------------------------------------- registry
+
+def seed_registry(spark: SparkSession, root: str) -> DataFrame:
+    """Providers and issuers seeded from the ordered registrant list; writes both tables."""
+    providers, issuers = R.seed_registry(_t(spark, root, "registrants"), AS_OF)
+    _write_table(spark, providers, "providers")
+    written = _write_table(spark, issuers, "issuers")
+    return written.select("cik", "provider_name", "company_name", "is_active", "skipped")
+
+
+def remove_from_registry(spark: SparkSession, root: str) -> DataFrame:
+    """Registry after removing provider 'Jorard Capital' and issuer CIK 1280522."""
+    providers, issuers = R.seed_registry(_t(spark, root, "registrants"), AS_OF)
+    kept_providers, kept_issuers = R.remove_from_registry(providers, issuers, ["1280522"], ["Jorard Capital"])
+    _write_table(spark, kept_providers, "providers")
+    written = _write_table(spark, kept_issuers, "issuers")
+    return written.select("cik", "provider_name", "company_name")
+
+
+# ---------------------------------------------------------------- pages
+
+def parse_series_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Listed series and share classes of every landed series page."""
+    from navlake.sources import pages as P
+    return P.parse_series_pages(_t(spark, root, "edgar_pages"))
+
+
+def recover_series_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Series ids visible in series pages that have no parseable table."""
+    from navlake.sources import pages as P
+    return P.recover_series_ids(_t(spark, root, "edgar_pages"))
+
+
+def parse_filing_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Listed NPORT-P filings (amendments included) of every landed filing page."""
+    from navlake.sources import pages as P
+    return P.parse_filing_pages(_t(spark, root, "edgar_pages"), "NPORT-P").drop("fetched_at")
+
+
+def recover_filing_links(spark: SparkSession, root: str) -> DataFrame:
+    """Archive links naming NPORT-P on filing pages with no parseable row."""
+    from navlake.sources import pages as P
+    return P.recover_filing_links(_t(spark, root, "edgar_pages"), "NPORT-P")
+
+
+def pick_filing_document(spark: SparkSession, root: str) -> DataFrame:
+    """The XML document and CIK folder to fetch for every landed filing index."""
+    from navlake.sources import pages as P
+    return P.pick_filing_document(_t(spark, root, "edgar_pages"))
+
+
+def next_page_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """Registrants whose series listing needs another page, and its offset."""
+    from navlake.sources import pages as P
+    return P.next_page_worklist(_t(spark, root, "edgar_pages"), 500)
+
+
+def flatten_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """Portfolio filings listed in every landed submissions document."""
+    from navlake.sources import pages as P
+    return P.flatten_submissions(_t(spark, root, "submissions"))
