@@ -102,8 +102,17 @@ def _enriched(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_holdings(spark: SparkSession, root: str) -> DataFrame:
-    """Every distinct position with fund ticker, ticker, derivative flag and notes."""
-    return _enriched(spark, root).select(*E.ENRICHED_COLUMNS)
+    """Every distinct position with fund ticker, ticker, derivative flag and notes.
+
+    Also writes the enriched holdings as fully quoted CSV, one folder per
+    fund ticker, cik, series and report date ('unknown' when missing).
+    """
+    from navlake.sources import files
+    enriched = _enriched(spark, root)
+    out = scratch_dir(spark, "enriched-csv")
+    files.write_holdings_csv(enriched.drop("cusip_key", "isin_key", "cusip_mapped", "isin_mapped", "cusip_hit"),
+                             out, ["fund_ticker", "cik", "series_id", "report_period_date"])
+    return enriched.select(*E.ENRICHED_COLUMNS)
 
 
 def enrichment_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -124,9 +133,18 @@ def lookup_worklist(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- summary
 
 def fund_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Latest snapshot, name, issuer, AUM and position count of every published fund."""
-    return S.fund_summary(_t(spark, root, "holdings_raw"), _t(spark, root, "fund_classes"),
-                          _t(spark, root, "registrants"))
+    """Latest snapshot, name, issuer, AUM and position count of every published fund.
+
+    Also publishes the summary as one ``summary_tickers.json`` document
+    (nothing is written when no fund qualifies).
+    """
+    from navlake.plans import publish as P
+    from navlake.sources.publish import write_documents
+    summary = _write_table(spark, S.fund_summary(_t(spark, root, "holdings_raw"), _t(spark, root, "fund_classes"),
+                                                 _t(spark, root, "registrants")), "fund-summary")
+    out = scratch_dir(spark, "published")
+    write_documents(P.summary_fragments(S.summary_document(summary, AS_OF)), out).write.parquet(f"{out}-status")
+    return summary.orderBy("ticker")
 
 
 # ---------------------------------------------------------------- filings
@@ -446,3 +464,71 @@ def flatten_submissions(spark: SparkSession, root: str) -> DataFrame:
     """Portfolio filings listed in every landed submissions document."""
     from navlake.sources import pages as P
     return P.flatten_submissions(_t(spark, root, "submissions"))
+
+
+# ---------------------------------------------------------------- publishing
+
+def holdings_documents(spark: SparkSession, root: str) -> DataFrame:
+    """One JSON document (metadata + ordered holdings) per filing snapshot."""
+    from navlake.plans import publish as P
+    return P.holdings_documents(_enriched(spark, root), AS_OF)
+
+
+def publish_latest_holdings(spark: SparkSession, root: str) -> DataFrame:
+    """Each published fund's latest enriched portfolio written to its fixed path."""
+    from navlake.plans import publish as P
+    out = scratch_dir(spark, "published")
+    status = P.publish_latest(_enriched(spark, root), out, AS_OF)
+    return _write_table(spark, status, "publish-status")
+
+
+def list_artifacts(spark: SparkSession, root: str) -> DataFrame:
+    """Files published into an empty root, with relative key and size."""
+    from navlake.plans import publish as P
+    from navlake.sources import files
+    out = scratch_dir(spark, "published")
+    _write_table(spark, P.publish_latest(_enriched(spark, root), out, AS_OF), "publish-status")
+    return files.list_artifacts(spark, out)
+
+
+def parse_artifact_names(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot columns read back from the raw and enriched CSV file names."""
+    from navlake.plans import publish as P
+    return P.parse_artifact_names(P.artifact_names(_enriched(spark, root), AS_OF))
+
+
+def top_holdings_by_weight(spark: SparkSession, root: str) -> DataFrame:
+    """Display list of the 20 heaviest positions of the last filing (by name) landed."""
+    from navlake.plans import publish as P
+    enriched = _enriched(spark, root)
+    last_file = _t(spark, root, "holdings_raw").agg(F.max("source_file")).scalar()
+    return P.top_holdings_by_weight(enriched, last_file, n=20)
+
+
+def catalog_envelopes(spark: SparkSession, root: str) -> DataFrame:
+    """Series listings saved as one envelope per registrant, read back as rows."""
+    from navlake.sources import files
+    from navlake.sources.publish import single_document, write_documents
+    latest = L.latest_batch(_t(spark, root, "fund_classes"), by="cik")
+    envelopes = files.series_envelopes(latest, AS_OF)
+    out = scratch_dir(spark, "series-envelopes")
+    columns = single_document(F.col("doc"), "")
+    columns["key"] = F.format_string("series/%s_series.json", F.col("cik"))
+    fragments = envelopes.select(*[v.alias(k) for k, v in columns.items()])
+    _write_table(spark, write_documents(fragments, out), "envelope-status")
+    return files.read_envelopes(spark, f"{out}/series").select(
+        "cik", "total_series", "series_id", "series_pos", "class_pos", "class_id", "class_name", "ticker")
+
+
+def holdings_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Holdings written as quoted CSV snapshots by cik/series/report date and read back."""
+    from navlake.operators.holdings import distinct_holdings
+    from navlake.sources import files
+    raw = distinct_holdings(_t(spark, root, "holdings_raw"))
+    layout = ["cik", "series_id", "report_period_date"]
+    out = scratch_dir(spark, "holdings-csv")
+    files.write_holdings_csv(raw, out, layout)
+    back = files.read_holdings_csv(spark, out, raw.columns, layout)
+    return back.select("source_file", F.col("holding_pos").cast("long").alias("holding_pos"), "cusip", "isin",
+                       "value_usd", "name", F.col("report_period_date_folder").alias("file_folder"))
+
