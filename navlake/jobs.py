@@ -532,3 +532,28 @@ def holdings_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return back.select("source_file", F.col("holding_pos").cast("long").alias("holding_pos"), "cusip", "isin",
                        "value_usd", "name", F.col("report_period_date_folder").alias("file_folder"))
 
+
+
+# ---------------------------------------------------------------- streaming
+
+def stream_ingest_filings(spark: SparkSession, root: str) -> DataFrame:
+    """Landed filings ingested as a stream (run twice: the restart adds nothing)."""
+    from navlake.streaming import ingest as I
+    out = scratch_dir(spark, "stream-ingest")
+    args = (spark, root, "nport_docs.parquet", _t(spark, root, "id_mappings"),
+            _t(spark, root, "fund_classes"), f"{out}/data", f"{out}/checkpoint")
+    I.run_ingest(*args)
+    I.run_ingest(*args)
+    return I.read_status(spark, f"{out}/data")
+
+
+def stream_status_events(spark: SparkSession, root: str) -> DataFrame:
+    """Status events applied to the ledger as a stream (a restart applies nothing twice)."""
+    from navlake.streaming import status as T
+    out = scratch_dir(spark, "stream-status")
+    ledger = _t(spark, root, "filing_ledger")
+    for _ in range(2):
+        T.run_status_stream(spark, root, "status_events.parquet", ledger, f"{out}/data", f"{out}/checkpoint")
+    return T.current_ledger(spark, ledger, f"{out}/data").select(
+        "series_id", "accession_number", "form_type", "download_status", "processing_status", "file_paths",
+        "error_message", "last_processed_at")
