@@ -557,3 +557,12 @@ def stream_status_events(spark: SparkSession, root: str) -> DataFrame:
     return T.current_ledger(spark, ledger, f"{out}/data").select(
         "series_id", "accession_number", "form_type", "download_status", "processing_status", "file_paths",
         "error_message", "last_processed_at")
+
+
+# ---------------------------------------------------------------- audit
+
+def audit_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of the catalog's integrity rules across the landed tables."""
+    from navlake.operators import audit as A
+    return A.audit_constraints(_t(spark, root, "registrants"), _t(spark, root, "id_mappings"),
+                               _t(spark, root, "filing_ledger"), _t(spark, root, "fund_classes"))
