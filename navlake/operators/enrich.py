@@ -175,3 +175,65 @@ def lookup_worklist(enriched: DataFrame) -> DataFrame:
     return exploded.groupBy(F.col("a.t").alias("identifier_type"), F.col("a.v").alias("identifier_value")).agg(
         F.count(F.lit(1)).alias("positions"))
 
+
+
+# Reference SQL (DuckDB) for the enriched positions.
+ENRICH_HOLDINGS_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM holdings_raw),
+ranked AS (
+  SELECT *, first_value(batch_id) OVER (PARTITION BY series_id ORDER BY fetched_at DESC, batch_id DESC) AS lb
+  FROM fund_classes),
+ft AS (
+  SELECT series_id, ticker AS fund_ticker FROM ranked WHERE batch_id = lb AND trim(ticker) <> ''
+  QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY listing_pos, class_id) = 1),
+am AS (
+  SELECT upper(trim(identifier_type)) AS t, upper(trim(identifier_value)) AS v,
+         NOT has_no_results AND ticker IS NOT NULL AS hit, ticker
+  FROM id_mappings WHERE end_date IS NULL
+  QUALIFY row_number() OVER (PARTITION BY upper(trim(identifier_type)), upper(trim(identifier_value))
+                             ORDER BY last_fetched_date DESC, mapping_id DESC) = 1),
+h AS (
+  SELECT d.*, coalesce(ft.fund_ticker, 'unknown') AS fund_ticker,
+         (contains(lower(coalesce(name, '')), 'eln,') OR contains(lower(coalesce(title, '')), 'eln,')
+          OR contains(lower(coalesce(name, '')), 'equity linked note') OR contains(lower(coalesce(title, '')), 'equity linked note')
+          OR contains(lower(coalesce(name, '')), 'linked to nasdaq') OR contains(lower(coalesce(title, '')), 'linked to nasdaq')
+          OR contains(lower(coalesce(name, '')), 'linked to s&p') OR contains(lower(coalesce(title, '')), 'linked to s&p')
+          OR contains(lower(coalesce(name, '')), 'total return swap') OR contains(lower(coalesce(title, '')), 'total return swap')
+          OR contains(lower(coalesce(name, '')), 'trs') OR contains(lower(coalesce(title, '')), 'trs')
+          OR contains(lower(coalesce(name, '')), 'swap agreement') OR contains(lower(coalesce(title, '')), 'swap agreement')
+          OR contains(lower(coalesce(name, '')), 'derivative') OR contains(lower(coalesce(title, '')), 'derivative'))
+           AS is_derivative,
+         upper(trim(cusip)) AS ck, upper(trim(isin)) AS ik
+  FROM d LEFT JOIN ft USING (series_id)),
+j AS (
+  SELECT h.*, c.hit AS c_hit, c.ticker AS c_ticker, i.hit AS i_hit, i.ticker AS i_ticker
+  FROM h
+  LEFT JOIN am c ON c.t = 'CUSIP' AND c.v = h.ck AND length(h.ck) = 9 AND h.ck <> '000000000'
+  LEFT JOIN am i ON i.t = 'ISIN' AND i.v = h.ik AND length(h.ik) = 12),
+t AS (
+  SELECT *,
+         CASE WHEN NOT is_derivative AND coalesce(c_hit, false) THEN c_ticker
+              WHEN NOT is_derivative AND coalesce(i_hit, false) THEN i_ticker END AS ticker,
+         CASE WHEN NOT is_derivative AND coalesce(c_hit, false) THEN 'cusip'
+              WHEN NOT is_derivative AND coalesce(i_hit, false) THEN 'isin' END AS ticker_source
+  FROM j)
+SELECT source_file, holding_pos, series_id, fund_ticker, cusip, isin, is_derivative, ticker, ticker_source,
+       concat_ws('; ',
+         CASE WHEN is_derivative THEN 'derivative_instrument' END,
+         CASE WHEN cusip IS NULL OR cusip IN ('', 'N/A', '000000000') THEN 'missing_cusip' END,
+         CASE WHEN isin IS NULL OR isin IN ('', 'N/A') THEN 'missing_isin' END,
+         CASE WHEN NOT is_derivative AND ticker IS NULL THEN 'missing_ticker' END) AS enrichment_notes
+FROM t
+"""
+
+# Reference SQL for per-filing coverage, built on the enriched positions.
+ENRICHMENT_COVERAGE_SQL = r"""
+WITH e AS (""" + ENRICH_HOLDINGS_SQL + r""")
+SELECT source_file, count(*) AS rows, count(*) FILTER (WHERE is_derivative) AS derivatives,
+       count(ticker) AS with_ticker, 100.0 * count(ticker) / count(*) AS pct_all,
+       CASE WHEN count(*) FILTER (WHERE NOT is_derivative) > 0
+            THEN 100.0 * count(ticker) / count(*) FILTER (WHERE NOT is_derivative) ELSE 0.0 END AS pct_non_derivative,
+       count(*) FILTER (WHERE ticker_source = 'cusip') AS by_cusip,
+       count(*) FILTER (WHERE ticker_source = 'isin') AS by_isin
+FROM e GROUP BY source_file
+"""

@@ -122,3 +122,41 @@ def filter_fund(holdings: DataFrame, tickers: DataFrame, fund_ticker: str) -> Da
     chosen = tickers.where(F.upper("fund_ticker") == fund_ticker.upper()).select("series_id")
     rows = holdings.join(chosen, "series_id", "left_semi")
     return distinct_holdings(rows.select(*POSITION_KEY, "series_id", "name", "value_usd"))
+
+
+# Reference SQL (DuckDB, tables as views by name) for the per-filing metrics.
+FUND_METRICS_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM holdings_raw)
+SELECT source_file, max(cik) AS cik, max(series_id) AS series_id, max(accession_number) AS accession_number,
+       max(report_period_date) AS report_period_date, count(*) AS holdings_count,
+       CAST(coalesce(sum(CASE WHEN regexp_full_match(value_usd, '[+-]?[0-9]+(\.[0-9]+)?')
+                              THEN CAST(value_usd AS DECIMAL(38, 6)) END), 0) AS DOUBLE) AS total_value,
+       CASE WHEN total_value >= 0 THEN total_value END AS aum
+FROM d GROUP BY source_file
+"""
+
+# Reference SQL for the weight check with a tolerance of 1 percentage point.
+CHECK_WEIGHTS_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM holdings_raw)
+SELECT source_file,
+       CAST(coalesce(sum(CASE WHEN regexp_full_match(percent_value, '[+-]?[0-9]+(\.[0-9]+)?')
+                              THEN CAST(percent_value AS DECIMAL(38, 12)) END), 0) AS DOUBLE) AS weight_total,
+       abs(weight_total - 100) <= 1.0 AS weights_ok,
+       count(*) FILTER (WHERE name IS NULL OR name = '') AS missing_name,
+       count(*) FILTER (WHERE cusip IS NULL OR cusip IN ('', 'N/A', '000000000')) AS missing_cusip,
+       count(*) FILTER (WHERE value_usd IS NULL OR NOT regexp_full_match(trim(value_usd),
+                        '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')) AS missing_value,
+       count(*) FILTER (WHERE percent_value IS NULL OR NOT regexp_full_match(trim(percent_value),
+                        '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')) AS missing_weight
+FROM d GROUP BY source_file
+"""
+
+# Reference SQL for the ten largest positions of each filing.
+TOP_10_HOLDINGS_BY_VALUE_SQL = r"""
+WITH d AS (SELECT DISTINCT source_file, holding_pos, name, value_usd FROM holdings_raw),
+v AS (SELECT source_file, holding_pos, name, CAST(trim(value_usd) AS DOUBLE) AS value_usd FROM d
+      WHERE regexp_full_match(trim(value_usd), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'))
+SELECT source_file, CAST(rank AS INTEGER) AS rank, holding_pos, name, value_usd FROM (
+  SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY value_usd DESC, holding_pos) AS rank FROM v)
+WHERE rank <= 10
+"""

@@ -101,3 +101,29 @@ def first_series_per_cik(classes: DataFrame, n: int | None) -> DataFrame:
     if n:
         out = out.where(F.col("pos") <= n)
     return out
+
+
+# Reference SQL (DuckDB) for both fund-ticker rules over each series' latest batch.
+SERIES_TICKERS_SQL = r"""
+WITH ranked AS (
+  SELECT *, first_value(batch_id) OVER (PARTITION BY series_id ORDER BY fetched_at DESC, batch_id DESC) AS lb
+  FROM fund_classes),
+latest AS (SELECT * FROM ranked WHERE batch_id = lb),
+first_any AS (
+  SELECT series_id, ticker, class_name, class_id FROM latest
+  QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY listing_pos, class_id) = 1),
+first_ticker AS (
+  SELECT series_id, ticker FROM latest WHERE trim(ticker) <> ''
+  QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY listing_pos, class_id) = 1)
+SELECT a.series_id, t.ticker AS first_ticker,
+       CASE WHEN trim(a.ticker) <> '' AND starts_with(a.class_id, 'C') THEN a.ticker END AS first_class_ticker,
+       CASE WHEN trim(a.ticker) <> '' AND starts_with(a.class_id, 'C') THEN a.class_name END AS first_class_name
+FROM first_any a LEFT JOIN first_ticker t USING (series_id)
+"""
+
+# Reference SQL for the distinct real series ids.
+DISTINCT_SERIES_IDS_SQL = r"""
+SELECT DISTINCT series_id FROM fund_classes
+WHERE starts_with(series_id, 'S') AND length(series_id) > 5
+  AND NOT contains(series_id, 'Home') AND NOT contains(series_id, 'EDGAR')
+"""

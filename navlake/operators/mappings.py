@@ -293,3 +293,49 @@ def version_outcomes(versions: DataFrame) -> DataFrame:
     return actions.join(counts, "kind", "left").select(
         F.lit("mappings").alias("entity"), F.col("kind").alias("action"),
         F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("rows"))
+
+
+# Reference SQL (DuckDB) for the stale active mappings at 2026-01-01 with a 60-day age.
+STALE_MAPPINGS_SQL = r"""
+SELECT mapping_id, identifier_type, identifier_value, last_fetched_date,
+       CAST(floor(epoch_us(TIMESTAMPTZ '2026-01-01 00:00:00+00' - last_fetched_date) / 86400000000) AS BIGINT)
+         AS age_days
+FROM id_mappings
+WHERE end_date IS NULL AND last_fetched_date < TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 60 DAY
+"""
+
+# Reference SQL for the strict classification of stored identifiers.
+CLASSIFY_IDENTIFIERS_SQL = r"""
+WITH c AS (
+  SELECT mapping_id, upper(trim(identifier_value)) AS value,
+         CASE WHEN regexp_full_match(upper(trim(identifier_value)), '[A-Z0-9]{9}') THEN 'CUSIP'
+              WHEN regexp_full_match(upper(trim(identifier_value)), '[A-Z]{2}[A-Z0-9]{10}') THEN 'ISIN' END AS k,
+         CASE WHEN ticker IS NULL OR ticker = '' THEN coalesce(has_no_results, false)
+              ELSE length(ticker) <= 20 END AS ticker_ok
+  FROM id_mappings)
+SELECT mapping_id, value,
+       CASE WHEN k IS NOT NULL AND ticker_ok THEN k END AS kind,
+       CASE WHEN k IS NULL THEN 'bad_identifier' WHEN NOT ticker_ok THEN 'bad_ticker' END AS reason
+FROM c
+"""
+
+# Reference SQL for reading lookup responses.
+PARSE_MAPPING_RESPONSES_SQL = r"""
+WITH p AS (
+  SELECT response_id, identifier_type, identifier_value, status,
+         CASE WHEN status = 200 AND regexp_matches(body, '^\s*\[') THEN try_cast(body AS JSON) END AS j
+  FROM figi_responses),
+c AS (
+  SELECT response_id, identifier_type, identifier_value, status, j,
+         list_filter(coalesce(CAST(json_extract(j, '$[0].data') AS JSON[]), []),
+           lambda x: coalesce(json_extract_string(x, '$.ticker'), '') <> ''
+                AND json_extract_string(x, '$.marketSector') IN ('Equity', 'Corp')
+                AND json_extract_string(x, '$.exchCode') = 'US'
+                AND (upper(trim(identifier_type)) <> 'ISIN'
+                     OR json_extract_string(x, '$.securityType2') IN ('Common Stock', 'Equity'))) AS good
+  FROM p)
+SELECT response_id, identifier_type, identifier_value,
+       CASE WHEN j IS NULL THEN 'error' WHEN len(good) > 0 THEN 'hit' ELSE 'miss' END AS outcome,
+       CASE WHEN j IS NOT NULL AND len(good) > 0 THEN json_extract_string(good[1], '$.ticker') END AS ticker
+FROM c
+"""

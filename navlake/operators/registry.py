@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navlake.functions.columns import pad_cik, strip, unpad_cik
@@ -113,7 +113,21 @@ def remove_from_registry(providers: DataFrame, issuers: DataFrame, ciks: Iterabl
     return kept_providers, kept.join(kept_providers.select("provider_name"), "provider_name", "left_semi")
 
 
-def first_entry_per_cik(registrants: DataFrame) -> DataFrame:
-    """Rank of each entry among the entries of its padded CIK (1 = owner)."""
-    w = Window.partitionBy("cik").orderBy("seed_order")
-    return _padded(registrants).withColumn("entry", F.row_number().over(w))
+# Reference SQL (DuckDB) for the per-provider issuer counts with a total row.
+PROVIDER_SUMMARY_SQL = r"""
+WITH i AS (
+  SELECT DISTINCT CASE WHEN regexp_full_match(trim(cik), '[0-9]{1,10}') THEN lpad(trim(cik), 10, '0')
+                       ELSE trim(cik) END AS cik, provider_name
+  FROM registrants WHERE is_active AND provider_active)
+SELECT provider_name, count(DISTINCT cik) AS active_ciks, CAST(NULL AS BIGINT) AS providers FROM i GROUP BY provider_name
+UNION ALL
+SELECT NULL, count(DISTINCT cik), count(DISTINCT provider_name) FROM i
+"""
+
+# Reference SQL for the active issuers of active providers.
+ACTIVE_ISSUERS_SQL = r"""
+SELECT CASE WHEN regexp_full_match(trim(cik), '[0-9]{1,10}') THEN lpad(trim(cik), 10, '0') ELSE trim(cik) END AS cik,
+       trim(arg_min(company_name, seed_order)) AS company_name, provider_name
+FROM registrants WHERE is_active AND provider_active
+GROUP BY 1, provider_name
+"""
