@@ -1,10 +1,14 @@
 """Per-filing holdings queries: metrics, weight checks, top positions, search.
 
 A snapshot is one filing (``source_file``).  Landed filings can be repeated
-row for row, so every query first keeps one row per (source_file,
-holding_pos).  That de-duplication hashes on both columns, which spreads a
-huge index-fund filing over all tasks; later per-filing aggregates combine
-map-side, so only one small partial row per filing and task is shuffled.
+row for row, so every query first drops exact repeats of the columns it
+needs.  That ``distinct`` is a hash aggregate keyed on the whole row, so it
+spreads a huge index-fund filing over all tasks and needs no sort; later
+per-filing aggregates combine map-side, so only one small partial row per
+filing and task is shuffled.  The filing's header columns (CIK, series,
+accession, report date) are grouping keys next to ``source_file``: they are
+fixed per filing, and keeping text out of the aggregate buffers lets Spark
+use hash aggregation instead of sorting.
 """
 
 from __future__ import annotations
@@ -24,8 +28,8 @@ FILING_COLS = ["cik", "series_id", "accession_number", "report_period_date"]
 
 
 def distinct_holdings(holdings: DataFrame) -> DataFrame:
-    """One row per position; repeated landings of a filing count once."""
-    return holdings.dropDuplicates(POSITION_KEY)
+    """Exact repeats (a filing landed twice) count once."""
+    return holdings.distinct()
 
 
 def type_holdings(raw: DataFrame) -> DataFrame:
@@ -46,8 +50,7 @@ def fund_metrics(holdings: DataFrame) -> DataFrame:
     """
     rows = distinct_holdings(holdings.select(*POSITION_KEY, *FILING_COLS, "value_usd"))
     value = decimal_or_null("value_usd")
-    agg = rows.groupBy("source_file").agg(
-        *[F.max(c).alias(c) for c in FILING_COLS],
+    agg = rows.groupBy("source_file", *FILING_COLS).agg(
         F.count(F.lit(1)).alias("holdings_count"),
         F.coalesce(F.sum(value), F.lit(0)).cast("double").alias("total_value"),
     )
