@@ -96,9 +96,9 @@ def filter_issuers(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- enrichment
 
-def _enriched(spark: SparkSession, root: str) -> DataFrame:
+def _enriched(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
     return E.enrich_holdings(_t(spark, root, "holdings_raw"), _t(spark, root, "id_mappings"),
-                             _t(spark, root, "fund_classes"))
+                             _t(spark, root, "fund_classes"), columns=columns)
 
 
 def enrich_holdings(spark: SparkSession, root: str) -> DataFrame:
@@ -108,26 +108,26 @@ def enrich_holdings(spark: SparkSession, root: str) -> DataFrame:
     fund ticker, cik, series and report date ('unknown' when missing).
     """
     from navlake.sources import files
-    enriched = _enriched(spark, root)
+    enriched = _write_table(spark, _enriched(spark, root).drop(
+        "cusip_key", "isin_key", "cusip_mapped", "isin_mapped", "cusip_hit"), "enriched-holdings")
     out = scratch_dir(spark, "enriched-csv")
-    files.write_holdings_csv(enriched.drop("cusip_key", "isin_key", "cusip_mapped", "isin_mapped", "cusip_hit"),
-                             out, ["fund_ticker", "cik", "series_id", "report_period_date"])
+    files.write_holdings_csv(enriched, out, ["fund_ticker", "cik", "series_id", "report_period_date"])
     return enriched.select(*E.ENRICHED_COLUMNS)
 
 
 def enrichment_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per filing, how many positions got a ticker, and from which tier."""
-    return E.enrichment_coverage(_enriched(spark, root))
+    return E.enrichment_coverage(_enriched(spark, root, columns=[]))
 
 
 def unresolved_securities(spark: SparkSession, root: str) -> DataFrame:
     """Distinct non-derivative securities still lacking a ticker."""
-    return E.unresolved_securities(_enriched(spark, root))
+    return E.unresolved_securities(_enriched(spark, root, columns=[]))
 
 
 def lookup_worklist(spark: SparkSession, root: str) -> DataFrame:
     """Identifiers that an outside lookup service must be asked about."""
-    return E.lookup_worklist(_enriched(spark, root))
+    return E.lookup_worklist(_enriched(spark, root, columns=[]))
 
 
 # ---------------------------------------------------------------- summary
@@ -474,11 +474,26 @@ def holdings_documents(spark: SparkSession, root: str) -> DataFrame:
     return P.holdings_documents(_enriched(spark, root), AS_OF)
 
 
+def _latest_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched positions of each published fund's latest snapshot only.
+
+    The latest snapshots are chosen from a narrow per-filing table first, so
+    only their positions are enriched and rendered.
+    """
+    holdings = _t(spark, root, "holdings_raw")
+    header = ["source_file", "series_id", "report_period_date", "accession_number"]
+    snaps = holdings.select(*header).distinct().join(L.fund_tickers(_t(spark, root, "fund_classes")), "series_id")
+    latest = S.latest_snapshots(snaps).select("source_file")
+    chosen = holdings.join(latest, "source_file", "left_semi")
+    enriched = E.enrich_holdings(chosen, _t(spark, root, "id_mappings"), _t(spark, root, "fund_classes"))
+    return _write_table(spark, enriched, "latest-enriched")
+
+
 def publish_latest_holdings(spark: SparkSession, root: str) -> DataFrame:
     """Each published fund's latest enriched portfolio written to its fixed path."""
     from navlake.plans import publish as P
     out = scratch_dir(spark, "published")
-    status = P.publish_latest(_enriched(spark, root), out, AS_OF)
+    status = P.publish_latest(_latest_enriched(spark, root), out, AS_OF)
     return _write_table(spark, status, "publish-status")
 
 
@@ -487,20 +502,20 @@ def list_artifacts(spark: SparkSession, root: str) -> DataFrame:
     from navlake.plans import publish as P
     from navlake.sources import files
     out = scratch_dir(spark, "published")
-    _write_table(spark, P.publish_latest(_enriched(spark, root), out, AS_OF), "publish-status")
+    _write_table(spark, P.publish_latest(_latest_enriched(spark, root), out, AS_OF), "publish-status")
     return files.list_artifacts(spark, out)
 
 
 def parse_artifact_names(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot columns read back from the raw and enriched CSV file names."""
     from navlake.plans import publish as P
-    return P.parse_artifact_names(P.artifact_names(_enriched(spark, root), AS_OF))
+    return P.parse_artifact_names(P.artifact_names(_enriched(spark, root, columns=[]), AS_OF))
 
 
 def top_holdings_by_weight(spark: SparkSession, root: str) -> DataFrame:
     """Display list of the 20 heaviest positions of the last filing (by name) landed."""
     from navlake.plans import publish as P
-    enriched = _enriched(spark, root)
+    enriched = _enriched(spark, root, columns=["percent_value", "value_usd"])
     last_file = _t(spark, root, "holdings_raw").agg(F.max("source_file")).scalar()
     return P.top_holdings_by_weight(enriched, last_file, n=20)
 

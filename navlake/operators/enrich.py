@@ -83,16 +83,26 @@ def _missing(c: str, zero: bool) -> Column:
     return miss
 
 
+# Holdings columns the enrichment itself reads.
+ENRICH_INPUT = ["source_file", "holding_pos", "cik", "series_id", "accession_number", "report_period_date",
+                "name", "title", "cusip", "isin"]
+
+
 def enrich_holdings(holdings: DataFrame, mappings: DataFrame, classes: DataFrame,
                     keywords: Sequence[str] = DERIVATIVE_KEYWORDS,
-                    skip_derivatives: bool = True) -> DataFrame:
+                    skip_derivatives: bool = True, columns: Sequence[str] | None = None) -> DataFrame:
     """Every distinct position with fund ticker, ticker, source and notes.
 
-    All holdings columns are kept; added are ``fund_ticker``,
+    ``columns`` limits the holdings columns carried along (at least
+    ``ENRICH_INPUT``); repeats are then removed on that narrower row, which
+    shuffles far less than the full row.  All holdings columns are kept by
+    default; added are ``fund_ticker``,
     ``is_derivative``, ``cusip_key``/``isin_key`` (normalised ids),
     ``ticker``, ``ticker_source``, ``cusip_mapped``/``isin_mapped`` (an
     active row exists, hit or miss), ``cusip_hit`` and ``enrichment_notes``.
     """
+    if columns is not None:
+        holdings = holdings.select(*dict.fromkeys([*ENRICH_INPUT, *columns]))
     rows = distinct_holdings(holdings)
     tickers = fund_tickers(classes)
     rows = (rows.join(tickers, "series_id", "left")
