@@ -54,10 +54,10 @@ def search_holdings(spark: SparkSession, root: str) -> DataFrame:
     return H.search_holdings(_t(spark, root, "holdings_raw"), pattern=r"bancorp|bank")
 
 
-def filter_fund(spark: SparkSession, root: str) -> DataFrame:
-    """Positions of the fund with ticker 'tmxq' (matched ignoring case)."""
+def filter_fund(spark: SparkSession, root: str, fund_ticker: str) -> DataFrame:
+    """Positions of the fund with the given ticker (matched ignoring case)."""
     classes = _t(spark, root, "fund_classes")
-    return H.filter_fund(_t(spark, root, "holdings_raw"), L.fund_tickers(classes), "tmxq")
+    return H.filter_fund(_t(spark, root, "holdings_raw"), L.fund_tickers(classes), fund_ticker)
 
 
 # ---------------------------------------------------------------- listings
@@ -67,9 +67,10 @@ def series_tickers(spark: SparkSession, root: str) -> DataFrame:
     return L.series_tickers(_t(spark, root, "fund_classes"))
 
 
-def filter_series_by_ticker(spark: SparkSession, root: str) -> DataFrame:
-    """Series listing any of a fixed set of fund tickers (exact match)."""
-    return L.filter_series_by_ticker(_t(spark, root, "fund_classes"), ["TMXQ", "WCNW", "FONY", "RWE"])
+def filter_series_by_ticker(spark: SparkSession, root: str, tickers: list[str],
+                            ignore_case: bool = False) -> DataFrame:
+    """Series whose latest listing carries any of the wanted tickers."""
+    return L.filter_series_by_ticker(_t(spark, root, "fund_classes"), tickers, ignore_case)
 
 
 def distinct_series_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -138,12 +139,11 @@ def fund_summary(spark: SparkSession, root: str) -> DataFrame:
     Also publishes the summary as one ``summary_tickers.json`` document
     (nothing is written when no fund qualifies).
     """
-    from navlake.plans import publish as P
     from navlake.sources.publish import write_documents
     summary = _write_table(spark, S.fund_summary(_t(spark, root, "holdings_raw"), _t(spark, root, "fund_classes"),
                                                  _t(spark, root, "registrants")), "fund-summary")
     out = scratch_dir(spark, "published")
-    write_documents(P.summary_fragments(S.summary_document(summary, AS_OF)), out).write.parquet(f"{out}-status")
+    write_documents(S.summary_fragments(summary, AS_OF), out).write.parquet(f"{out}-status")
     return summary.orderBy("ticker")
 
 
@@ -353,10 +353,10 @@ def latest_report(spark: SparkSession, root: str) -> DataFrame:
     return G.latest_report(_t(spark, root, "filing_ledger"))
 
 
-def reports_for_series(spark: SparkSession, root: str) -> DataFrame:
-    """All ledger filings of the index fund series S000000417, newest first."""
+def reports_for_series(spark: SparkSession, root: str, series_id: str, form_type: str | None = None) -> DataFrame:
+    """All ledger filings of one series (optionally one form type), newest first."""
     from navlake.operators import ledger as G
-    return G.reports_for_series(_t(spark, root, "filing_ledger"), "S000000417")
+    return G.reports_for_series(_t(spark, root, "filing_ledger"), series_id, form_type)
 
 
 def stage_worklist(spark: SparkSession, root: str) -> DataFrame:
@@ -413,10 +413,10 @@ def seed_registry(spark: SparkSession, root: str) -> DataFrame:
     return written.select("cik", "provider_name", "company_name", "is_active", "skipped")
 
 
-def remove_from_registry(spark: SparkSession, root: str) -> DataFrame:
-    """Registry after removing provider 'Jorard Capital' and issuer CIK 1280522."""
+def remove_from_registry(spark: SparkSession, root: str, ciks: list[str], provider_names: list[str]) -> DataFrame:
+    """Seeded registry after removing the given issuers (by CIK) and providers (by name)."""
     providers, issuers = R.seed_registry(_t(spark, root, "registrants"), AS_OF)
-    kept_providers, kept_issuers = R.remove_from_registry(providers, issuers, ["1280522"], ["Jorard Capital"])
+    kept_providers, kept_issuers = R.remove_from_registry(providers, issuers, ciks, provider_names)
     _write_table(spark, kept_providers, "providers")
     written = _write_table(spark, kept_issuers, "issuers")
     return written.select("cik", "provider_name", "company_name")
@@ -512,12 +512,14 @@ def parse_artifact_names(spark: SparkSession, root: str) -> DataFrame:
     return P.parse_artifact_names(P.artifact_names(_enriched(spark, root, columns=[]), AS_OF))
 
 
-def top_holdings_by_weight(spark: SparkSession, root: str) -> DataFrame:
-    """Display list of the 20 heaviest positions of the last filing (by name) landed."""
+def top_holdings_by_weight(spark: SparkSession, root: str, source_file: str, n: int = 20,
+                           tickers: list[str] | None = None) -> DataFrame:
+    """Display list of one filing: its n heaviest positions, or every listed ticker."""
     from navlake.plans import publish as P
-    enriched = _enriched(spark, root, columns=["percent_value", "value_usd"])
-    last_file = _t(spark, root, "holdings_raw").agg(F.max("source_file")).scalar()
-    return P.top_holdings_by_weight(enriched, last_file, n=20)
+    holdings = _t(spark, root, "holdings_raw").where(F.col("source_file") == source_file)
+    enriched = E.enrich_holdings(holdings, _t(spark, root, "id_mappings"), _t(spark, root, "fund_classes"),
+                                 columns=["percent_value", "value_usd"])
+    return P.top_holdings_by_weight(enriched, source_file, n=n, tickers=tickers)
 
 
 def catalog_envelopes(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,8 @@ def _plan(df) -> str:
 @pytest.mark.parametrize("name", ["fund_metrics", "enrichment_coverage", "unresolved_securities",
                                   "check_weights", "top_holdings_by_value", "filter_fund", "lookup_worklist"])
 def test_no_python_or_cartesian_operators(spark, sf001, name):
-    plan = _plan(getattr(jobs, name)(spark, sf001))
+    args = {"filter_fund": ("abc",)}.get(name, ())
+    plan = _plan(getattr(jobs, name)(spark, sf001, *args))
     for op in FORBIDDEN:
         assert op not in plan, (name, op)
 

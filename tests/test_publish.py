@@ -92,16 +92,19 @@ def test_mapping_dump_round_trip_and_rejects(spark, tmp_path):
     assert rejected.count() == 1
 
 
-def test_summary_document_orders_tickers_and_skips_empty(spark):
+def test_summary_document_orders_tickers_and_skips_empty(spark, tmp_path):
     summary = spark.createDataFrame(
         [("ZZZ", "n", "n", "1", "S1", "I", "2025-01-01", "a", None, 1), ("AAA", "m", "m", "1", "S2", "I",
                                                                           "2025-01-01", "b", 5.0, 2)],
         "ticker string, name string, title string, cik string, series_id string, issuer_name string, "
         "latest_report_date string, accession_number string, aum double, holdings_count long")
-    doc = json.loads(S.summary_document(summary, AS_OF).first()["doc"])
+    written = write_documents(S.summary_fragments(summary, AS_OF), str(tmp_path / "site")).collect()
+    assert [(r["key"], r["success"]) for r in written] == [("summary_tickers.json", True)]
+    doc = json.loads((tmp_path / "site" / "summary_tickers.json").read_text())
     assert [t["ticker"] for t in doc["tickers"]] == ["AAA", "ZZZ"] and doc["metadata"]["total_tickers"] == 2
-    assert doc["tickers"][1]["aum"] is None
-    assert S.summary_document(summary.limit(0), AS_OF).count() == 0
+    assert doc["tickers"][1]["aum"] is None and doc["tickers"][0]["aum"] == 5.0
+    assert write_documents(S.summary_fragments(summary.limit(0), AS_OF), str(tmp_path / "empty")).count() == 0
+    assert not (tmp_path / "empty").exists()
 
 
 def test_artifact_names(spark):
