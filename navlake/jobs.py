@@ -149,12 +149,10 @@ def fund_summary(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- filings
 
-def _staged_filings(spark: SparkSession, root: str) -> DataFrame:
-    """Parse the landed documents once into a Parquet table and read it back."""
+def _staged_filings(spark: SparkSession, root: str):
+    """Parse the landed documents once into Parquet tables and read them back."""
     from navlake.sources import filings as X
-    stage = scratch_dir(spark, "parsed-filings")
-    X.parse_filings(_t(spark, root, "nport_docs")).write.parquet(stage)
-    return spark.read.parquet(stage)
+    return X.parse_filings(_t(spark, root, "nport_docs")).stage(scratch_dir(spark, "parsed-filings"))
 
 
 def ingest_filings(spark: SparkSession, root: str) -> DataFrame:
@@ -177,13 +175,13 @@ def ingest_filings(spark: SparkSession, root: str) -> DataFrame:
 def filing_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Every landed filing that ingestion refuses, with the first reason."""
     from navlake.sources import filings as X
-    return X.ingest(X.parse_filings(_t(spark, root, "nport_docs")))[1]
+    return X.ingest(_staged_filings(spark, root))[1]
 
 
 def extract_fund_info(spark: SparkSession, root: str) -> DataFrame:
     """One fund-level record per complete filing document."""
     from navlake.sources import filings as X
-    return X.fund_info(X.parse_filings(_t(spark, root, "nport_docs")))
+    return X.fund_info(_staged_filings(spark, root))
 
 
 def reconcile_net_assets(spark: SparkSession, root: str) -> DataFrame:

@@ -1,21 +1,29 @@
 """Portfolio filings (N-PORT XML) into typed holdings, fund records and rejects.
 
-Each landed document is parsed once, on the executors, with Spark's
-built-in ``from_xml`` against a declared schema: every leaf is text (so a
-CUSIP such as ``037833100`` stays text), and repeated elements are arrays
-whose first element is taken, as a document-order reader would.  The
-identifier subtrees are kept as XML text, so the first ISIN or other id
-at any depth is found with a regular expression.  Positions come out with
-``posexplode``, which numbers them in document order.
+A filing can be very large (hundreds of thousands of positions, 100 MB and
+more of XML), so it is never parsed as one tree.  Each position element is
+cut out of the text in document order (``regexp_extract_all``), exploded
+into its own row and parsed on its own with Spark's built-in ``from_xml``;
+the rest of the document (header, fund totals) is parsed separately after
+the positions are removed.  Memory per task is therefore bound by the raw
+text, not by a parsed tree of the whole filing, and every step stays in the
+JVM.  Every leaf is read as text (so a CUSIP such as ``037833100`` stays
+text), and repeated elements are arrays whose first element is taken, as a
+document-order reader would.  The identifier subtrees are kept as XML
+text, so the first ISIN or other id at any depth is found with a regular
+expression.
 
 A filing is accepted only as a whole: its file name must follow the
-landing pattern, the XML must be complete, it must hold positions, and
-every position needs a numeric balance, value and weight.  Otherwise it is
+landing pattern, the XML must be complete (root opened and closed, header
+and every position well formed), it must hold positions, and every
+position needs a numeric balance, value and weight.  Otherwise it is
 quarantined with the first failing reason.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,20 +65,27 @@ def _leaves(names) -> str:
     return ",".join(f"{n}:array<string>" for n in names)
 
 
-def _schema() -> str:
+def _position_fields() -> str:
     lending = ("array<struct<isCashCollateral:array<string>,isNonCashCollateral:array<string>,"
                "loanByFundCondition:array<struct<_isLoanByFund:string,_loanVal:string>>>>")
-    position = (f"struct<{_leaves(POSITION_LEAVES.values())},identifiers:array<string>,"
-                f"derivativeInfo:array<string>,securityLending:{lending}>")
+    return (f"{_leaves(POSITION_LEAVES.values())},identifiers:array<string>,"
+            f"derivativeInfo:array<string>,securityLending:{lending}")
+
+
+def _skeleton_schema() -> str:
     gen = f"array<struct<{_leaves(GEN_INFO.values())}>>"
     fund = f"array<struct<{_leaves(FUND_INFO.values())}>>"
     header = ("array<struct<submissionType:array<string>,isConfidential:array<string>,"
               "filerInfo:array<struct<seriesClassInfo:array<struct<classId:array<string>>>>>>>")
-    return (f"struct<headerData:{header},formData:array<struct<genInfo:{gen},fundInfo:{fund},"
-            f"invstOrSecs:array<struct<invstOrSec:array<{position}>>>>>,_corrupt:string>")
+    return f"struct<headerData:{header},formData:array<struct<genInfo:{gen},fundInfo:{fund}>>,_corrupt:string>"
 
 
-XML_SCHEMA = _schema()
+# A document without its positions, and one position element on its own.
+XML_SCHEMA = _skeleton_schema()
+POSITION_SCHEMA = f"struct<{_position_fields()},_corrupt:string>"
+# One position element, from its opening to its closing tag.
+POSITION_ELEMENT = r"(?s)<invstOrSec[\s>].*?</invstOrSec>"
+XML_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
 
 
 def _first_text(arr: Column) -> Column:
@@ -92,40 +107,90 @@ def _attr(tag_regex: str, attr: str, subtree: Column) -> Column:
     return _unescape(value)
 
 
-def parse_filings(docs: DataFrame) -> DataFrame:
-    """One row per landed document with its name fields and parsed tree.
+@dataclass(frozen=True)
+class ParsedFilings:
+    """Parsed landed documents: one frame per document, one per position.
 
-    Columns: ``source_file``, ``name_ok``, ``cik`` (padded), ``series_id``,
-    ``accession_number`` (from the name), ``complete`` (well-formed XML
-    whose root closes) and ``doc`` (the parsed tree).
+    ``heads``: ``source_file``, ``name_ok``, ``cik`` (padded), ``series_id``,
+    ``accession_number`` (from the name), ``shape_ok`` and ``doc`` (the
+    header and fund sections).  ``positions``: one row per position element
+    with its leaves as text and ``fragment_ok``.
     """
+
+    heads: DataFrame
+    positions: DataFrame
+
+    @property
+    def files(self) -> DataFrame:
+        """``heads`` plus ``complete``: well formed throughout."""
+        return _files(self.heads, self.positions)
+
+    def stage(self, path: str) -> "ParsedFilings":
+        """Write both frames below ``path`` once and continue from what was written.
+
+        Later steps read the parsed positions instead of parsing again, and
+        the lineage to the raw text is cut.
+        """
+        spark = self.positions.sparkSession
+        self.positions.write.parquet(f"{path}/positions")
+        self.heads.write.parquet(f"{path}/heads")
+        return ParsedFilings(spark.read.parquet(f"{path}/heads"), spark.read.parquet(f"{path}/positions"))
+
+
+def _name_fields() -> list[Column]:
     name = F.col("source_file")
-    root_open = r"^\s*(<\?xml[^>]*\?>\s*)?(<!--.*?-->\s*)*<edgarSubmission[\s>]"
-    doc = F.from_xml("xml", XML_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
-    parsed = docs.select(
-        "source_file",
-        name.rlike(FILE_NAME).alias("name_ok"),
-        F.when(name.rlike(FILE_NAME), F.lpad(F.regexp_extract(name, FILE_NAME, 1), 10, "0")).alias("cik"),
-        F.when(name.rlike(FILE_NAME), F.regexp_extract(name, FILE_NAME, 2)).alias("series_id"),
-        F.when(name.rlike(FILE_NAME), F.concat_ws(
+    ok = name.rlike(FILE_NAME)
+    return [
+        ok.alias("name_ok"),
+        F.when(ok, F.lpad(F.regexp_extract(name, FILE_NAME, 1), 10, "0")).alias("cik"),
+        F.when(ok, F.regexp_extract(name, FILE_NAME, 2)).alias("series_id"),
+        F.when(ok, F.concat_ws(
             "-", F.regexp_extract(name, FILE_NAME, 3), F.regexp_extract(name, FILE_NAME, 4),
             F.regexp_extract(name, FILE_NAME, 5))).alias("accession_number"),
-        (F.col("xml").rlike(root_open) & F.col("xml").rlike(r"</edgarSubmission>\s*\z")).alias("shape_ok"),
-        doc.alias("doc"),
+    ]
+
+
+def _files(heads: DataFrame, positions: DataFrame) -> DataFrame:
+    """Adds ``complete``: header well formed and no position element broken."""
+    broken = positions.groupBy("source_file").agg(F.count_if(~F.col("fragment_ok")).alias("_broken"))
+    complete = (F.col("shape_ok") & F.col("doc").isNotNull() & F.col("doc._corrupt").isNull()
+                & (F.coalesce(F.col("_broken"), F.lit(0)) == 0))
+    return (heads.join(broken, "source_file", "left")
+            .withColumn("complete", F.coalesce(complete, F.lit(False))).drop("_broken"))
+
+
+def parse_filings(docs: DataFrame) -> ParsedFilings:
+    """Parse landed documents (``source_file``, ``xml``) into files and positions."""
+    root_open = r"^\s*(<\?xml[^>]*\?>\s*)?(<!--.*?-->\s*)*<edgarSubmission[\s>]"
+    xml = F.col("xml")
+    heads = docs.select(
+        "source_file", *_name_fields(),
+        F.coalesce(xml.rlike(root_open) & xml.rlike(r"</edgarSubmission>\s*\z"), F.lit(False)).alias("shape_ok"),
+        F.from_xml(F.regexp_replace(xml, POSITION_ELEMENT, ""), XML_SCHEMA, XML_OPTIONS).alias("doc"),
     )
-    complete = F.col("shape_ok") & F.col("doc").isNotNull() & F.col("doc._corrupt").isNull()
-    return parsed.withColumn("complete", F.coalesce(complete, F.lit(False))).drop("shape_ok")
+    positions = _positions(docs.select("source_file", *_name_fields()[1:], "xml"))
+    return ParsedFilings(heads, positions)
 
 
-def _positions(parsed: DataFrame) -> DataFrame:
-    """All positions of complete documents, numbered in document order."""
-    form = F.get(F.col("doc.formData"), 0)
-    positions = F.flatten(F.transform(form["invstOrSecs"], lambda s: F.coalesce(s["invstOrSec"], F.array())))
-    gen = F.get(form["genInfo"], 0)
-    rows = parsed.where("complete").select(
+def _report_date() -> Column:
+    """The first genInfo/repPdDate of a document, stripped ('' if none).
+
+    Only the genInfo element, which precedes the positions, is parsed.
+    """
+    gen = F.regexp_extract(F.col("xml"), r"(?s)(<genInfo[\s>].*?</genInfo>)", 1)
+    parsed = F.from_xml(gen, "struct<repPdDate:array<string>>", XML_OPTIONS)
+    return F.when(gen != "", _first_text(parsed["repPdDate"])).otherwise(F.lit(""))
+
+
+def _positions(docs: DataFrame) -> DataFrame:
+    """Every position element of every document, numbered in document order."""
+    rows = docs.select(
         "source_file", "cik", "series_id", "accession_number",
-        F.coalesce(strip(F.get(gen["repPdDate"], 0)), F.lit("")).alias("report_period_date"),
-        F.posexplode(positions).alias("holding_pos", "p"))
+        F.coalesce(_report_date(), F.lit("")).alias("report_period_date"),
+        F.posexplode(F.regexp_extract_all(F.col("xml"), F.lit(POSITION_ELEMENT), 0)).alias("holding_pos", "fragment"))
+    p = F.from_xml(F.col("fragment"), POSITION_SCHEMA, XML_OPTIONS)
+    rows = rows.select("source_file", "cik", "series_id", "accession_number", "report_period_date", "holding_pos",
+                       p.alias("p"))
     p = F.col("p")
     ids = F.concat(F.array_join(F.coalesce(p["identifiers"], F.array()), ""),
                    F.array_join(F.coalesce(p["derivativeInfo"], F.array()), ""))
@@ -141,8 +206,9 @@ def _positions(parsed: DataFrame) -> DataFrame:
         "is_loan_by_fund": F.coalesce(loan["_isLoanByFund"], F.lit("")),
         "loan_text": F.coalesce(loan["_loanVal"], F.lit("")),
     })
+    ok = F.coalesce(p.isNotNull() & p["_corrupt"].isNull(), F.lit(False))
     return rows.select("source_file", "cik", "series_id", "accession_number", "holding_pos",
-                       "report_period_date", *[v.alias(k) for k, v in cols.items()])
+                       "report_period_date", *[v.alias(k) for k, v in cols.items()], ok.alias("fragment_ok"))
 
 
 def _valid_position() -> Column:
@@ -150,16 +216,17 @@ def _valid_position() -> Column:
             & F.col("percent_value").rlike(NUMBER_TEXT))
 
 
-def ingest(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest(parsed: ParsedFilings) -> tuple[DataFrame, DataFrame]:
     """Split parsed documents into accepted typed holdings and rejected filings.
 
     Returns ``(holdings, rejects)``.  ``rejects`` has one row per refused
-    file with ``reason`` and ``bad_positions``.
+    file with ``reason`` and ``bad_positions``.  The per-file counts combine
+    map-side, so only one partial row per file and task is shuffled.
     """
-    positions = _positions(parsed).withColumn("valid", _valid_position())
+    positions = parsed.positions.withColumn("valid", _valid_position())
     per_file = positions.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n_positions"), F.count_if(~F.col("valid")).alias("bad_positions"))
-    files = parsed.select("source_file", "name_ok", "complete").join(per_file, "source_file", "left")
+    files = parsed.files.select("source_file", "name_ok", "complete").join(per_file, "source_file", "left")
     reason = (F.when(~F.col("name_ok"), F.lit("bad_file_name"))
               .when(~F.col("complete"), F.lit("malformed_xml"))
               .when(F.coalesce(F.col("n_positions"), F.lit(0)) == 0, F.lit("no_holdings"))
@@ -180,7 +247,7 @@ def ingest(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return typed, rejects
 
 
-def fund_info(parsed: DataFrame) -> DataFrame:
+def fund_info(parsed: ParsedFilings) -> DataFrame:
     """One fund-level record per complete document (file name not checked)."""
     d = F.col("doc")
     form = F.get(d["formData"], 0)
@@ -200,7 +267,7 @@ def fund_info(parsed: DataFrame) -> DataFrame:
         section_text(header, "isConfidential").alias("is_confidential"),
         F.when(header.isNotNull(), _first_text(series_class["classId"])).alias("class_id"),
     ]
-    return parsed.where("complete").select("source_file", *cols)
+    return parsed.files.where("complete").select("source_file", *cols)
 
 
 def reconcile_net_assets(holdings: DataFrame, info: DataFrame) -> DataFrame:

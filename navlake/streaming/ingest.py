@@ -12,6 +12,8 @@ report date when publishing, not by arrival.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,17 +26,15 @@ STATUS_DDL = "source_file string, accession_number string, status string, holdin
 
 def process_batch(batch: DataFrame, mappings: DataFrame, classes: DataFrame, out: str, batch_id: int) -> None:
     """Parse, validate and enrich one micro-batch of landed documents; write its results."""
-    spark = batch.sparkSession
-    stage = f"{out}/_parsed/batch={batch_id}"
-    X.parse_filings(batch).write.mode("overwrite").parquet(stage)
-    parsed = spark.read.parquet(stage)
+    stage = f"{out}/_parsed/batch={batch_id}/run={uuid.uuid4().hex[:12]}"
+    parsed = X.parse_filings(batch).stage(stage)
     holdings, rejects = X.ingest(parsed)
     enriched = E.enrich_holdings(holdings, mappings, classes).select(
         *X.HOLDING_COLUMNS, "fund_ticker", "is_derivative", "ticker", "ticker_source", "enrichment_notes")
     (enriched.repartitionByRange(*RAW_LAYOUT, "holding_pos").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*RAW_LAYOUT).parquet(f"{out}/holdings"))
     counts = holdings.groupBy("source_file").agg(F.count(F.lit(1)).alias("holdings"))
-    status = (parsed.select("source_file", "accession_number")
+    status = (parsed.heads.select("source_file", "accession_number")
               .join(rejects.select("source_file", F.lit(True).alias("rejected")), "source_file", "left")
               .join(counts, "source_file", "left")
               .select("source_file", "accession_number",
