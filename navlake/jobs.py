@@ -49,9 +49,19 @@ def top_holdings_by_value(spark: SparkSession, root: str) -> DataFrame:
     return H.top_holdings_by_value(_t(spark, root, "holdings_raw"), n=10)
 
 
-def search_holdings(spark: SparkSession, root: str) -> DataFrame:
-    """Positions whose security name mentions a bank holding company."""
-    return H.search_holdings(_t(spark, root, "holdings_raw"), pattern=r"bancorp|bank")
+# Security names of banks and bank holding companies.
+BANK_NAME_PATTERN = r"bancorp|bank"
+
+# Reference SQL (DuckDB) for the positions found by the bank name search.
+BANK_HOLDINGS_SQL = r"""
+SELECT DISTINCT source_file, holding_pos, name, title, cusip, value_usd FROM holdings_raw
+WHERE regexp_matches(name, 'bancorp|bank', 'i')
+"""
+
+
+def search_holdings(spark: SparkSession, root: str, pattern: str = BANK_NAME_PATTERN) -> DataFrame:
+    """Positions whose security name matches ``pattern`` (default: banks), ignoring case."""
+    return H.search_holdings(_t(spark, root, "holdings_raw"), pattern=pattern)
 
 
 def filter_fund(spark: SparkSession, root: str, fund_ticker: str) -> DataFrame:
@@ -90,9 +100,19 @@ def active_issuers(spark: SparkSession, root: str) -> DataFrame:
     return R.active_issuers(_t(spark, root, "registrants"))
 
 
-def filter_issuers(spark: SparkSession, root: str) -> DataFrame:
-    """Registry rows whose company name mentions an ETF trust."""
-    return R.filter_issuers(_t(spark, root, "registrants"), pattern=r"etf|exchange-traded")
+# Company names of exchange-traded fund trusts.
+ETF_NAME_PATTERN = r"etf|exchange-traded"
+
+# Reference SQL (DuckDB) for the registry rows of exchange-traded fund trusts.
+ETF_ISSUERS_SQL = r"""
+SELECT seed_order, cik, company_name, provider_name FROM registrants
+WHERE regexp_matches(company_name, 'etf|exchange-traded', 'i')
+"""
+
+
+def filter_issuers(spark: SparkSession, root: str, pattern: str | None = ETF_NAME_PATTERN) -> DataFrame:
+    """Registry rows whose company name matches ``pattern`` (default: ETF trusts), ignoring case."""
+    return R.filter_issuers(_t(spark, root, "registrants"), pattern=pattern)
 
 
 # ---------------------------------------------------------------- enrichment

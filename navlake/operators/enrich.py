@@ -187,8 +187,10 @@ def lookup_worklist(enriched: DataFrame) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) for the enriched positions.
-ENRICH_HOLDINGS_SQL = r"""
+# Reference SQL (DuckDB): common table expressions ending in ``t``, the
+# enriched positions with their lookup results (c_hit / i_hit null = no
+# active mapping row for that identifier).
+ENRICHED_POSITIONS_CTES = r"""
 WITH d AS (SELECT DISTINCT * FROM holdings_raw),
 ranked AS (
   SELECT *, first_value(batch_id) OVER (PARTITION BY series_id ORDER BY fetched_at DESC, batch_id DESC) AS lb
@@ -227,6 +229,10 @@ t AS (
          CASE WHEN NOT is_derivative AND coalesce(c_hit, false) THEN 'cusip'
               WHEN NOT is_derivative AND coalesce(i_hit, false) THEN 'isin' END AS ticker_source
   FROM j)
+"""
+
+# Reference SQL (DuckDB) for the enriched positions.
+ENRICH_HOLDINGS_SQL = ENRICHED_POSITIONS_CTES + r"""
 SELECT source_file, holding_pos, series_id, fund_ticker, cusip, isin, is_derivative, ticker, ticker_source,
        concat_ws('; ',
          CASE WHEN is_derivative THEN 'derivative_instrument' END,
@@ -247,3 +253,25 @@ SELECT source_file, count(*) AS rows, count(*) FILTER (WHERE is_derivative) AS d
        count(*) FILTER (WHERE ticker_source = 'isin') AS by_isin
 FROM e GROUP BY source_file
 """
+
+# Reference SQL for the unresolved securities, built on the enriched positions.
+UNRESOLVED_SECURITIES_SQL = ENRICHED_POSITIONS_CTES + r"""
+SELECT cusip, isin, name, title, count(*) AS positions
+FROM t WHERE NOT is_derivative AND ticker IS NULL
+GROUP BY cusip, isin, name, title
+"""
+
+# Reference SQL for the lookup worklist, built on the enriched positions.
+LOOKUP_WORKLIST_SQL = ENRICHED_POSITIONS_CTES + r"""
+, open_rows AS (
+  SELECT *, length(ck) = 9 AND ck <> '000000000' AS cusip_ok, length(ik) = 12 AS isin_ok
+  FROM t WHERE NOT is_derivative AND ticker IS NULL),
+asks AS (
+  SELECT source_file, holding_pos, 'CUSIP' AS identifier_type, ck AS identifier_value
+  FROM open_rows WHERE cusip_ok AND c_hit IS NULL
+  UNION ALL
+  SELECT source_file, holding_pos, 'ISIN', ik
+  FROM open_rows WHERE isin_ok AND i_hit IS NULL AND (NOT coalesce(cusip_ok, false) OR c_hit = false))
+SELECT identifier_type, identifier_value, count(DISTINCT (source_file, holding_pos)) AS positions
+FROM asks GROUP BY identifier_type, identifier_value
+"""

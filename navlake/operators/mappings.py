@@ -339,3 +339,19 @@ SELECT response_id, identifier_type, identifier_value,
        CASE WHEN j IS NOT NULL AND len(good) > 0 THEN json_extract_string(good[1], '$.ticker') END AS ticker
 FROM c
 """
+
+# Reference SQL (DuckDB) for the active mapping totals.
+MAPPING_STATS_SQL = r"""
+WITH a AS (SELECT * FROM id_mappings WHERE end_date IS NULL),
+per_type AS (SELECT identifier_type, count(*) AS n FROM a GROUP BY identifier_type)
+SELECT (SELECT count(*) FROM a) AS total,
+       (SELECT count(*) FROM a WHERE NOT has_no_results AND ticker IS NOT NULL) AS found,
+       (SELECT count(*) FROM a WHERE has_no_results) AS misses,
+       (SELECT coalesce(map_from_entries(list((identifier_type, n))), MAP {}) FROM per_type) AS by_type
+"""
+
+# Reference SQL (DuckDB) for all active mappings.
+ACTIVE_MAPPINGS_SQL = r"""
+SELECT mapping_id, identifier_type, identifier_value, ticker, has_no_results, last_fetched_date
+FROM id_mappings WHERE end_date IS NULL
+"""
