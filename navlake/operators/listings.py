@@ -19,10 +19,15 @@ CLASS_ID_RULE = r"^C[0-9]{9,14}\z"
 
 
 def latest_batch(classes: DataFrame, by: str = "series_id") -> DataFrame:
-    """Rows of the latest batch of each ``by`` value (series or cik)."""
-    w = Window.partitionBy(by)
-    newest = F.max(F.struct("fetched_at", "batch_id")).over(w)["batch_id"]
-    return classes.withColumn("_latest", newest).where(F.col("batch_id") == F.col("_latest")).drop("_latest")
+    """Rows of the latest batch of each ``by`` value (series or cik).
+
+    The latest (fetched_at, batch_id) per key is an aggregate that combines
+    map-side, joined back on the key, so a key with very many rows is never
+    gathered into one task.
+    """
+    newest = classes.groupBy(by).agg(F.max(F.struct("fetched_at", "batch_id"))["batch_id"].alias("_latest"))
+    return (classes.join(newest, by).where(F.col("batch_id") == F.col("_latest"))
+            .select(*classes.columns))
 
 
 def has_ticker(c: str | Column = "ticker") -> Column:
