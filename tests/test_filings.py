@@ -91,3 +91,31 @@ def test_reconcile_net_assets(spark):
     parsed = X.parse_filings(docs)
     r = X.reconcile_net_assets(X.ingest(parsed)[0], X.fund_info(parsed)).first()
     assert (r["position_total"], r["difference"], r["ratio"]) == (900.0, -100.0, 0.9)
+
+
+def test_broken_position_element_makes_the_filing_malformed(spark):
+    broken = position().replace("</lei>", "")
+    docs = _docs(spark, [(GOOD, doc([position(), broken, position()]))])
+    holdings, rejects = X.ingest(X.parse_filings(docs))
+    assert [(r["reason"], r["bad_positions"]) for r in rejects.collect()] == [("malformed_xml", 0)]
+    assert holdings.count() == 0
+
+
+def test_positions_of_several_sections_keep_document_order(spark):
+    two = doc([position(name="A"), position(name="B")]).replace(
+        "</invstOrSecs>", f"</invstOrSecs><invstOrSecs>{position(name='C')}</invstOrSecs>", 1)
+    docs = _docs(spark, [(GOOD, two)])
+    holdings, rejects = X.ingest(X.parse_filings(docs))
+    assert rejects.count() == 0
+    assert [(r["holding_pos"], r["name"]) for r in holdings.orderBy("holding_pos").collect()] == [
+        (0, "A"), (1, "B"), (2, "C")]
+
+
+def test_staged_parse_gives_the_same_rows(spark, tmp_path):
+    docs = _docs(spark, [(GOOD, doc([position(), position(name="Beta")])),
+                         ("nport_42_S000000001_0000000042_25_000004.xml", doc([position(value="N/A")]))])
+    parsed = X.parse_filings(docs)
+    staged = parsed.stage(str(tmp_path / "parsed"))
+    for a, b in zip(X.ingest(parsed), X.ingest(staged)):
+        assert sorted(a.collect()) == sorted(b.collect())
+    assert sorted(X.fund_info(parsed).collect()) == sorted(X.fund_info(staged).collect())
