@@ -231,12 +231,12 @@ def ingest(parsed: ParsedFilings) -> tuple[DataFrame, DataFrame]:
               .when(~F.col("complete"), F.lit("malformed_xml"))
               .when(F.coalesce(F.col("n_positions"), F.lit(0)) == 0, F.lit("no_holdings"))
               .when(F.col("bad_positions") > 0, F.lit("invalid_holding")))
-    verdict = files.withColumn("reason", reason)
-    rejects = verdict.where(F.col("reason").isNotNull()).select(
+    outcome = files.withColumn("reason", reason)
+    rejects = outcome.where(F.col("reason").isNotNull()).select(
         "source_file", "reason",
         F.when(F.col("reason") == "invalid_holding", F.col("bad_positions")).otherwise(F.lit(0)).cast("long")
         .alias("bad_positions"))
-    accepted = verdict.where(F.col("reason").isNull()).select("source_file")
+    accepted = outcome.where(F.col("reason").isNull()).select("source_file")
     typed = positions.join(accepted, "source_file", "left_semi").select(
         *[c for c in HOLDING_COLUMNS if c not in ("balance", "value_usd", "percent_value", "loan_value")],
         number_or_null("balance").alias("balance"),
