@@ -225,8 +225,12 @@ def ingest(parsed: ParsedFilings) -> tuple[DataFrame, DataFrame]:
     """
     positions = parsed.positions.withColumn("valid", _valid_position())
     per_file = positions.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("n_positions"), F.count_if(~F.col("valid")).alias("bad_positions"))
-    files = parsed.files.select("source_file", "name_ok", "complete").join(per_file, "source_file", "left")
+        F.count(F.lit(1)).alias("n_positions"), F.count_if(~F.col("valid")).alias("bad_positions"),
+        F.count_if(~F.col("fragment_ok")).alias("_broken"))
+    heads = parsed.heads.select("source_file", "name_ok", "shape_ok", "doc._corrupt", F.col("doc").isNotNull().alias("_doc"))
+    complete = (F.col("shape_ok") & F.col("_doc") & F.col("_corrupt").isNull()
+                & (F.coalesce(F.col("_broken"), F.lit(0)) == 0))
+    files = heads.join(per_file, "source_file", "left").withColumn("complete", F.coalesce(complete, F.lit(False)))
     reason = (F.when(~F.col("name_ok"), F.lit("bad_file_name"))
               .when(~F.col("complete"), F.lit("malformed_xml"))
               .when(F.coalesce(F.col("n_positions"), F.lit(0)) == 0, F.lit("no_holdings"))
