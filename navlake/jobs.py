@@ -272,6 +272,16 @@ def version_mappings(spark: SparkSession, root: str) -> DataFrame:
     return versions.drop("active_mapping_id")
 
 
+# Reference SQL (DuckDB) for ending every active mapping at the run time.
+EXPIRE_ALL_MAPPINGS_SQL = r"""
+SELECT mapping_id,
+       CASE WHEN end_date IS NULL THEN TIMESTAMPTZ '2026-01-01 00:00:00+00' ELSE end_date END AS end_date,
+       CASE WHEN end_date IS NULL THEN TIMESTAMPTZ '2026-01-01 00:00:00+00' ELSE updated_at END AS updated_at,
+       false AS is_active
+FROM id_mappings
+"""
+
+
 def expire_mappings(spark: SparkSession, root: str) -> DataFrame:
     """Every active mapping ended at the run time (a full cache clear)."""
     from navlake.operators import mappings as M
@@ -396,6 +406,32 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
     return G.run_summary(issuers, _t(spark, root, "fund_classes"), _t(spark, root, "filing_ledger"))
 
 
+# Reference SQL (DuckDB) for the first 3 series per registrant and first 3 filings per series.
+FIRST_3_PER_PARENT_SQL = r"""
+WITH cb AS (
+  SELECT *, first_value(batch_id) OVER (PARTITION BY cik ORDER BY fetched_at DESC, batch_id DESC) AS lb
+  FROM fund_classes),
+s AS (SELECT cik, series_id, min(listing_pos) AS first_pos FROM cb WHERE batch_id = lb GROUP BY cik, series_id),
+sp AS (
+  SELECT cik AS parent, series_id AS child,
+         CAST(row_number() OVER (PARTITION BY cik ORDER BY first_pos, series_id) AS INTEGER) AS pos
+  FROM s),
+k AS (
+  SELECT * FROM filing_ledger
+  QUALIFY row_number() OVER (PARTITION BY series_id, accession_number, form_type
+                             ORDER BY updated_at DESC NULLS LAST, report_id DESC) = 1),
+fp AS (
+  SELECT series_id AS parent, accession_number AS child,
+         CAST(row_number() OVER (PARTITION BY series_id
+                                 ORDER BY filing_date DESC NULLS LAST, accession_number DESC, form_type) AS INTEGER)
+           AS pos
+  FROM k)
+SELECT * FROM sp WHERE pos <= 3
+UNION ALL
+SELECT * FROM fp WHERE pos <= 3
+"""
+
+
 def limit_per_parent(spark: SparkSession, root: str) -> DataFrame:
     """First 3 series per registrant and first 3 filings per series, in listing order."""
     from navlake.operators import ledger as G

@@ -131,3 +131,15 @@ SELECT CASE WHEN regexp_full_match(trim(cik), '[0-9]{1,10}') THEN lpad(trim(cik)
 FROM registrants WHERE is_active AND provider_active
 GROUP BY 1, provider_name
 """
+
+# Reference SQL (DuckDB) for the issuers seeded from the ordered registrant list.
+SEED_ISSUERS_SQL = r"""
+WITH r AS (
+  SELECT *, CASE WHEN regexp_full_match(trim(cik), '[0-9]{1,10}') THEN lpad(trim(cik), 10, '0')
+                 ELSE trim(cik) END AS padded
+  FROM registrants)
+SELECT padded AS cik, arg_min(provider_name, seed_order) AS provider_name,
+       trim(arg_min(company_name, seed_order)) AS company_name, arg_min(is_active, seed_order) AS is_active,
+       count(*) - 1 AS skipped
+FROM r GROUP BY padded
+"""
