@@ -158,3 +158,79 @@ def first_batch_outcomes(rows: DataFrame) -> DataFrame:
         row("classes", "verified", zero),
         row("classes", "invalid", F.col("classes_invalid")),
     )).alias("o")).select("o.*")
+
+
+# Reference SQL (DuckDB): common table expressions ending in ``sh`` (series
+# history) and ``ch`` (class history) after all listing batches.
+CATALOG_HISTORY_CTES = r"""
+WITH act AS (
+  SELECT DISTINCT regexp_replace(trim(cik), '^0+', '') AS k FROM registrants WHERE is_active AND provider_active),
+r AS (
+  SELECT c.*,
+         CASE WHEN regexp_full_match(trim(c.cik), '[0-9]{1,10}') THEN lpad(trim(c.cik), 10, '0')
+              ELSE trim(c.cik) END AS padded,
+         coalesce(regexp_full_match(series_id, 'S[0-9]{9,14}'), false) AS series_ok,
+         coalesce(regexp_full_match(class_id, 'C[0-9]{9,14}'), false) AS class_ok
+  FROM fund_classes c WHERE regexp_replace(trim(c.cik), '^0+', '') IN (SELECT k FROM act)),
+app AS (
+  SELECT * FROM r WHERE series_ok AND class_ok
+  QUALIFY row_number() OVER (PARTITION BY class_id, fetched_at, batch_id
+                             ORDER BY listing_pos DESC, class_name DESC NULLS LAST, ticker DESC NULLS LAST) = 1),
+ev AS (
+  SELECT *, row_number() OVER w AS n, lag(class_name) OVER w AS prev_name, lag(ticker) OVER w AS prev_ticker
+  FROM app WINDOW w AS (PARTITION BY class_id ORDER BY fetched_at, batch_id)),
+ver AS (
+  SELECT *,
+         CASE WHEN n = 1 THEN 'new_record' ELSE concat_ws('; ',
+           CASE WHEN class_name IS DISTINCT FROM prev_name
+                THEN 'name: ''' || coalesce(prev_name, 'None') || ''' → ''' || coalesce(class_name, 'None') || '''' END,
+           CASE WHEN ticker IS DISTINCT FROM prev_ticker
+                THEN 'ticker: ''' || coalesce(prev_ticker, 'None') || ''' → ''' || coalesce(ticker, 'None') || '''' END)
+         END AS change_reason
+  FROM ev WHERE n = 1 OR class_name IS DISTINCT FROM prev_name OR ticker IS DISTINCT FROM prev_ticker),
+ch AS (
+  SELECT *, end_date IS NULL AS is_current FROM (
+    SELECT class_id, series_id, class_name, ticker, fetched_at AS effective_date,
+           lead(fetched_at) OVER (PARTITION BY class_id ORDER BY fetched_at, batch_id) AS end_date, change_reason
+    FROM ver)),
+sh AS (
+  SELECT padded AS cik, series_id, min(fetched_at) AS effective_date, max(fetched_at) AS last_verified_date,
+         true AS is_current, 'sec_api' AS source
+  FROM r WHERE series_ok GROUP BY padded, series_id)
+"""
+
+# Reference SQL for the class history.
+CLASS_HISTORY_SQL = CATALOG_HISTORY_CTES + r"""
+SELECT class_id, series_id, class_name, ticker, effective_date, end_date, is_current, change_reason FROM ch
+"""
+
+# Reference SQL for the series history.
+SERIES_HISTORY_SQL = CATALOG_HISTORY_CTES + r"""
+SELECT cik, series_id, effective_date, last_verified_date, is_current, source FROM sh
+"""
+
+# Reference SQL for the history statistics.
+HISTORY_STATS_SQL = CATALOG_HISTORY_CTES + r"""
+SELECT 'series' AS table_name, count(*) FILTER (WHERE is_current) AS current_rows, count(*) AS all_rows,
+       CASE WHEN count(*) > 0 THEN (count(*) - count(*) FILTER (WHERE is_current)) / count(*) ELSE 0.0 END
+         AS change_rate
+FROM sh
+UNION ALL
+SELECT 'classes', count(*) FILTER (WHERE is_current), count(*),
+       CASE WHEN count(*) > 0 THEN (count(*) - count(*) FILTER (WHERE is_current)) / count(*) ELSE 0.0 END
+FROM ch
+"""
+
+# Reference SQL for the current catalog.
+CURRENT_CATALOG_SQL = CATALOG_HISTORY_CTES + r"""
+SELECT s.cik, s.series_id, c.class_id, c.class_name, c.ticker, c.effective_date
+FROM sh s LEFT JOIN (SELECT * FROM ch WHERE is_current) c USING (series_id)
+WHERE s.is_current
+"""
+
+# Reference SQL for all class versions, numbered per class.
+CLASS_VERSIONS_SQL = CATALOG_HISTORY_CTES + r"""
+SELECT class_id, CAST(row_number() OVER (PARTITION BY class_id ORDER BY effective_date) AS INTEGER) AS version,
+       effective_date, end_date, class_name, ticker, change_reason
+FROM ch
+"""
