@@ -591,6 +591,15 @@ def catalog_envelopes(spark: SparkSession, root: str) -> DataFrame:
         "cik", "total_series", "series_id", "series_pos", "class_pos", "class_id", "class_name", "ticker")
 
 
+# Reference SQL (DuckDB): what the CSV round trip must give back, the distinct input rows.
+HOLDINGS_CSV_ROUNDTRIP_SQL = r"""
+SELECT DISTINCT source_file, holding_pos, cusip, isin, value_usd, name,
+       CASE WHEN report_period_date IS NULL OR report_period_date = '' THEN 'unknown'
+            ELSE report_period_date END AS file_folder
+FROM holdings_raw
+"""
+
+
 def holdings_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Holdings written as quoted CSV snapshots by cik/series/report date and read back."""
     from navlake.operators.holdings import distinct_holdings

@@ -355,3 +355,10 @@ ACTIVE_MAPPINGS_SQL = r"""
 SELECT mapping_id, identifier_type, identifier_value, ticker, has_no_results, last_fetched_date
 FROM id_mappings WHERE end_date IS NULL
 """
+
+# Reference SQL (DuckDB) for the identifier-to-ticker pairs of the flat dump.
+DUMP_PAIRS_SQL = r"""
+SELECT upper(trim(identifier_value)) AS identifier_value, arg_max(ticker, (last_fetched_date, mapping_id)) AS ticker
+FROM id_mappings WHERE end_date IS NULL AND NOT has_no_results AND ticker IS NOT NULL
+GROUP BY upper(trim(identifier_value))
+"""
