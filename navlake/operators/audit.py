@@ -36,7 +36,7 @@ def audit_constraints(registrants: DataFrame, mappings: DataFrame, ledger: DataF
     out = _violations(dup_keys, "duplicate_ledger_key",
                       F.concat_ws("|", "series_id", "accession_number", "form_type"), F.col("n"))
     active = mappings.where(F.col("end_date").isNull()).groupBy(
-        norm_id("identifier_type").alias("t"), norm_id("identifier_value").alias("v")).agg(
+        F.upper("identifier_type").alias("t"), norm_id("identifier_value").alias("v")).agg(
         F.count(F.lit(1)).alias("n")).where("n > 1")
     out = out.unionByName(_violations(active, "two_active_mappings", F.concat_ws("|", "t", "v"), F.col("n")))
     bad_type = mappings.where(~F.coalesce(F.col("identifier_type").isin("CUSIP", "ISIN"), F.lit(False)))
@@ -53,3 +53,34 @@ def audit_constraints(registrants: DataFrame, mappings: DataFrame, ledger: DataF
         grouped = long_rows.groupBy(subject.alias("subject")).agg(F.count(F.lit(1)).alias("n"))
         out = out.unionByName(_violations(grouped, "too_long", F.col("subject"), F.col("n")))
     return out
+
+
+def _too_long_sql() -> str:
+    parts = [f"SELECT 'too_long' AS \"check\", '{t}.{c}|' || CAST({rid} AS VARCHAR) AS subject, count(*) AS count "
+             f"FROM {t} WHERE length({c}) > {limit} GROUP BY 2" for t, c, rid, limit in LENGTH_LIMITS]
+    return "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL (DuckDB) for the integrity audit.
+AUDIT_CONSTRAINTS_SQL = r"""
+SELECT 'duplicate_ledger_key' AS "check", concat_ws('|', series_id, accession_number, form_type) AS subject,
+       count(*) AS count
+FROM filing_ledger GROUP BY series_id, accession_number, form_type HAVING count(*) > 1
+UNION ALL
+SELECT 'two_active_mappings', concat_ws('|', upper(identifier_type), upper(trim(identifier_value))), count(*)
+FROM id_mappings WHERE end_date IS NULL
+GROUP BY upper(identifier_type), upper(trim(identifier_value)) HAVING count(*) > 1
+UNION ALL
+SELECT 'bad_identifier_type', CAST(mapping_id AS VARCHAR), 1
+FROM id_mappings WHERE identifier_type IS NULL OR identifier_type NOT IN ('CUSIP', 'ISIN')
+UNION ALL
+SELECT 'duplicate_issuer', padded, count(*) FROM (
+  SELECT CASE WHEN regexp_full_match(trim(cik), '[0-9]{1,10}') THEN lpad(trim(cik), 10, '0')
+              ELSE trim(cik) END AS padded FROM registrants)
+GROUP BY padded HAVING count(*) > 1
+UNION ALL
+SELECT 'orphan_series', series_id, count(*) FROM filing_ledger
+WHERE series_id NOT IN (SELECT series_id FROM fund_classes WHERE series_id IS NOT NULL)
+GROUP BY series_id
+UNION ALL
+""" + _too_long_sql()

@@ -67,7 +67,8 @@ def rows_of_duckdb(sql: str, root: str, columns: list[str]) -> list[tuple]:
     for name in os.listdir(root):
         if name.endswith(".parquet"):
             con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{root}/{name}')")
-    res = con.execute(f"SELECT {', '.join(columns)} FROM ({sql})").fetchall()
+    quoted = ", ".join(f'"{c}"' for c in columns)
+    res = con.execute(f"SELECT {quoted} FROM ({sql})").fetchall()
     return sorted((tuple(_norm(v) for v in r) for r in res), key=_key)
 
 
