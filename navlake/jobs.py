@@ -19,6 +19,7 @@ from navlake import tables
 from navlake.operators import enrich as E
 from navlake.operators import holdings as H
 from navlake.operators import listings as L
+from navlake.operators import mappings as M
 from navlake.operators import registry as R
 from navlake.plans import summary as S
 from navlake.session import scratch_dir, use_utc
@@ -252,6 +253,44 @@ def _write_table(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# Reference SQL (DuckDB) for the in-place upsert at the run time.
+UPSERT_RESULTS_SQL = M.LOOKUP_RESULTS_CTES + r"""
+SELECT coalesce(a.t, r.t) AS identifier_type, coalesce(a.v, r.v) AS identifier_value,
+       CASE WHEN r.t IS NOT NULL THEN r.new_ticker ELSE a.ticker END AS ticker,
+       CASE WHEN r.t IS NOT NULL THEN r.new_ticker IS NULL ELSE a.has_no_results END AS has_no_results,
+       CASE WHEN a.mapping_id IS NOT NULL THEN a.start_date ELSE TIMESTAMPTZ '2026-01-01 00:00:00+00' END
+         AS start_date,
+       CASE WHEN r.t IS NOT NULL THEN TIMESTAMPTZ '2026-01-01 00:00:00+00' ELSE a.last_fetched_date END
+         AS last_fetched_date,
+       CASE WHEN r.t IS NOT NULL AND a.mapping_id IS NOT NULL THEN 'updated'
+            WHEN r.t IS NOT NULL THEN 'inserted' ELSE 'unchanged' END AS action
+FROM act a FULL OUTER JOIN res r ON a.t = r.t AND a.v = r.v
+"""
+
+# Reference SQL (DuckDB) for the versioned load of found tickers.
+VERSION_RESULTS_SQL = M.LOOKUP_RESULTS_CTES + r"""
+SELECT r.t AS identifier_type, r.v AS identifier_value, a.ticker AS old_ticker, r.new_ticker,
+       CASE WHEN a.mapping_id IS NULL THEN 'inserted'
+            WHEN a.ticker IS NOT DISTINCT FROM r.new_ticker THEN 'unchanged' ELSE 'versioned' END AS action
+FROM res r LEFT JOIN act a ON a.t = r.t AND a.v = r.v
+WHERE r.new_ticker IS NOT NULL
+"""
+
+# Reference SQL (DuckDB) for the refresh of mappings older than 60 days at the run time.
+REFRESH_STALE_MAPPINGS_SQL = M.LOOKUP_RESULTS_CTES + r"""
+SELECT a.mapping_id, a.identifier_type, a.identifier_value,
+       CASE WHEN refresh THEN a.new_ticker ELSE a.ticker END AS ticker,
+       CASE WHEN refresh THEN a.new_ticker IS NULL ELSE a.has_no_results END AS has_no_results,
+       CASE WHEN refresh THEN TIMESTAMPTZ '2026-01-01 00:00:00+00' ELSE a.last_fetched_date END
+         AS last_fetched_date,
+       refresh AS refreshed
+FROM (SELECT a.*, r.t AS rt, r.new_ticker,
+             coalesce(a.last_fetched_date < TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 60 DAY
+                      AND r.t IS NOT NULL, false) AS refresh
+      FROM act_all a LEFT JOIN res r ON a.t = r.t AND a.v = r.v) a
+"""
+
+
 def upsert_mappings(spark: SparkSession, root: str) -> DataFrame:
     """Latest lookup results recorded in place; writes the new mapping table."""
     from navlake.operators import mappings as M

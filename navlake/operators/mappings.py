@@ -362,3 +362,20 @@ SELECT upper(trim(identifier_value)) AS identifier_value, arg_max(ticker, (last_
 FROM id_mappings WHERE end_date IS NULL AND NOT has_no_results AND ticker IS NOT NULL
 GROUP BY upper(trim(identifier_value))
 """
+
+# Reference SQL (DuckDB): common table expressions ``res`` (per normalised
+# identifier t, v: its latest status-200 response's ticker, null for a miss),
+# ``act`` (its one active row) and ``act_all`` (every active row).
+LOOKUP_RESULTS_CTES = r"""
+WITH pr AS (""" + PARSE_MAPPING_RESPONSES_SQL + r"""),
+res AS (
+  SELECT upper(trim(f.identifier_type)) AS t, upper(trim(f.identifier_value)) AS v, pr.ticker AS new_ticker
+  FROM pr JOIN figi_responses f USING (response_id) WHERE f.status = 200
+  QUALIFY row_number() OVER (PARTITION BY upper(trim(f.identifier_type)), upper(trim(f.identifier_value))
+                             ORDER BY f.received_at DESC, f.response_id DESC) = 1),
+act_all AS (
+  SELECT *, upper(trim(identifier_type)) AS t, upper(trim(identifier_value)) AS v
+  FROM id_mappings WHERE end_date IS NULL),
+act AS (
+  SELECT * FROM act_all QUALIFY row_number() OVER (PARTITION BY t, v ORDER BY last_fetched_date DESC, mapping_id DESC) = 1)
+"""
