@@ -216,33 +216,28 @@ def reconcile_net_assets(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_mapping_responses(spark: SparkSession, root: str) -> DataFrame:
     """Every landed lookup response read as a hit, a miss or an error."""
-    from navlake.operators import mappings as M
     return M.parse_mapping_responses(_t(spark, root, "figi_responses")).select(
         "response_id", "identifier_type", "identifier_value", "outcome", "ticker")
 
 
 def active_mappings(spark: SparkSession, root: str) -> DataFrame:
     """All active identifier mappings, recorded misses included."""
-    from navlake.operators import mappings as M
     return M.active_rows(_t(spark, root, "id_mappings")).select(
         "mapping_id", "identifier_type", "identifier_value", "ticker", "has_no_results", "last_fetched_date")
 
 
 def stale_mappings(spark: SparkSession, root: str) -> DataFrame:
     """Active mappings fetched more than 60 days before the run time."""
-    from navlake.operators import mappings as M
     return M.stale_mappings(_t(spark, root, "id_mappings"), AS_OF, 60)
 
 
 def mapping_stats(spark: SparkSession, root: str) -> DataFrame:
     """Active mapping totals: rows, found, recorded misses and rows per type."""
-    from navlake.operators import mappings as M
     return M.mapping_stats(_t(spark, root, "id_mappings"))
 
 
 def classify_identifiers(spark: SparkSession, root: str) -> DataFrame:
     """Strict CUSIP/ISIN classification of every stored identifier."""
-    from navlake.operators import mappings as M
     return M.classify_identifiers(_t(spark, root, "id_mappings"), strict=True)
 
 
@@ -293,7 +288,6 @@ FROM (SELECT a.*, r.t AS rt, r.new_ticker,
 
 def upsert_mappings(spark: SparkSession, root: str) -> DataFrame:
     """Latest lookup results recorded in place; writes the new mapping table."""
-    from navlake.operators import mappings as M
     mappings = _t(spark, root, "id_mappings")
     upserts = _write_table(spark, M.upsert_mappings(mappings, _t(spark, root, "figi_responses"), AS_OF),
                            "mapping-upserts")
@@ -303,7 +297,6 @@ def upsert_mappings(spark: SparkSession, root: str) -> DataFrame:
 
 def version_mappings(spark: SparkSession, root: str) -> DataFrame:
     """Found tickers loaded as versioned history; writes the new mapping history."""
-    from navlake.operators import mappings as M
     mappings = _t(spark, root, "id_mappings")
     versions = _write_table(spark, M.version_mappings(mappings, _t(spark, root, "figi_responses"), AS_OF),
                             "mapping-versions")
@@ -323,21 +316,18 @@ FROM id_mappings
 
 def expire_mappings(spark: SparkSession, root: str) -> DataFrame:
     """Every active mapping ended at the run time (a full cache clear)."""
-    from navlake.operators import mappings as M
     out = M.expire_mappings(_t(spark, root, "id_mappings"), AS_OF)
     return out.select("mapping_id", "end_date", "updated_at", F.col("end_date").isNull().alias("is_active"))
 
 
 def refresh_mappings(spark: SparkSession, root: str) -> DataFrame:
     """Stale active mappings refreshed from the latest responses; writes the new table."""
-    from navlake.operators import mappings as M
     out = M.refresh_mappings(_t(spark, root, "id_mappings"), _t(spark, root, "figi_responses"), AS_OF, 60)
     return _write_table(spark, out, "refreshed-mappings")
 
 
 def mapping_dump_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Write active hits as a flat JSON dump, then read the dump back as rows."""
-    from navlake.operators import mappings as M
     from navlake.sources import files
     from navlake.sources.publish import write_documents
     out = scratch_dir(spark, "mapping-dump")
@@ -400,7 +390,6 @@ def class_history(spark: SparkSession, root: str) -> DataFrame:
 def merge_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Dry-run counts: the first listing batch on an empty catalog, and a mapping load."""
     from navlake.operators import catalog as C
-    from navlake.operators import mappings as M
     catalog = C.first_batch_outcomes(_catalog_rows(spark, root))
     versions = M.version_mappings(_t(spark, root, "id_mappings"), _t(spark, root, "figi_responses"), AS_OF)
     return catalog.unionByName(M.version_outcomes(versions))
