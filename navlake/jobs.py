@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from navlake import tables
+from navlake.operators import catalog as C
 from navlake.operators import enrich as E
 from navlake.operators import holdings as H
 from navlake.operators import listings as L
@@ -340,13 +341,11 @@ def mapping_dump_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- catalog history
 
 def _catalog_rows(spark: SparkSession, root: str) -> DataFrame:
-    from navlake.operators import catalog as C
     return C.eligible_rows(_t(spark, root, "fund_classes"), _t(spark, root, "registrants"))
 
 
 def _histories(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Series and class histories of all listing batches, written as table versions."""
-    from navlake.operators import catalog as C
     rows = _catalog_rows(spark, root)
     series = _write_table(spark, C.series_history(rows), "series-history")
     classes = _write_table(spark, C.class_history(rows), "class-history")
@@ -355,7 +354,6 @@ def _histories(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 def refresh_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Class history from all listing batches; also writes series history and batch counts."""
-    from navlake.operators import catalog as C
     series, classes = _histories(spark, root)
     _write_table(spark, C.batch_outcomes(_catalog_rows(spark, root)), "catalog-batch-outcomes")
     return classes
@@ -363,33 +361,56 @@ def refresh_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_series(spark: SparkSession, root: str) -> DataFrame:
     """Series history from all listing batches."""
-    from navlake.operators import catalog as C
     return C.series_history(_catalog_rows(spark, root))
 
 
 def history_stats(spark: SparkSession, root: str) -> DataFrame:
     """Current rows, all rows and change rate of the series and class histories."""
-    from navlake.operators import catalog as C
     rows = _catalog_rows(spark, root)
     return C.history_stats(C.series_history(rows), C.class_history(rows))
 
 
 def current_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Current series of every registrant with their current classes."""
-    from navlake.operators import catalog as C
     rows = _catalog_rows(spark, root)
     return C.current_catalog(C.series_history(rows), C.class_history(rows))
 
 
 def class_history(spark: SparkSession, root: str) -> DataFrame:
     """All class versions, numbered per class in effective order."""
-    from navlake.operators import catalog as C
     return C.class_versions(C.class_history(_catalog_rows(spark, root)))
 
 
+# Reference SQL (DuckDB) for the dry-run counts of both merges.
+MERGE_OUTCOMES_SQL = "WITH " + C.CATALOG_HISTORY_DEFS + ", " + M.LOOKUP_RESULTS_DEFS + r""",
+fb AS (SELECT arg_min(batch_id, (fetched_at, batch_id)) AS b FROM r),
+b AS (SELECT * FROM r WHERE batch_id = (SELECT b FROM fb)),
+vr AS (
+  SELECT r.t, r.v, r.new_ticker,
+         CASE WHEN a.mapping_id IS NULL THEN 'inserted'
+              WHEN a.ticker IS NOT DISTINCT FROM r.new_ticker THEN 'unchanged' ELSE 'versioned' END AS action
+  FROM res r LEFT JOIN act a ON a.t = r.t AND a.v = r.v
+  WHERE r.new_ticker IS NOT NULL),
+vk AS (
+  SELECT CASE WHEN NOT ((regexp_full_match(v, '[A-Z0-9]{9}') OR regexp_full_match(v, '[A-Z]{2}[A-Z0-9]{10}'))
+                        AND length(new_ticker) BETWEEN 1 AND 20) THEN 'invalid'
+              WHEN action = 'inserted' THEN 'loaded' WHEN action = 'versioned' THEN 'updated'
+              ELSE 'skipped' END AS kind
+  FROM vr)
+SELECT 'series' AS entity, 'new' AS action, count(DISTINCT (padded, series_id)) FILTER (WHERE series_ok) AS rows FROM b
+UNION ALL SELECT 'series', 'verified', 0
+UNION ALL SELECT 'series', 'invalid', count(*) FILTER (WHERE NOT series_ok) FROM b
+UNION ALL SELECT 'classes', 'new', count(DISTINCT class_id) FILTER (WHERE series_ok AND class_ok) FROM b
+UNION ALL SELECT 'classes', 'updated', 0
+UNION ALL SELECT 'classes', 'verified', 0
+UNION ALL SELECT 'classes', 'invalid', count(*) FILTER (WHERE NOT (series_ok AND class_ok)) FROM b
+UNION ALL SELECT 'mappings', k, count(kind) FROM (VALUES ('loaded'), ('updated'), ('skipped'), ('invalid')) l(k)
+          LEFT JOIN vk ON vk.kind = l.k GROUP BY k
+"""
+
+
 def merge_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Dry-run counts: the first listing batch on an empty catalog, and a mapping load."""
-    from navlake.operators import catalog as C
     catalog = C.first_batch_outcomes(_catalog_rows(spark, root))
     versions = M.version_mappings(_t(spark, root, "id_mappings"), _t(spark, root, "figi_responses"), AS_OF)
     return catalog.unionByName(M.version_outcomes(versions))

@@ -162,8 +162,8 @@ def first_batch_outcomes(rows: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB): common table expressions ending in ``sh`` (series
 # history) and ``ch`` (class history) after all listing batches.
-CATALOG_HISTORY_CTES = r"""
-WITH act AS (
+CATALOG_HISTORY_DEFS = r"""
+active_ciks AS (
   SELECT DISTINCT regexp_replace(trim(cik), '^0+', '') AS k FROM registrants WHERE is_active AND provider_active),
 r AS (
   SELECT c.*,
@@ -171,7 +171,7 @@ r AS (
               ELSE trim(c.cik) END AS padded,
          coalesce(regexp_full_match(series_id, 'S[0-9]{9,14}'), false) AS series_ok,
          coalesce(regexp_full_match(class_id, 'C[0-9]{9,14}'), false) AS class_ok
-  FROM fund_classes c WHERE regexp_replace(trim(c.cik), '^0+', '') IN (SELECT k FROM act)),
+  FROM fund_classes c WHERE regexp_replace(trim(c.cik), '^0+', '') IN (SELECT k FROM active_ciks)),
 app AS (
   SELECT * FROM r WHERE series_ok AND class_ok
   QUALIFY row_number() OVER (PARTITION BY class_id, fetched_at, batch_id
@@ -199,6 +199,8 @@ sh AS (
   FROM r WHERE series_ok GROUP BY padded, series_id)
 """
 
+CATALOG_HISTORY_CTES = "WITH " + CATALOG_HISTORY_DEFS
+
 # Reference SQL for the class history.
 CLASS_HISTORY_SQL = CATALOG_HISTORY_CTES + r"""
 SELECT class_id, series_id, class_name, ticker, effective_date, end_date, is_current, change_reason FROM ch

@@ -366,8 +366,8 @@ GROUP BY upper(trim(identifier_value))
 # Reference SQL (DuckDB): common table expressions ``res`` (per normalised
 # identifier t, v: its latest status-200 response's ticker, null for a miss),
 # ``act`` (its one active row) and ``act_all`` (every active row).
-LOOKUP_RESULTS_CTES = r"""
-WITH pr AS (""" + PARSE_MAPPING_RESPONSES_SQL + r"""),
+LOOKUP_RESULTS_DEFS = r"""
+pr AS (""" + PARSE_MAPPING_RESPONSES_SQL + r"""),
 res AS (
   SELECT upper(trim(f.identifier_type)) AS t, upper(trim(f.identifier_value)) AS v, pr.ticker AS new_ticker
   FROM pr JOIN figi_responses f USING (response_id) WHERE f.status = 200
@@ -379,3 +379,4 @@ act_all AS (
 act AS (
   SELECT * FROM act_all QUALIFY row_number() OVER (PARTITION BY t, v ORDER BY last_fetched_date DESC, mapping_id DESC) = 1)
 """
+LOOKUP_RESULTS_CTES = "WITH " + LOOKUP_RESULTS_DEFS
