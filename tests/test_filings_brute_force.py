@@ -117,3 +117,59 @@ def test_rejects_equal_a_plain_reading(spark, landed):
     root, (_, rejects) = landed
     got = rows_of_spark(jobs.filing_rejects(spark, root))
     assert got == rows_of_spark_like(rejects)
+
+
+def _fund_info(root_dir: str):
+    """One record per document that parses with an edgarSubmission root."""
+    out = []
+    for r in pq.read_table(os.path.join(root_dir, "nport_docs.parquet"), columns=["source_file", "xml"]).to_pylist():
+        try:
+            doc = ET.fromstring(r["xml"].encode("utf-8"))
+        except ET.ParseError:
+            continue
+        if _local(doc.tag) != "edgarSubmission":
+            continue
+        form = _child(doc, "formData")
+        gen = None if form is None else _child(form, "genInfo")
+        fund = None if form is None else _child(form, "fundInfo")
+        header = _child(doc, "headerData")
+
+        def text(section, leaf):
+            return None if section is None else _text(section, leaf)
+
+        def number(leaf):
+            return None if fund is None else _number(_text(fund, leaf))
+
+        filer = None if header is None else _child(header, "filerInfo")
+        classes = None if filer is None else _child(filer, "seriesClassInfo")
+        out.append((r["source_file"], *[text(gen, k) for k in (
+            "seriesName", "regName", "seriesId", "regCik", "regLei", "seriesLei", "repPdEnd", "repPdDate",
+            "isFinalFiling")], number("totAssets"), number("totLiabs"), number("netAssets"),
+            text(header, "submissionType"), text(header, "isConfidential"),
+            None if header is None else _text(classes, "classId")))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_fund_info_equals_a_plain_reading(spark, data_dir, odd_dir, folder):
+    root = odd_dir if folder == "odd" else os.path.join(data_dir, folder)
+    assert rows_of_spark(jobs.extract_fund_info(spark, root)) == rows_of_spark_like(_fund_info(root))
+
+
+def test_reconciliation_equals_a_plain_sum(spark, landed):
+    root, (holdings, _) = landed
+    totals: dict[str, float] = {}
+    for h in holdings:
+        totals[h[0]] = totals.get(h[0], 0.0) + h[15]
+    net = {r[0]: r[12] for r in _fund_info(root)}
+    got = {r["source_file"]: r for r in jobs.reconcile_net_assets(spark, root).collect()}
+    assert set(got) == set(totals)
+    for name, total in totals.items():
+        r = got[name]
+        assert r["position_total"] == pytest.approx(total, rel=1e-9, abs=1e-6)
+        assert r["net_assets"] == net[name]
+        if net[name] is None:
+            assert r["difference"] is None and r["ratio"] is None
+        else:
+            assert r["difference"] == pytest.approx(total - net[name], rel=1e-9, abs=1e-6)
+            assert r["ratio"] == (None if net[name] == 0 else pytest.approx(total / net[name], rel=1e-9))
