@@ -135,3 +135,108 @@ def test_series_pages_equal_a_plain_reading(spark, data_dir, odd_dir, folder):
 def test_filing_pages_equal_a_plain_reading(spark, data_dir, odd_dir, folder):
     root = odd_dir if folder == "odd" else os.path.join(data_dir, folder)
     assert rows_of_spark(jobs.parse_filing_pages(spark, root)) == _sorted(_filing_rows(root))
+
+
+class _Links(HTMLParser):
+    """All visible text of a page, and its links as (href, link text)."""
+
+    def __init__(self) -> None:
+        super().__init__(convert_charrefs=True)
+        self.text: list[str] = []
+        self.links: list[tuple[str, str]] = []
+        self._open = None
+
+    def handle_starttag(self, tag, attrs):
+        if tag == "a":
+            href = next((v for k, v in attrs if k == "href" and v is not None), None)
+            self._open = (href, []) if href is not None else None
+
+    def handle_endtag(self, tag):
+        if tag == "a" and self._open is not None:
+            self.links.append((self._open[0], "".join(self._open[1])))
+            self._open = None
+
+    def handle_data(self, data):
+        self.text.append(data)
+        if self._open is not None:
+            self._open[1].append(data)
+
+
+def _links(html: str) -> _Links:
+    p = _Links()
+    p.feed(html or "")
+    p.close()
+    return p
+
+
+def _all_pages(root: str):
+    cols = ["page_id", "page_kind", "cik", "series_id", "accession_number", "start", "fetched_at", "html"]
+    return pq.read_table(os.path.join(root, "edgar_pages.parquet"), columns=cols).to_pylist()
+
+
+def _recovered_series(root: str):
+    parsed = {r[0] for r in _series_rows(root)}
+    out = set()
+    for page in _all_pages(root):
+        if page["page_kind"] != "series" or page["page_id"] in parsed:
+            continue
+        for s in re.findall(r"S[0-9]{9}(?![0-9])", "".join(_links(page["html"]).text)):
+            out.add((page["page_id"], page["cik"], s, "regex_fallback"))
+    return list(out)
+
+
+def _recovered_links(root: str, form_type: str = "NPORT-P"):
+    parsed = {r[0] for r in _filing_rows(root, form_type)}
+    out = set()
+    for page in _all_pages(root):
+        if page["page_kind"] != "filings" or page["page_id"] in parsed:
+            continue
+        for href, label in _links(page["html"]).links:
+            m = ARCHIVE_FOLDER.search(href)
+            if m and form_type.lower() in label.lower():
+                d = m.group(2)
+                out.add((page["page_id"], page["series_id"], f"{d[:10]}-{d[10:12]}-{d[12:]}", "link_extraction"))
+    return list(out)
+
+
+def _picked_documents(root: str):
+    out = []
+    for page in _all_pages(root):
+        if page["page_kind"] != "index":
+            continue
+        xml = [h for h, _ in _links(page["html"]).links if h.lower().endswith(".xml")]
+        named = [h for h in xml if "nport" in h.split("/")[-1].lower() or "primary_doc" in h.split("/")[-1].lower()]
+        chosen = (named or xml or [None])[0]
+        m = re.search(r"/Archives/edgar/data/([0-9]+)", chosen or "")
+        cik = m.group(1) if m else page["cik"]
+        out.append((page["page_id"], page["accession_number"],
+                    chosen.split("/")[-1] if chosen else "primary_doc.xml",
+                    None if cik is None else re.sub(r"^0+", "", cik.strip())))
+    return out
+
+
+def _next_pages(root: str, page_size: int = 500):
+    listed = {r[0] for r in _series_rows(root)} | {r[0] for r in _recovered_series(root)}
+    last: dict[str, dict] = {}
+    for page in _all_pages(root):
+        if page["page_kind"] != "series":
+            continue
+        key = (page["start"] or 0, page["fetched_at"])
+        if page["cik"] not in last or key > ((last[page["cik"]]["start"] or 0), last[page["cik"]]["fetched_at"]):
+            last[page["cik"]] = page
+    out = []
+    for cik, page in last.items():
+        start = page["start"] or 0
+        offsets = [int(x) for x in re.findall(r"[?&;]start=([0-9]+)", page["html"] or "")]
+        if page["page_id"] in listed and offsets and max(offsets) > start:
+            out.append((cik, start, start + page_size))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+@pytest.mark.parametrize("name,reading", [
+    ("recover_series_ids", _recovered_series), ("recover_filing_links", _recovered_links),
+    ("pick_filing_document", _picked_documents), ("next_page_worklist", _next_pages)])
+def test_page_fallbacks_equal_a_plain_reading(spark, data_dir, odd_dir, folder, name, reading):
+    root = odd_dir if folder == "odd" else os.path.join(data_dir, folder)
+    assert rows_of_spark(getattr(jobs, name)(spark, root)) == _sorted(reading(root))
