@@ -34,7 +34,7 @@ def process_batch(batch: DataFrame, mappings: DataFrame, classes: DataFrame, out
     (enriched.repartitionByRange(*RAW_LAYOUT, "holding_pos").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*RAW_LAYOUT).parquet(f"{out}/holdings"))
     counts = holdings.groupBy("source_file").agg(F.count(F.lit(1)).alias("holdings"))
-    status = (parsed.heads.select("source_file", "accession_number")
+    status = (batch.select("source_file", "accession_number")
               .join(rejects.select("source_file", F.lit(True).alias("rejected")), "source_file", "left")
               .join(counts, "source_file", "left")
               .select("source_file", "accession_number",

@@ -173,3 +173,15 @@ def test_reconciliation_equals_a_plain_sum(spark, landed):
         else:
             assert r["difference"] == pytest.approx(total - net[name], rel=1e-9, abs=1e-6)
             assert r["ratio"] == (None if net[name] == 0 else pytest.approx(total / net[name], rel=1e-9))
+
+
+def test_stream_outcomes_equal_a_plain_reading(spark, landed):
+    root, (holdings, rejects) = landed
+    counts: dict[str, int] = {}
+    for h in holdings:
+        counts[h[0]] = counts.get(h[0], 0) + 1
+    failed = {r[0] for r in rejects}
+    docs = pq.read_table(os.path.join(root, "nport_docs.parquet"), columns=["source_file", "accession_number"])
+    want = [(d["source_file"], d["accession_number"], "failed" if d["source_file"] in failed else "processed",
+             0 if d["source_file"] in failed else counts.get(d["source_file"], 0)) for d in docs.to_pylist()]
+    assert rows_of_spark(jobs.stream_ingest_filings(spark, root)) == rows_of_spark_like(want)

@@ -240,3 +240,45 @@ def _next_pages(root: str, page_size: int = 500):
 def test_page_fallbacks_equal_a_plain_reading(spark, data_dir, odd_dir, folder, name, reading):
     root = odd_dir if folder == "odd" else os.path.join(data_dir, folder)
     assert rows_of_spark(getattr(jobs, name)(spark, root)) == _sorted(reading(root))
+
+
+def _discovered(root: str):
+    """The ledger after upserting the filings listed on the landed pages."""
+    import datetime as dt
+
+    def day(text):
+        try:
+            return dt.date.fromisoformat(text) if text and len(text) == 10 else None
+        except ValueError:
+            return None
+
+    fetched = {p["page_id"]: p["fetched_at"] for p in _all_pages(root)}
+    cands: dict[tuple, tuple] = {}
+    for page_id, series_id, acc, form, filed, reported in _filing_rows(root):
+        key = (series_id, acc, form)
+        rank = (fetched[page_id], page_id)
+        if key not in cands or rank > cands[key][0]:
+            cands[key] = (rank, day(filed), day(reported))
+    cols = ["report_id", "series_id", "accession_number", "form_type", "filing_date", "report_date",
+            "download_status", "processing_status", "updated_at"]
+    ledger: dict[tuple, dict] = {}
+    for r in pq.read_table(os.path.join(root, "filing_ledger.parquet"), columns=cols).to_pylist():
+        key = (r["series_id"], r["accession_number"], r["form_type"])
+        old = ledger.get(key)
+        rank = (r["updated_at"] is not None, r["updated_at"] or 0, r["report_id"])
+        if old is None or rank > (old["updated_at"] is not None, old["updated_at"] or 0, old["report_id"]):
+            ledger[key] = r
+    out = []
+    for key in set(cands) | set(ledger):
+        old, cand = ledger.get(key), cands.get(key)
+        filed = cand[1] if cand and cand[1] is not None else (old["filing_date"] if old else None)
+        reported = cand[2] if cand and cand[2] is not None else (old["report_date"] if old else None)
+        out.append((*key, filed, reported, old["download_status"] if old else "pending",
+                    old["processing_status"] if old else "pending", old is None))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_discovered_ledger_equals_a_plain_upsert(spark, data_dir, odd_dir, folder):
+    root = odd_dir if folder == "odd" else os.path.join(data_dir, folder)
+    assert rows_of_spark(jobs.discover_filings(spark, root)) == _sorted(_discovered(root))
