@@ -625,6 +625,26 @@ def top_holdings_by_weight(spark: SparkSession, root: str, source_file: str, n:
     return P.top_holdings_by_weight(enriched, source_file, n=n, tickers=tickers)
 
 
+# Reference SQL (DuckDB) for the rows read back from the saved series envelopes.
+CATALOG_ENVELOPE_ROWS_SQL = r"""
+WITH cb AS (
+  SELECT *, first_value(batch_id) OVER (PARTITION BY cik ORDER BY fetched_at DESC, batch_id DESC) AS lb
+  FROM fund_classes),
+l AS (SELECT * FROM cb WHERE batch_id = lb),
+s AS (SELECT cik, series_id, min(listing_pos) AS first_pos FROM l GROUP BY cik, series_id),
+sp AS (
+  SELECT *, row_number() OVER (PARTITION BY cik ORDER BY first_pos, series_id) - 1 AS series_pos,
+         count(*) OVER (PARTITION BY cik) AS total_series
+  FROM s)
+SELECT l.cik, sp.total_series, l.series_id, CAST(sp.series_pos AS INTEGER) AS series_pos,
+       CAST(row_number() OVER (PARTITION BY l.cik, l.series_id
+                               ORDER BY listing_pos, class_id NULLS FIRST, class_name NULLS FIRST,
+                                        ticker NULLS FIRST) - 1 AS INTEGER) AS class_pos,
+       class_id, class_name, ticker
+FROM l JOIN sp USING (cik, series_id)
+"""
+
+
 def catalog_envelopes(spark: SparkSession, root: str) -> DataFrame:
     """Series listings saved as one envelope per registrant, read back as rows."""
     from navlake.sources import files
