@@ -39,3 +39,11 @@ def test_documents_hold_the_enriched_rows_in_order(spark, data_dir, odd_dir, fol
         assert [(h["fund_ticker"], h["ticker"], h["enrichment_notes"]) for h in holdings] == want[source_file]
         assert all(v is not None for h in holdings for v in h.values())
         assert all(h["source_file"] == source_file for h in holdings)
+
+
+def test_listed_artifacts_are_the_published_documents(spark, sf001):
+    from conftest import rows_of_duckdb
+    from navlake.plans.publish import PUBLISH_LATEST_SQL
+    listed = {r["key"]: r["size"] for r in jobs.list_artifacts(spark, sf001).collect()}
+    paths = {p for (p,) in rows_of_duckdb(PUBLISH_LATEST_SQL, sf001, ["path"])}
+    assert set(listed) == paths and all(size > 0 for size in listed.values())
