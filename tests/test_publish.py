@@ -118,3 +118,13 @@ def test_artifact_names(spark):
     assert got["x/y/holdings_raw_unknown_0000000001_S000000001_20250331_20260101_000000.csv"] == ("raw", "unknown",
                                                                                                  False)
     assert got["report.csv"] == (None, None, False)
+
+
+def test_one_large_snapshot_is_written_by_several_tasks(spark, tmp_path):
+    rows = frames.holdings(spark, [dict(name=f"position {i}") for i in range(400)])
+    out = tmp_path / "csv"
+    files.write_holdings_csv(rows.repartition(4), str(out), ["cik", "series_id", "report_period_date"])
+    written = list(out.glob("*/*/*/*.csv"))
+    assert len({p.parent for p in written}) == 1 and len(written) > 1
+    back = files.read_holdings_csv(spark, str(out), rows.columns, ["cik", "series_id", "report_period_date"])
+    assert back.count() == 400
