@@ -123,7 +123,12 @@ def test_artifact_names(spark):
 def test_one_large_snapshot_is_written_by_several_tasks(spark, tmp_path):
     rows = frames.holdings(spark, [dict(name=f"position {i}") for i in range(400)])
     out = tmp_path / "csv"
-    files.write_holdings_csv(rows.repartition(4), str(out), ["cik", "series_id", "report_period_date"])
+    # Small test data would be coalesced into one task; large data keeps its split.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        files.write_holdings_csv(rows.repartition(4), str(out), ["cik", "series_id", "report_period_date"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     written = list(out.glob("*/*/*/*.csv"))
     assert len({p.parent for p in written}) == 1 and len(written) > 1
     back = files.read_holdings_csv(spark, str(out), rows.columns, ["cik", "series_id", "report_period_date"])
