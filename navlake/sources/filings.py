@@ -107,6 +107,17 @@ def _attr(tag_regex: str, attr: str, subtree: Column) -> Column:
     return _unescape(value)
 
 
+def read_landed_files(spark, path: str, pattern: str = "nport_*.xml") -> DataFrame:
+    """Landed XML files below ``path`` as (``source_file``, ``xml``) rows, one per file.
+
+    Each file is read whole; its name (without folders) is the source file
+    that ``parse_filings`` checks and takes the CIK, series and accession
+    from.  Files are split over tasks by Spark's file scan, one file per row.
+    """
+    return (spark.read.text(path, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
+            .select(F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("xml")))
+
+
 @dataclass(frozen=True)
 class ParsedFilings:
     """Parsed landed documents: one frame per document, one per position.

@@ -119,3 +119,14 @@ def test_staged_parse_gives_the_same_rows(spark, tmp_path):
     for a, b in zip(X.ingest(parsed), X.ingest(staged)):
         assert sorted(a.collect()) == sorted(b.collect())
     assert sorted(X.fund_info(parsed).collect()) == sorted(X.fund_info(staged).collect())
+
+
+def test_landed_files_are_read_whole_with_their_names(spark, tmp_path):
+    landing = tmp_path / "landing" / "0000000042"
+    landing.mkdir(parents=True)
+    (landing / GOOD).write_text(doc([position(), position(name="Beta")]))
+    (landing / "notes.txt").write_text("not a filing")
+    docs = X.read_landed_files(spark, str(tmp_path / "landing"))
+    assert [r["source_file"] for r in docs.collect()] == [GOOD]
+    holdings, rejects = X.ingest(X.parse_filings(docs))
+    assert rejects.count() == 0 and sorted(r["name"] for r in holdings.collect()) == ["Alpha & Co", "Beta"]
