@@ -669,6 +669,21 @@ FROM holdings_raw
 """
 
 
+def filing_envelopes(spark: SparkSession, root: str) -> DataFrame:
+    """Filings listed on the landed pages saved as one envelope per series, read back as rows."""
+    from navlake.sources import files
+    from navlake.sources import pages as P
+    from navlake.sources.publish import single_document, write_documents
+    listed = P.parse_filing_pages(_t(spark, root, "edgar_pages"), "NPORT-P")
+    envelopes = files.filing_envelopes(listed, AS_OF)
+    out = scratch_dir(spark, "filing-envelopes")
+    columns = single_document(F.col("doc"), "")
+    columns["key"] = F.col("key")
+    fragments = envelopes.select(*[v.alias(k) for k, v in columns.items()])
+    _write_table(spark, write_documents(fragments, out), "filing-envelope-status")
+    return files.read_filing_envelopes(spark, f"{out}/filings")
+
+
 def holdings_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Holdings written as quoted CSV snapshots by cik/series/report date and read back."""
     from navlake.operators.holdings import distinct_holdings

@@ -282,3 +282,19 @@ def _discovered(root: str):
 def test_discovered_ledger_equals_a_plain_upsert(spark, data_dir, odd_dir, folder):
     root = odd_dir if folder == "odd" else os.path.join(data_dir, folder)
     assert rows_of_spark(jobs.discover_filings(spark, root)) == _sorted(_discovered(root))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_filing_envelopes_round_trip_the_listed_filings(spark, data_dir, odd_dir, folder):
+    root = odd_dir if folder == "odd" else os.path.join(data_dir, folder)
+    listed = _filing_rows(root)
+    got = jobs.filing_envelopes(spark, root).collect()
+    assert _sorted((r["series_id"], r["accession_number"], r["form_type"], r["filing_date"], r["report_date"])
+                   for r in got) == _sorted((s, a, f, d, p) for _, s, a, f, d, p in listed)
+    for r in got:
+        assert r["total_filings"] == sum(1 for x in listed if x[1] == r["series_id"])
+    # Newest filing date first inside each envelope.
+    by_series: dict[str, list] = {}
+    for r in sorted(got, key=lambda r: r["filing_pos"]):
+        by_series.setdefault(r["series_id"], []).append(r["filing_date"] or "")
+    assert all(dates == sorted(dates, reverse=True) for dates in by_series.values())
