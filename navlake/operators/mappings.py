@@ -146,19 +146,25 @@ def _with_new_ids(new_rows: DataFrame, mappings: DataFrame, order: list[str]) ->
     return ordered.withColumn("mapping_id", (top + 1 + F.col("_seq")).cast("long")).drop("_seq")
 
 
-def upsert_mappings(mappings: DataFrame, responses: DataFrame, as_of) -> DataFrame:
+def upsert_mappings(mappings: DataFrame, responses: DataFrame, as_of, skip_unchanged: bool = False) -> DataFrame:
     """In-place update of each identifier's active row from its latest result.
 
     One row per normalised identifier with an active row or a result, with
-    ``action`` 'updated', 'inserted' or 'unchanged'.
+    ``action`` 'updated', 'inserted' or 'unchanged'.  With ``skip_unchanged``
+    a result that repeats the active row (same ticker and miss flag) leaves
+    the row untouched, fetch time included, as a bulk loader does.
     """
     now = F.lit(as_of).cast("timestamp")
     active = active_per_identifier(mappings).select(
         *KEY, "mapping_id", "ticker", "has_no_results", "start_date", "last_fetched_date")
     results = latest_results(responses)
     j = active.join(results, KEY, "full_outer")
-    has_result = F.col("outcome").isNotNull()
     has_row = F.col("mapping_id").isNotNull()
+    has_result = F.col("outcome").isNotNull()
+    if skip_unchanged:
+        same = (has_row & F.col("ticker").eqNullSafe(F.col("new_ticker"))
+                & F.col("has_no_results").eqNullSafe(F.col("new_ticker").isNull()))
+        has_result = has_result & ~same
     return j.select(
         F.col("id_type").alias("identifier_type"), F.col("id_value").alias("identifier_value"),
         F.when(has_result, F.col("new_ticker")).otherwise(F.col("ticker")).alias("ticker"),

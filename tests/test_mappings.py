@@ -85,6 +85,16 @@ def test_upsert_mappings_in_place(spark):
     assert {r["mapping_id"]: r["ticker"] for r in table.collect()}[1] == "NEW"
 
 
+def test_upsert_can_skip_repeated_results(spark):
+    store, responses = _store(spark), _hits(spark)
+    ups = M.upsert_mappings(store, responses, AS_OF, skip_unchanged=True)
+    got = {r["identifier_value"]: (r["action"], r["last_fetched_date"]) for r in ups.collect()}
+    assert got["022222222"] == ("unchanged", frames.T0)
+    assert got["011111111"] == ("updated", AS_OF) and got["044444444"][0] == "inserted"
+    table = {r["mapping_id"]: r for r in M.apply_upserts(store, ups, AS_OF).collect()}
+    assert table[2]["last_fetched_date"] == frames.T0 and table[2]["ticker"] == "SAME"
+
+
 def test_expire_selected_keys(spark):
     store = _store(spark)
     keys = M.keys_of(spark, [("cusip", " 011111111 ")])
