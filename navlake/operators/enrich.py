@@ -88,9 +88,23 @@ ENRICH_INPUT = ["source_file", "holding_pos", "cik", "series_id", "accession_num
                 "name", "title", "cusip", "isin"]
 
 
+def _fetched_lookup(fetched: DataFrame, kind: str, prefix: str) -> DataFrame:
+    from navlake.operators.mappings import latest_results
+    hits = latest_results(fetched).where((F.col("id_type") == kind) & F.col("new_ticker").isNotNull())
+    return hits.select(F.col("id_value").alias(f"{prefix}_key"), F.col("new_ticker").alias(f"{prefix}_ticker"))
+
+
+# Tier orders: which lookup wins when several give a ticker.
+TIER_ORDERS = {
+    "cache_first": ["cusip", "isin", "cusip_fetched", "isin_fetched"],
+    "cusip_first": ["cusip", "cusip_fetched", "isin", "isin_fetched"],
+}
+
+
 def enrich_holdings(holdings: DataFrame, mappings: DataFrame, classes: DataFrame,
                     keywords: Sequence[str] = DERIVATIVE_KEYWORDS,
-                    skip_derivatives: bool = True, columns: Sequence[str] | None = None) -> DataFrame:
+                    skip_derivatives: bool = True, columns: Sequence[str] | None = None,
+                    fetched: DataFrame | None = None, order: str = "cache_first") -> DataFrame:
     """Every distinct position with fund ticker, ticker, source and notes.
 
     ``columns`` limits the holdings columns carried along (at least
@@ -100,7 +114,16 @@ def enrich_holdings(holdings: DataFrame, mappings: DataFrame, classes: DataFrame
     ``is_derivative``, ``cusip_key``/``isin_key`` (normalised ids),
     ``ticker``, ``ticker_source``, ``cusip_mapped``/``isin_mapped`` (an
     active row exists, hit or miss), ``cusip_hit`` and ``enrichment_notes``.
+
+    ``fetched`` (landed lookup responses) adds a tier behind the stored
+    mappings: an identifier's latest found ticker, used only when the
+    identifier has no active stored row (a recorded miss stops the search).
+    ``order`` ('cache_first' or 'cusip_first') ranks the tiers;
+    ``ticker_source`` names the winner ('cusip', 'isin', 'cusip_fetched',
+    'isin_fetched').
     """
+    if order not in TIER_ORDERS:
+        raise ValueError(f"unknown order {order!r}")
     if columns is not None:
         holdings = holdings.select(*dict.fromkeys([*ENRICH_INPUT, *columns]))
     rows = distinct_holdings(holdings)
@@ -117,11 +140,26 @@ def enrich_holdings(holdings: DataFrame, mappings: DataFrame, classes: DataFrame
     rows = rows.join(_lookup(active, "CUSIP", "c"), F.col("cusip_key") == F.col("c_key"), "left")
     rows = rows.join(_lookup(active, "ISIN", "i"), F.col("isin_key") == F.col("i_key"), "left")
     allowed = ~F.col("is_derivative") if skip_derivatives else F.lit(True)
-    by_cusip = allowed & F.coalesce(F.col("c_hit"), F.lit(False))
-    by_isin = allowed & ~by_cusip & F.coalesce(F.col("i_hit"), F.lit(False))
+    tiers = {
+        "cusip": (F.coalesce(F.col("c_hit"), F.lit(False)), F.col("c_ticker")),
+        "isin": (F.coalesce(F.col("i_hit"), F.lit(False)), F.col("i_ticker")),
+    }
+    fetched_cols: list[str] = []
+    if fetched is not None:
+        rows = rows.join(_fetched_lookup(fetched, "CUSIP", "fc"), F.col("cusip_key") == F.col("fc_key"), "left")
+        rows = rows.join(_fetched_lookup(fetched, "ISIN", "fi"), F.col("isin_key") == F.col("fi_key"), "left")
+        tiers["cusip_fetched"] = (F.col("c_key").isNull() & F.col("fc_ticker").isNotNull(), F.col("fc_ticker"))
+        tiers["isin_fetched"] = (F.col("i_key").isNull() & F.col("fi_ticker").isNotNull(), F.col("fi_ticker"))
+        fetched_cols = ["fc_key", "fc_ticker", "fi_key", "fi_ticker"]
+    chosen = [name for name in TIER_ORDERS[order] if name in tiers]
+    ticker, source = F.lit(None).cast("string"), F.lit(None).cast("string")
+    for name in reversed(chosen):
+        hit, value = tiers[name]
+        ticker = F.when(allowed & hit, value).otherwise(ticker)
+        source = F.when(allowed & hit, F.lit(name)).otherwise(source)
     rows = rows.withColumns({
-        "ticker": F.when(by_cusip, F.col("c_ticker")).when(by_isin, F.col("i_ticker")),
-        "ticker_source": F.when(by_cusip, F.lit("cusip")).when(by_isin, F.lit("isin")),
+        "ticker": ticker,
+        "ticker_source": source,
         "cusip_mapped": F.col("c_key").isNotNull(),
         "isin_mapped": F.col("i_key").isNotNull(),
         "cusip_hit": F.coalesce(F.col("c_hit"), F.lit(False)),
@@ -133,7 +171,8 @@ def enrich_holdings(holdings: DataFrame, mappings: DataFrame, classes: DataFrame
         F.when(_missing("isin", False), F.lit("missing_isin")),
         F.when(~F.col("is_derivative") & F.col("ticker").isNull(), F.lit("missing_ticker")),
     )
-    return rows.withColumn("enrichment_notes", notes).drop("c_key", "c_ticker", "c_hit", "i_key", "i_ticker", "i_hit")
+    return rows.withColumn("enrichment_notes", notes).drop("c_key", "c_ticker", "c_hit", "i_key", "i_ticker", "i_hit",
+                                                           *fetched_cols)
 
 
 ENRICHED_COLUMNS = ["source_file", "holding_pos", "series_id", "fund_ticker", "cusip", "isin",

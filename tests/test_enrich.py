@@ -63,3 +63,32 @@ def test_unknown_fund_ticker(spark):
     holdings, mappings, _ = _inputs(spark)
     empty = frames.classes(spark, [])
     assert {r["fund_ticker"] for r in E.enrich_holdings(holdings, mappings, empty).collect()} == {"unknown"}
+
+
+def _fetched(spark):
+    # Lookup responses made up for the test.
+    def hit(t):
+        return f'[{{"data": [{{"ticker": "{t}", "marketSector": "Equity", "exchCode": "US", ' \
+               f'"securityType2": "Common Stock"}}]}}]'
+    return spark.createDataFrame([
+        (1, "CUSIP", "033333333", 200, hit("MISSED"), frames.T0),   # stored as a recorded miss
+        (2, "CUSIP", "044444444", 200, hit("FRESH"), frames.T0),    # stored row ended, so no active row
+        (3, "ISIN", "US0444444440", 200, hit("ISINX"), frames.T0),
+    ], frames.RESPONSES_DDL)
+
+
+def test_fetched_tier_and_order(spark):
+    holdings, mappings, classes = _inputs(spark)
+    cache_first = {r["name"]: r for r in E.enrich_holdings(holdings, mappings, classes, fetched=_fetched(spark))
+                   .collect()}
+    assert cache_first["Cedar Co"]["ticker"] is None  # a recorded miss stops the search
+    assert (cache_first["Dogwood Co"]["ticker"], cache_first["Dogwood Co"]["ticker_source"]) == (
+        "FRESH", "cusip_fetched")
+    assert cache_first["Alder Inc"]["ticker_source"] == "cusip"
+    # Stored ISIN beats a fetched CUSIP under cache_first; cusip_first tries both CUSIP tiers first.
+    only_isin_stored = frames.mappings(spark, [(9, "ISIN", "US0444444440", "STORED", False, None, frames.T0)])
+    a = {r["name"]: r["ticker_source"] for r in E.enrich_holdings(
+        holdings, only_isin_stored, classes, fetched=_fetched(spark)).collect()}
+    b = {r["name"]: r["ticker_source"] for r in E.enrich_holdings(
+        holdings, only_isin_stored, classes, fetched=_fetched(spark), order="cusip_first").collect()}
+    assert a["Dogwood Co"] == "isin" and b["Dogwood Co"] == "cusip_fetched"
