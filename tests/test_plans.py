@@ -38,3 +38,14 @@ def test_partition_count_does_not_change_results(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_filing_parse_stays_in_the_jvm(spark, sf001):
+    from navlake import tables
+    from navlake.sources import filings as X
+    holdings, rejects = X.ingest(X.parse_filings(tables.read(spark, sf001, "nport_docs")))
+    for df in (holdings, rejects):
+        plan = _plan(df)
+        for op in FORBIDDEN:
+            assert op not in plan, op
+    assert "Generate" in _plan(holdings)
