@@ -18,6 +18,7 @@ import math
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -99,26 +100,32 @@ class Vocabulary:
                     heapq.heappush(heap, (-(sofar + s + score[start]), start, (ids, path), sofar + s))
         return found
 
-    def likeliest(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        """For each word its best score, what the second choice loses (infinite without one), and the best ids."""
-        best, loss, ids = np.empty(len(words)), np.full(len(words), np.inf), [None] * len(words)
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
+    def likeliest(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For each word its best score, what the second choice loses (infinite without one), and the best ids.
+
+        The ids of all words lie in one array; the last two results tell where each word's begin and how many it has.
+        """
+        best, loss, start, count = np.empty(len(words)), np.full(len(words), np.inf), *np.zeros((2, len(words)), np.int64)
+        lengths, parts, used = np.fromiter(map(len, words), np.int64, len(words)), [np.empty(0, np.int64)], 0
         order = np.argsort(lengths, kind="stable")
         for group in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1) if len(words) else []:
-            size = int(lengths[group[0]])
+            size, single = int(lengths[group[0]]), group
             if size <= 4 * self.longest:
-                known = self._together([words[i] for i in group], size)
-                best[group], loss[group] = known[0], known[1]
-                for i, own in zip(group, known[2], strict=True):
-                    ids[i] = own
-            for i in group[~np.isfinite(best[group])] if size <= 4 * self.longest else group:
-                found = self.segment(words[i], 2)  # long words, and those with characters that have no piece
-                best[i], ids[i] = found[0][0], np.array(found[0][1])
-                loss[i] = found[0][0] - found[1][0] if len(found) > 1 else np.inf
-        return best, loss, ids
-
-    def _together(self, words: list[str], size: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        """As likeliest(), for words of one length; the score is minus infinity where a character has no piece."""
+                best[group], loss[group], ids, count[group] = self._together([words[i] for i in group], size)
+                start[group] = used + np.cumsum(count[group]) - count[group]
+                parts.append(ids)
+                used += len(ids)
+                single = group[~np.isfinite(best[group])]
+            for i in single:  # long words, and those with characters that have no piece
+                found = self.segment(words[i], 2)
+                best[i], loss[i] = found[0][0], found[0][0] - found[1][0] if len(found) > 1 else np.inf
+                start[i], count[i] = used, len(found[0][1])
+                parts.append(np.array(found[0][1]))
+                used += count[i]
+        return best, loss, np.concatenate(parts), start, count
+
+    def _together(self, words: list[str], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Best scores, losses, ids and their counts for words of one length; minus infinity and no ids where a character has no piece."""
         codes = np.array(words, f"U{size}").view(np.uint32).reshape(len(words), size).astype(np.uint64)
         place, forward = {}, np.full((size + 1, len(words)), -np.inf)
         for start in range(size):
@@ -148,14 +155,20 @@ class Vocabulary:
                 np.maximum(second, np.where(best, -np.inf, forward[start] + score), out=second)
                 chosen[start][best] = self.ids[place[start, end][best]]
         flat = chosen.T
-        count = (flat >= 0).sum(axis=1)
+        count = np.where(np.isfinite(forward[size]), (flat >= 0).sum(axis=1), 0)
         with np.errstate(invalid="ignore"):
-            return forward[size], forward[size] - second, np.split(flat[flat >= 0], np.cumsum(count)[:-1])
+            return forward[size], forward[size] - second, flat[(flat >= 0) & (count > 0)[:, None]], count
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
 
 
+@lru_cache(maxsize=2)
+def _vocabulary(model: bytes) -> Vocabulary:
+    """One for all tasks of a Python worker."""
+    return Vocabulary(model)
+
+
 def _text_hash(text: str) -> int:
     h = 0
     for c in text:
@@ -183,44 +196,44 @@ def encode_pieces(documents: DataFrame, model: bytes, best: int = BEST) -> DataF
     """
     sent = documents.sparkSession.sparkContext.broadcast(model)
 
-    def encode(vocabulary: Vocabulary, search: Memo, texts: list[str | None]) -> Iterator[tuple]:
+    def encode(vocabulary: Vocabulary, search: Memo, texts: list[str | None]) -> list[pa.Array]:
         words = [_WORDS.findall(" " + t) if t else [] for t in texts]
+        ends = np.cumsum([0] + [len(own) for own in words])
         number, distinct = pd.factorize(np.array([w for own in words for w in own], object))
-        scores, losses, ids = vocabulary.likeliest(list(distinct))
-        end = 0
-        for text, own in zip(texts, words, strict=True):
-            at = number[end:end + len(own)]
-            end += len(own)
-            if not len(at):
-                yield [], 0.0, [], 0, True
-                continue
-            parts = [ids[i] for i in at]
-            whole, loss = np.concatenate(parts), losses[at]
+        scores, losses, ids, start, count = vocabulary.likeliest(list(distinct))
+        place = np.append(0, np.cumsum(count[number]))  # of each word's first piece among all
+        ids = ids[np.repeat(start[number] - place[:-1], count[number]) + np.arange(place[-1])]
+        score, loss, bounds = scores[number], losses[number], place[ends]
+        others, exact = [], []
+        for row, text in enumerate(texts):
+            begin, end, first = ends[row], ends[row + 1], bounds[row]
             # Only the words whose second choice loses least can take part in the next best segmentations.
-            near = np.argpartition(loss, best - 2)[:best - 1] if best < len(loss) else np.arange(len(loss))
-            choices = {int(i): [(scores[at[i]] - s, x) for s, x in search[distinct[at[i]]] if x != tuple(parts[i].tolist())][:best - 1]
-                       for i in np.sort(near) if np.isfinite(loss[i])}
-            start = np.cumsum([0] + [len(p) for p in parts]) if choices else None
-            others = [{"loss": lost, "changes": [{"at": int(start[i]), "count": len(parts[i]), "ids": x} for i, x in sorted(new.items())]}
-                      for lost, new in combine(choices, best)]
-            yield whole, scores[at].sum(), others, len(whole), vocabulary.decode(whole.tolist()) == text
+            own = loss[begin:end]
+            near = begin + (np.sort(np.argpartition(own, best - 2)[:best - 1]) if best < len(own) else np.arange(len(own)))
+            choices = {i: [(score[i] - s, x) for s, x in search[distinct[number[i]]] if x != tuple(ids[place[i]:place[i + 1]].tolist())][:best - 1]
+                       for i in near[np.isfinite(loss[near])].tolist()}
+            others.append([{"loss": lost, "changes": [
+                {"at": int(place[i] - first), "count": int(place[i + 1] - place[i]), "ids": x} for i, x in sorted(new.items())]}
+                for lost, new in combine(choices, best)])
+            exact.append(vocabulary.decode(ids[first:bounds[row + 1]].tolist()) == (text or ""))
+        total = np.append(0.0, np.cumsum(score))[ends]
+        return [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32())), pa.array(np.diff(total)),
+                pa.array(others, others_type), pa.array(np.diff(bounds), pa.int32()), pa.array(exact)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(sent.value)
+        vocabulary = _vocabulary(sent.value)
         search = Memo(lambda word: vocabulary.segment(word, best), most=100_000)
         for batch in batches:
             start, sizes = 0, np.cumsum([len(t) if t else 0 for t in batch["text"].to_pylist()])
             while start < len(batch):
                 stop = max(start + 1, int(np.searchsorted(sizes, (sizes[start - 1] if start else 0) + CHUNK)))
-                rows = list(zip(*encode(vocabulary, search, batch["text"][start:stop].to_pylist()), strict=True))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"][start:stop].cast(pa.int64()), *(pa.array(list(x), t) for x, t in zip(rows, types, strict=True))],
+                    [batch["doc_id"][start:stop].cast(pa.int64()), *encode(vocabulary, search, batch["text"][start:stop].to_pylist())],
                     ["doc_id", "ids", "score", "others", "n_pieces", "exact"])
                 start = stop
 
-    ids = pa.list_(pa.int32())
-    change = pa.struct([("at", pa.int32()), ("count", pa.int32()), ("ids", ids)])
-    types = [ids, pa.float64(), pa.list_(pa.struct([("loss", pa.float64()), ("changes", pa.list_(change))])), pa.int32(), pa.bool_()]
+    change = pa.struct([("at", pa.int32()), ("count", pa.int32()), ("ids", pa.list_(pa.int32()))])
+    others_type = pa.list_(pa.struct([("loss", pa.float64()), ("changes", pa.list_(change))]))
     return documents.select("doc_id", "text").mapInArrow(
         run, "doc_id long, ids array<int>, score double, "
              "others array<struct<loss:double,changes:array<struct<at:int,count:int,ids:array<int>>>>>, n_pieces int, exact boolean")
@@ -232,7 +245,7 @@ def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        vocabulary = Vocabulary(sent.value)
+        vocabulary = _vocabulary(sent.value)
         for ids in batches:
             yield ids.map(lambda x: None if x is None else vocabulary.decode(list(x)))
     return encoded.withColumn("text", decode("ids"))
