@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -53,9 +54,9 @@ def template(text: str | None, memo: Memo) -> tuple[np.ndarray, list[tuple[int,
     """
     words = (text or "").split()
     plain = [memo[w] for w in words]
-    hashes = np.fromiter((p[0] for p in plain), np.uint64, len(plain))
+    hashes = np.fromiter(map(itemgetter(0), plain), np.uint64, len(plain))
     slots = []
-    for i in np.flatnonzero(np.fromiter((p[3] for p in plain), bool, len(plain))):
+    for i in np.flatnonzero(np.fromiter(map(itemgetter(3), plain), bool, len(plain))):
         _, value, named, _ = plain[i]
         if not named:
             slots.append((int(i), value))
