@@ -16,16 +16,29 @@ import uuid
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RESULT_SCHEMA = "key string, bytes long, success boolean"
 
 
-def safe_key(key: str) -> bool:
-    """Keys are relative paths without empty, '.' or '..' segments."""
-    parts = key.split("/")
-    return bool(key) and not key.startswith("/") and all(p not in ("", ".", "..") for p in parts)
+# How Spark names a store's scheme, and how Arrow does.
+SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs", "abfs": "abfs", "abfss": "abfss"}
+
+
+def qualified_root(spark: SparkSession, root: str) -> str:
+    """``root`` as the whole cluster sees it: a path without a scheme lies in Spark's default file system.
+
+    Raises a ValueError for a store that documents can't be written to.
+    """
+    scheme, found, path = root.partition(":")
+    if not found or "/" in scheme:
+        files = spark.sparkContext._jvm.org.apache.hadoop.fs
+        whole = files.FileSystem.get(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(files.Path(root)).toString()
+        scheme, _, path = whole.partition(":")
+    if scheme not in SCHEMES:
+        raise ValueError(f"documents can't be written to {scheme}: folders")
+    return f"{SCHEMES[scheme]}:{path}"
 
 
 def _writer(root: str):
@@ -38,13 +51,11 @@ def _writer(root: str):
             parts = key.split("/")
             return bool(key) and not key.startswith("/") and all(p not in ("", ".", "..") for p in parts)
 
-        base = root
-        if base.startswith("file:"):
-            base = "/" + base[len("file:"):].lstrip("/")
-        if "://" in base:
-            fs, base = pafs.FileSystem.from_uri(base)
+        scheme, _, path = root.partition(":")
+        if scheme == "file":
+            fs, base = pafs.LocalFileSystem(), "/" + path.lstrip("/")
         else:
-            fs = pafs.LocalFileSystem()
+            fs, base = pafs.FileSystem.from_uri(root)
         results: list[tuple[str, int, bool]] = []
         state = {"key": None, "stream": None, "tmp": None, "bytes": 0, "sep": "", "tail": "", "first": True}
 
@@ -103,7 +114,7 @@ def write_documents(fragments: DataFrame, root: str) -> DataFrame:
     """
     rows = fragments.select("key", "seq", "head", "sep", "tail", "text")
     ordered = rows.repartition("key").sortWithinPartitions("key", "seq")
-    return ordered.mapInPandas(_writer(root), RESULT_SCHEMA)
+    return ordered.mapInPandas(_writer(qualified_root(fragments.sparkSession, root)), RESULT_SCHEMA)
 
 
 def single_document(text_col, key: str) -> dict:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 
 import frames
+import pytest
+
 from navlake.operators import enrich as E
 from navlake.plans import publish as P
 from navlake.plans import summary as S
@@ -133,3 +135,11 @@ def test_one_large_snapshot_is_written_by_several_tasks(spark, tmp_path):
     assert len({p.parent for p in written}) == 1 and len(written) > 1
     back = files.read_holdings_csv(spark, str(out), rows.columns, ["cik", "series_id", "report_period_date"])
     assert back.count() == 400
+
+
+def test_roots_are_qualified(spark, tmp_path):
+    from navlake.sources.publish import qualified_root
+    assert qualified_root(spark, str(tmp_path)) == f"file:{tmp_path}"
+    assert qualified_root(spark, "s3a://bucket/x") == "s3://bucket/x"
+    with pytest.raises(ValueError):
+        qualified_root(spark, "odd://x/y")
