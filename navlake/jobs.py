@@ -102,18 +102,14 @@ def active_issuers(spark: SparkSession, root: str) -> DataFrame:
     return R.active_issuers(_t(spark, root, "registrants"))
 
 
-# Company names of exchange-traded fund trusts.
-ETF_NAME_PATTERN = r"etf|exchange-traded"
-
-# Reference SQL (DuckDB) for the registry rows of exchange-traded fund trusts.
-ETF_ISSUERS_SQL = r"""
+# Reference SQL (DuckDB) for the registry rows that a search without a pattern returns.
+ALL_ISSUERS_SQL = """
 SELECT seed_order, cik, company_name, provider_name FROM registrants
-WHERE regexp_matches(company_name, 'etf|exchange-traded', 'i')
 """
 
 
-def filter_issuers(spark: SparkSession, root: str, pattern: str | None = ETF_NAME_PATTERN) -> DataFrame:
-    """Registry rows whose company name matches ``pattern`` (default: ETF trusts), ignoring case."""
+def filter_issuers(spark: SparkSession, root: str, pattern: str | None = None) -> DataFrame:
+    """Registry rows whose company name matches ``pattern``, ignoring case; without one every row."""
     return R.filter_issuers(_t(spark, root, "registrants"), pattern=pattern)
 
 

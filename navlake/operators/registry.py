@@ -32,7 +32,7 @@ def active_issuers(registrants: DataFrame, pattern: str | None = None, cik: str
     else:
         rows = rows.where(F.col("is_active") & F.col("provider_active"))
     if pattern is not None:
-        rows = rows.where(F.col("provider_name").rlike("(?i)" + pattern))
+        rows = rows.where(F.col("provider_name").rlike("(?iu)" + pattern))
     out = rows.groupBy("cik", "provider_name").agg(
         strip(F.min_by("company_name", "seed_order")).alias("company_name"))
     return out.select("cik", "company_name", "provider_name").orderBy("provider_name", "company_name")
@@ -43,18 +43,17 @@ def filter_issuers(registrants: DataFrame, pattern: str | None = None) -> DataFr
     rows = registrants.select("seed_order", "cik", "company_name", "provider_name")
     if pattern is None:
         return rows
-    return rows.where(F.col("company_name").rlike("(?i)" + pattern))
+    return rows.where(F.col("company_name").rlike("(?iu)" + pattern))
 
 
 def provider_summary(registrants: DataFrame) -> DataFrame:
-    """Active issuers per active provider, plus a total row (provider null)."""
+    """Active issuers per active provider, plus a total row (provider null), also without any issuer."""
     issuers = (_padded(registrants).where(F.col("is_active") & F.col("provider_active"))
                .select("cik", "provider_name").distinct())
-    out = issuers.rollup("provider_name").agg(
-        F.countDistinct("cik").alias("active_ciks"),
-        F.when(F.grouping("provider_name") == 1, F.countDistinct("provider_name")).alias("providers"),
-    )
-    return out
+    each = issuers.groupBy("provider_name").agg(F.countDistinct("cik").alias("active_ciks"), F.lit(None).cast("long").alias("providers"))
+    total = issuers.agg(F.lit(None).cast("string").alias("provider_name"), F.countDistinct("cik").alias("active_ciks"),
+                        F.countDistinct("provider_name").alias("providers"))
+    return each.unionByName(total)
 
 
 def issuer_names(registrants: DataFrame) -> DataFrame:
