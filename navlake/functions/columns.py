@@ -33,10 +33,6 @@ def norm_id(c: str | Column) -> Column:
     return F.upper(strip(c))
 
 
-def blank_to_null(c: str | Column) -> Column:
-    return F.when(col(c) != "", col(c))
-
-
 def decimal_or_null(c: str | Column, scale: int = 6) -> Column:
     """Text that is a plain decimal number, as an exact decimal; else null."""
     return F.when(col(c).rlike(DECIMAL_TEXT), col(c).try_cast(f"decimal(38,{scale})"))
@@ -51,11 +47,6 @@ def is_number(c: str | Column) -> Column:
     return F.coalesce(col(c).rlike(NUMBER_TEXT), F.lit(False))
 
 
-def exact_sum(c: Column, scale: int = 6) -> Column:
-    """Sum of decimals, cast back to double: independent of partitioning."""
-    return F.sum(c.cast(f"decimal(38,{scale})")).cast("double")
-
-
 def pad_cik(c: str | Column) -> Column:
     """A CIK of 1 to 10 digits, left-padded with zeros to 10; others as given."""
     s = strip(c)
@@ -67,11 +58,6 @@ def unpad_cik(c: str | Column) -> Column:
     return F.regexp_replace(strip(c), r"^0+", "")
 
 
-def null_safe_text(c: Column) -> Column:
-    """Text of a value the way the history's change notes print it."""
-    return F.coalesce(c, F.lit("None"))
-
-
 def iso_utc(c: Column) -> Column:
     """A timestamp as ISO-8601 text (microseconds, UTC offset)."""
     return F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")

@@ -17,10 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from navlake.functions.columns import (
-    ZERO_CUSIP,
-    decimal_or_null,
-    is_number,
-    number_or_null,
+    ZERO_CUSIP, decimal_or_null, is_number, number_or_null, strip,
 )
 
 POSITION_KEY = ["source_file", "holding_pos"]
@@ -70,7 +67,7 @@ def check_weights(holdings: DataFrame, tolerance: float = 1.0) -> DataFrame:
     cusip = F.col("cusip")
     missing_cusip = F.coalesce((cusip == "") | (cusip == "N/A") | (cusip == ZERO_CUSIP), F.lit(True))
     agg = rows.groupBy("source_file").agg(
-        F.coalesce(F.sum(decimal_or_null("percent_value", 12)), F.lit(0)).cast("double").alias("weight_total"),
+        F.coalesce(F.sum(F.when(is_number("percent_value"), strip("percent_value").try_cast("decimal(38,12)"))), F.lit(0)).cast("double").alias("weight_total"),
         F.count_if(missing_text("name")).alias("missing_name"),
         F.count_if(missing_cusip).alias("missing_cusip"),
         F.count_if(~is_number("value_usd")).alias("missing_value"),

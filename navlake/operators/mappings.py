@@ -50,7 +50,7 @@ def parse_mapping_responses(responses: DataFrame) -> DataFrame:
         ok = (F.coalesce(c["ticker"], F.lit("")) != "") & c["marketSector"].isin(EQUITY_SECTORS) & (c["exchCode"] == "US")
         return ok & (~is_isin | c["securityType2"].isin(ISIN_SECURITY_TYPES))
 
-    rows = responses.withColumn("_p", F.when(F.col("body").rlike(r"^\s*\["), parsed))
+    rows = responses.withColumn("_p", F.when(F.col("body").rlike(r"(?s)^\s*\[.*\]\s*\z"), parsed))
     candidates = F.get(F.col("_p"), 0)["data"]
     ticker = F.get(F.filter(F.coalesce(candidates, F.array()), good), 0)["ticker"]
     ok = (F.col("status") == 200) & F.col("_p").isNotNull()

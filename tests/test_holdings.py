@@ -65,3 +65,11 @@ def test_filter_fund_matches_the_first_ticker_only(spark):
     tickers = L.fund_tickers(classes)
     assert H.filter_fund(rows, tickers, "aaa").count() == 1
     assert H.filter_fund(rows, tickers, "bbb").count() == 0
+
+
+def test_every_number_counts_in_the_weight_total(spark):
+    from frames import holdings as rows_of
+    from navlake.operators.holdings import check_weights
+    rows = rows_of(spark, [{"percent_value": w} for w in ("49", "4.9E1", ".5", " 1.5 ", "N/A")])
+    got = check_weights(rows).first()
+    assert (got["weight_total"], got["weights_ok"], got["missing_weight"]) == (100.0, True, 1)
