@@ -9,9 +9,9 @@ the positions are removed.  Memory per task is therefore bound by the raw
 text, not by a parsed tree of the whole filing, and every step stays in the
 JVM.  Every leaf is read as text (so a CUSIP such as ``037833100`` stays
 text), and repeated elements are arrays whose first element is taken, as a
-document-order reader would.  The identifier subtrees are kept as XML
-text, so the first ISIN or other id at any depth is found with a regular
-expression.
+document-order reader would.  Comments and processing instructions are
+removed first.  The first ISIN and other id of a position may stand at any
+depth, so their tags are cut out of its text and parsed on their own.
 
 A filing is accepted only as a whole: its file name must follow the
 landing pattern, the XML must be complete (root opened and closed, header
@@ -68,8 +68,7 @@ def _leaves(names) -> str:
 def _position_fields() -> str:
     lending = ("array<struct<isCashCollateral:array<string>,isNonCashCollateral:array<string>,"
                "loanByFundCondition:array<struct<_isLoanByFund:string,_loanVal:string>>>>")
-    return (f"{_leaves(POSITION_LEAVES.values())},identifiers:array<string>,"
-            f"derivativeInfo:array<string>,securityLending:{lending}")
+    return f"{_leaves(POSITION_LEAVES.values())},securityLending:{lending}"
 
 
 def _skeleton_schema() -> str:
@@ -83,9 +82,12 @@ def _skeleton_schema() -> str:
 # A document without its positions, and one position element on its own.
 XML_SCHEMA = _skeleton_schema()
 POSITION_SCHEMA = f"struct<{_position_fields()},_corrupt:string>"
-# One position element, from its opening to its closing tag.
-POSITION_ELEMENT = r"(?s)<invstOrSec[\s>].*?</invstOrSec>"
+# One position element, from its opening to its closing tag, or without content.
+POSITION_ELEMENT = r"(?s)<invstOrSec(?:\s[^>]*?)?(?:/>|>.*?</invstOrSec\s*>)"
+# A byte-order mark, comment or processing instruction; a CDATA section is matched first and kept as $1.
+NOT_CONTENT = r"(?s)(<!\[CDATA\[.*?\]\]>)|^\x{FEFF}|<!--.*?-->|<\?.*?\?>"
 XML_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
+ID_SCHEMA = "struct<isin:struct<_value:string>,other:struct<_value:string,_otherDesc:string>>"
 
 
 def _first_text(arr: Column) -> Column:
@@ -93,18 +95,14 @@ def _first_text(arr: Column) -> Column:
     return F.coalesce(strip(F.get(arr, 0)), F.lit(""))
 
 
-def _unescape(c: Column) -> Column:
-    """Decode the XML entities that can appear in an attribute value."""
-    for ent, ch in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&amp;", "&")):
-        c = F.replace(c, F.lit(ent), F.lit(ch))
-    return c
+def _first_ids(fragment: Column) -> Column:
+    """The attributes of the first ``isin`` and the first ``other`` element in a position's text."""
+    def first_tag(name: str) -> Column:
+        tag = F.regexp_extract(fragment, f"""<{name}(?=[\\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+')*+>""", 0)
+        return F.regexp_replace(tag, r"/?>\z", "/>")
 
-
-def _attr(tag_regex: str, attr: str, subtree: Column) -> Column:
-    """Attribute of the first element matching ``tag_regex`` in ``subtree`` ('' if none)."""
-    tag = F.regexp_extract(subtree, f"(<{tag_regex}\\b[^>]*>)", 1)
-    value = F.regexp_extract(tag, f"\\s{attr}=\"([^\"]*)\"", 1)
-    return _unescape(value)
+    tags = F.concat(F.lit("<ids>"), first_tag("isin"), first_tag("other"), F.lit("</ids>"))
+    return F.from_xml(tags, ID_SCHEMA, {"ignoreSurroundingSpaces": "false"})
 
 
 def read_landed_files(spark, path: str, pattern: str = "nport_*.xml") -> DataFrame:
@@ -172,11 +170,12 @@ def _files(heads: DataFrame, positions: DataFrame) -> DataFrame:
 
 def parse_filings(docs: DataFrame) -> ParsedFilings:
     """Parse landed documents (``source_file``, ``xml``) into files and positions."""
-    root_open = r"^\s*(<\?xml[^>]*\?>\s*)?(<!--.*?-->\s*)*<edgarSubmission[\s>]"
+    docs = docs.withColumn("xml", F.regexp_replace("xml", NOT_CONTENT, "$1"))
+    root_open = r"^\s*(<!DOCTYPE[^>]*>\s*)?<edgarSubmission[\s>]"
     xml = F.col("xml")
     heads = docs.select(
         "source_file", *_name_fields(),
-        F.coalesce(xml.rlike(root_open) & xml.rlike(r"</edgarSubmission>\s*\z"), F.lit(False)).alias("shape_ok"),
+        F.coalesce(xml.rlike(root_open) & xml.rlike(r"</edgarSubmission\s*>\s*\z"), F.lit(False)).alias("shape_ok"),
         F.from_xml(F.regexp_replace(xml, POSITION_ELEMENT, ""), XML_SCHEMA, XML_OPTIONS).alias("doc"),
     )
     positions = _positions(docs.select("source_file", *_name_fields()[1:], "xml"))
@@ -201,17 +200,15 @@ def _positions(docs: DataFrame) -> DataFrame:
         F.posexplode(F.regexp_extract_all(F.col("xml"), F.lit(POSITION_ELEMENT), 0)).alias("holding_pos", "fragment"))
     p = F.from_xml(F.col("fragment"), POSITION_SCHEMA, XML_OPTIONS)
     rows = rows.select("source_file", "cik", "series_id", "accession_number", "report_period_date", "holding_pos",
-                       p.alias("p"))
+                       p.alias("p"), _first_ids(F.col("fragment")).alias("ids"))
     p = F.col("p")
-    ids = F.concat(F.array_join(F.coalesce(p["identifiers"], F.array()), ""),
-                   F.array_join(F.coalesce(p["derivativeInfo"], F.array()), ""))
     lending = F.get(p["securityLending"], 0)
     loan = F.get(lending["loanByFundCondition"], 0)
     cols = {out: _first_text(p[leaf]) for out, leaf in POSITION_LEAVES.items()}
     cols.update({
-        "isin": _attr("isin", "value", ids),
-        "other_id": _attr("other", "value", ids),
-        "other_id_desc": _attr("other", "otherDesc", ids),
+        "isin": F.coalesce("ids.isin._value", F.lit("")),
+        "other_id": F.coalesce("ids.other._value", F.lit("")),
+        "other_id_desc": F.coalesce("ids.other._otherDesc", F.lit("")),
         "is_cash_collateral": _first_text(lending["isCashCollateral"]),
         "is_non_cash_collateral": _first_text(lending["isNonCashCollateral"]),
         "is_loan_by_fund": F.coalesce(loan["_isLoanByFund"], F.lit("")),

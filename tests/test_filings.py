@@ -130,3 +130,46 @@ def test_landed_files_are_read_whole_with_their_names(spark, tmp_path):
     assert [r["source_file"] for r in docs.collect()] == [GOOD]
     holdings, rejects = X.ingest(X.parse_filings(docs))
     assert rejects.count() == 0 and sorted(r["name"] for r in holdings.collect()) == ["Alpha & Co", "Beta"]
+
+
+def _ingested(spark, text):
+    holdings, rejects = X.ingest(X.parse_filings(_docs(spark, [(GOOD, text)])))
+    return holdings.orderBy("holding_pos").collect(), [(r["reason"], r["bad_positions"]) for r in rejects.collect()]
+
+
+def test_first_ids_come_in_document_order_from_any_depth(spark):
+    ids = ('<debtSec><ref><isin value="US1111111111"/></ref></debtSec>'
+           '<derivativeInfo><isin value="US2222222222"/><other value="D1" otherDesc="in a swap"/></derivativeInfo>'
+           '<identifiers><isin value="US3333333333"/><other otherDesc="Internal" value="X2"/></identifiers>')
+    rows, rejects = _ingested(spark, doc([position(ids=ids)]))
+    assert rejects == []
+    assert (rows[0]["isin"], rows[0]["other_id"], rows[0]["other_id_desc"]) == ("US1111111111", "D1", "in a swap")
+
+
+def test_id_attributes_are_decoded_once(spark):
+    first = """<identifiers><other otherDesc="5&quot; value='7' > note" value='A&amp;amp;B'/></identifiers>"""
+    bare = '<identifiers><isin/><isin value="US3333333333"></isin><other value=" &#65; "></other></identifiers>'
+    rows, rejects = _ingested(spark, doc([position(ids=first), position(ids=bare)]))
+    assert rejects == []
+    assert (rows[0]["other_id"], rows[0]["other_id_desc"]) == ("A&amp;B", "5\" value='7' > note")
+    assert (rows[1]["isin"], rows[1]["other_id"], rows[1]["other_id_desc"]) == ("", " A ", "")
+
+
+def test_an_empty_position_refuses_the_filing(spark):
+    for empty in ("<invstOrSec/>", '<invstOrSec note="a" />', "<invstOrSec></invstOrSec>"):
+        assert _ingested(spark, doc([position(), empty, position()])) == ([], [("invalid_holding", 1)])
+
+
+def test_positions_in_comments_are_no_holdings(spark):
+    text = doc([position(name="A"), f"<!-- {position(name='B')}\n -->", position(name="<![CDATA[C <!-- c -->]]>")])
+    rows, rejects = _ingested(spark, text)
+    assert rejects == [] and [r["name"] for r in rows] == ["A", "C <!-- c -->"]
+
+
+def test_what_surrounds_the_root_is_no_fault(spark):
+    text = doc([position()]).replace("\n<edgar", '\n<!-- two\nlines --><?sheet href="a"\n?>\n<edgar', 1)
+    for whole in (text, text + "<!-- end -->\n<?end?>\n", "\ufeff" + text):
+        rows, rejects = _ingested(spark, whole)
+        assert rejects == [] and len(rows) == 1
+        assert X.fund_info(X.parse_filings(_docs(spark, [(GOOD, whole)]))).count() == 1
+    assert _ingested(spark, text + "<!-- never closed")[1] == [("malformed_xml", 0)]
