@@ -193,13 +193,13 @@ def ingest_filings(spark: SparkSession, root: str) -> DataFrame:
 def filing_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Every landed filing that ingestion refuses, with the first reason."""
     from navlake.sources import filings as X
-    return X.ingest(_staged_filings(spark, root))[1]
+    return X.ingest(X.parse_filings(_t(spark, root, "nport_docs")))[1]
 
 
 def extract_fund_info(spark: SparkSession, root: str) -> DataFrame:
     """One fund-level record per complete filing document."""
     from navlake.sources import filings as X
-    return X.fund_info(_staged_filings(spark, root))
+    return X.fund_info(X.parse_filings(_t(spark, root, "nport_docs")))
 
 
 def reconcile_net_assets(spark: SparkSession, root: str) -> DataFrame:
@@ -319,8 +319,11 @@ def expire_mappings(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_mappings(spark: SparkSession, root: str) -> DataFrame:
     """Stale active mappings refreshed from the latest responses; writes the new table."""
-    out = M.refresh_mappings(_t(spark, root, "id_mappings"), _t(spark, root, "figi_responses"), AS_OF, 60)
-    return _write_table(spark, out, "refreshed-mappings")
+    mappings = _t(spark, root, "id_mappings")
+    refreshed = _write_table(spark, M.refresh_mappings(mappings, _t(spark, root, "figi_responses"), AS_OF, 60),
+                             "refreshed-mappings")
+    _write_table(spark, M.apply_refresh(mappings, refreshed, AS_OF), "id-mappings")
+    return refreshed
 
 
 def mapping_dump_roundtrip(spark: SparkSession, root: str) -> DataFrame:
@@ -495,8 +498,10 @@ def discover_filings(spark: SparkSession, root: str) -> DataFrame:
     cand = listed.withColumn("_r", w).where("_r = 1").select(
         "series_id", "accession_number", "form_type",
         F.try_to_date("filing_date").alias("filing_date"), F.try_to_date("report_date").alias("report_date"),
-        F.to_json(F.struct(F.lit("structured").alias("parse_method"))).alias("report_metadata"),
-        F.lit(None).cast("string").alias("raw_data"))
+        F.to_json(F.struct(F.lit("structured").alias("parse_method"), F.col("cells").alias("raw_data")))
+        .alias("report_metadata"),
+        F.to_json(F.struct("accession_number", "form_type", "filing_date", "report_date",
+                           F.col("link_cik").alias("cik"), F.col("cells").alias("raw_data"))).alias("raw_data"))
     ledger = _write_table(spark, G.upsert_reports(_t(spark, root, "filing_ledger"), cand, AS_OF), "filing-ledger")
     return ledger.select("series_id", "accession_number", "form_type", "filing_date", "report_date",
                          "download_status", "processing_status", "is_new")
@@ -538,7 +543,7 @@ def recover_series_ids(spark: SparkSession, root: str) -> DataFrame:
 def parse_filing_pages(spark: SparkSession, root: str) -> DataFrame:
     """Listed NPORT-P filings (amendments included) of every landed filing page."""
     from navlake.sources import pages as P
-    return P.parse_filing_pages(_t(spark, root, "edgar_pages"), "NPORT-P").drop("fetched_at")
+    return P.parse_filing_pages(_t(spark, root, "edgar_pages"), "NPORT-P").drop("fetched_at", "cells", "link_cik")
 
 
 def recover_filing_links(spark: SparkSession, root: str) -> DataFrame:
@@ -556,7 +561,8 @@ def pick_filing_document(spark: SparkSession, root: str) -> DataFrame:
 def next_page_worklist(spark: SparkSession, root: str) -> DataFrame:
     """Registrants whose series listing needs another page, and its offset."""
     from navlake.sources import pages as P
-    return P.next_page_worklist(_t(spark, root, "edgar_pages"), 500)
+    further = _write_table(spark, P.pages_linking_further(_t(spark, root, "edgar_pages")), "pages-linking-further")
+    return P.next_page_worklist(further, 500)
 
 
 def flatten_submissions(spark: SparkSession, root: str) -> DataFrame:

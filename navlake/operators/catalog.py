@@ -46,7 +46,10 @@ def _quoted(c: Column) -> Column:
 
 def class_events(rows: DataFrame) -> DataFrame:
     """Every class appearance with its outcome: new, updated or verified."""
-    app = class_appearances(rows)
+    return _outcomes(class_appearances(rows))
+
+
+def _outcomes(app: DataFrame) -> DataFrame:
     w = Window.partitionBy("class_id").orderBy(*BATCH)
     app = app.withColumns({
         "_n": F.row_number().over(w),
@@ -70,7 +73,11 @@ def class_events(rows: DataFrame) -> DataFrame:
 
 def class_history(rows: DataFrame) -> DataFrame:
     """One row per class version (type-2 history with a current flag)."""
-    versions = class_events(rows).where(F.col("outcome") != "verified")
+    return _versions(class_events(rows))
+
+
+def _versions(events: DataFrame) -> DataFrame:
+    versions = events.where(F.col("outcome") != "verified")
     w = Window.partitionBy("class_id").orderBy(*BATCH)
     out = versions.withColumns({
         "effective_date": F.col("fetched_at"),
@@ -80,6 +87,35 @@ def class_history(rows: DataFrame) -> DataFrame:
                       F.col("end_date").isNull().alias("is_current"), "change_reason")
 
 
+def merge_class_batch(history: DataFrame, rows: DataFrame) -> DataFrame:
+    """The class history after one more listing batch (``rows``, see ``eligible_rows``).
+
+    Only the current versions meet the batch.  Merging batches in order of
+    ``fetched_at`` gives what ``class_history`` gives for all of them, and a
+    batch merged again adds nothing.  Listings fetched at the same instant
+    belong in one call, since a version keeps only its time.
+    """
+    current = history.where("is_current")
+    since = current.select("class_id", F.col("effective_date").alias("_since"))
+    fresh = (class_appearances(rows).join(since, "class_id", "left")
+             .where(F.col("_since").isNull() | (F.col("fetched_at") > F.col("_since"))))
+    columns = ["class_id", "series_id", "class_name", "ticker", "fetched_at", "batch_id"]
+    known = current.withColumns({"fetched_at": F.col("effective_date"), "batch_id": F.lit(None).cast("long"),
+                                 "known_reason": F.col("change_reason")})
+    events = _outcomes(known.select(*columns, "known_reason").unionByName(
+        fresh.select(*columns), allowMissingColumns=True))
+    merged = _versions(events.withColumn("change_reason", F.coalesce("known_reason", "change_reason")))
+    return history.where("NOT is_current").unionByName(merged)
+
+
+def merge_series_batch(history: DataFrame, rows: DataFrame) -> DataFrame:
+    """The series history after one more listing batch: new series added, known ones verified."""
+    both = history.unionByName(series_history(rows))
+    return both.groupBy("cik", "series_id").agg(
+        F.min("effective_date").alias("effective_date"), F.max("last_verified_date").alias("last_verified_date"),
+        F.bool_or("is_current").alias("is_current"), F.min("source").alias("source"))
+
+
 def series_history(rows: DataFrame) -> DataFrame:
     """One row per (cik, series): inserted at first sight, re-verified since."""
     valid = rows.where("series_ok")

@@ -88,23 +88,41 @@ ENRICH_INPUT = ["source_file", "holding_pos", "cik", "series_id", "accession_num
                 "name", "title", "cusip", "isin"]
 
 
-def _fetched_lookup(fetched: DataFrame, kind: str, prefix: str) -> DataFrame:
+def _fetched_tickers(fetched: DataFrame) -> DataFrame:
+    """``(kind, id_value, found)``: the ticker that the latest response gives, where it gives one."""
     from navlake.operators.mappings import latest_results
-    hits = latest_results(fetched).where((F.col("id_type") == kind) & F.col("new_ticker").isNotNull())
-    return hits.select(F.col("id_value").alias(f"{prefix}_key"), F.col("new_ticker").alias(f"{prefix}_ticker"))
+    return latest_results(fetched).where(F.col("new_ticker").isNotNull()).select(
+        F.lower("id_type").alias("kind"), "id_value", F.col("new_ticker").alias("found"))
+
+
+def _dumped_tickers(dump: DataFrame) -> DataFrame:
+    """``(kind, id_value, found)`` of a flat dump; the length of an identifier tells its kind."""
+    value = norm_id("identifier_value")
+    kind = F.when(F.length(value) == 9, "cusip").when(F.length(value) == 12, "isin")
+    return dump.where(F.col("ticker") != "").groupBy(kind.alias("kind"), value.alias("id_value")).agg(
+        F.min("ticker").alias("found"))
+
+
+def _lookup_key(kind: str) -> Column:
+    """The position's identifier; without one a key of its own that matches nothing.
+
+    Null keys would all meet in one task.  Identifiers have no lower-case letters.
+    """
+    return F.coalesce(F.col(f"{kind}_key"), F.concat(F.lit("none "), F.xxhash64(*POSITION_KEY).cast("string")))
 
 
 # Tier orders: which lookup wins when several give a ticker.
 TIER_ORDERS = {
-    "cache_first": ["cusip", "isin", "cusip_fetched", "isin_fetched"],
-    "cusip_first": ["cusip", "cusip_fetched", "isin", "isin_fetched"],
+    "cache_first": ["cusip", "cusip_dump", "isin", "isin_dump", "cusip_fetched", "isin_fetched"],
+    "cusip_first": ["cusip", "cusip_dump", "cusip_fetched", "isin", "isin_dump", "isin_fetched"],
 }
 
 
 def enrich_holdings(holdings: DataFrame, mappings: DataFrame, classes: DataFrame,
                     keywords: Sequence[str] = DERIVATIVE_KEYWORDS,
                     skip_derivatives: bool = True, columns: Sequence[str] | None = None,
-                    fetched: DataFrame | None = None, order: str = "cache_first") -> DataFrame:
+                    fetched: DataFrame | None = None, order: str = "cache_first",
+                    dump: DataFrame | None = None) -> DataFrame:
     """Every distinct position with fund ticker, ticker, source and notes.
 
     ``columns`` limits the holdings columns carried along (at least
@@ -115,12 +133,12 @@ def enrich_holdings(holdings: DataFrame, mappings: DataFrame, classes: DataFrame
     ``ticker``, ``ticker_source``, ``cusip_mapped``/``isin_mapped`` (an
     active row exists, hit or miss), ``cusip_hit`` and ``enrichment_notes``.
 
-    ``fetched`` (landed lookup responses) adds a tier behind the stored
-    mappings: an identifier's latest found ticker, used only when the
-    identifier has no active stored row (a recorded miss stops the search).
-    ``order`` ('cache_first' or 'cusip_first') ranks the tiers;
-    ``ticker_source`` names the winner ('cusip', 'isin', 'cusip_fetched',
-    'isin_fetched').
+    ``dump`` (identifiers and tickers of an older flat dump) and ``fetched``
+    (landed lookup responses) add tiers behind the stored mappings, used only
+    when the identifier has no active stored row (a recorded miss stops the
+    search).  ``order`` ('cache_first' or 'cusip_first') ranks the tiers;
+    ``ticker_source`` names the winner ('cusip', 'isin', 'cusip_dump',
+    'isin_dump', 'cusip_fetched', 'isin_fetched').
     """
     if order not in TIER_ORDERS:
         raise ValueError(f"unknown order {order!r}")
@@ -137,20 +155,25 @@ def enrich_holdings(holdings: DataFrame, mappings: DataFrame, classes: DataFrame
         "isin_key": F.when(usable_isin(ik), ik),
     })
     active = active_mapping_rows(mappings)
-    rows = rows.join(_lookup(active, "CUSIP", "c"), F.col("cusip_key") == F.col("c_key"), "left")
-    rows = rows.join(_lookup(active, "ISIN", "i"), F.col("isin_key") == F.col("i_key"), "left")
+    rows = rows.join(_lookup(active, "CUSIP", "c"), _lookup_key("cusip") == F.col("c_key"), "left")
+    rows = rows.join(_lookup(active, "ISIN", "i"), _lookup_key("isin") == F.col("i_key"), "left")
     allowed = ~F.col("is_derivative") if skip_derivatives else F.lit(True)
     tiers = {
         "cusip": (F.coalesce(F.col("c_hit"), F.lit(False)), F.col("c_ticker")),
         "isin": (F.coalesce(F.col("i_hit"), F.lit(False)), F.col("i_ticker")),
     }
-    fetched_cols: list[str] = []
-    if fetched is not None:
-        rows = rows.join(_fetched_lookup(fetched, "CUSIP", "fc"), F.col("cusip_key") == F.col("fc_key"), "left")
-        rows = rows.join(_fetched_lookup(fetched, "ISIN", "fi"), F.col("isin_key") == F.col("fi_key"), "left")
-        tiers["cusip_fetched"] = (F.col("c_key").isNull() & F.col("fc_ticker").isNotNull(), F.col("fc_ticker"))
-        tiers["isin_fetched"] = (F.col("i_key").isNull() & F.col("fi_ticker").isNotNull(), F.col("fi_ticker"))
-        fetched_cols = ["fc_key", "fc_ticker", "fi_key", "fi_ticker"]
+    later = {"dump": _dumped_tickers(dump) if dump is not None else None,
+             "fetched": _fetched_tickers(fetched) if fetched is not None else None}
+    later_columns: list[str] = []
+    for tier, found in later.items():
+        for kind in ("cusip", "isin") if found is not None else ():
+            name = f"{kind}_{tier}"
+            tickers = found.where(F.col("kind") == kind).select(
+                F.col("id_value").alias(f"{name}_key"), F.col("found").alias(f"{name}_ticker"))
+            rows = rows.join(tickers, _lookup_key(kind) == F.col(f"{name}_key"), "left")
+            unmapped = F.col(f"{kind[0]}_key").isNull()
+            tiers[name] = (unmapped & F.col(f"{name}_ticker").isNotNull(), F.col(f"{name}_ticker"))
+            later_columns += tickers.columns
     chosen = [name for name in TIER_ORDERS[order] if name in tiers]
     ticker, source = F.lit(None).cast("string"), F.lit(None).cast("string")
     for name in reversed(chosen):
@@ -172,7 +195,7 @@ def enrich_holdings(holdings: DataFrame, mappings: DataFrame, classes: DataFrame
         F.when(~F.col("is_derivative") & F.col("ticker").isNull(), F.lit("missing_ticker")),
     )
     return rows.withColumn("enrichment_notes", notes).drop("c_key", "c_ticker", "c_hit", "i_key", "i_ticker", "i_hit",
-                                                           *fetched_cols)
+                                                           *later_columns)
 
 
 ENRICHED_COLUMNS = ["source_file", "holding_pos", "series_id", "fund_ticker", "cusip", "isin",

@@ -268,6 +268,20 @@ def refresh_mappings(mappings: DataFrame, responses: DataFrame, as_of, max_age_d
     )
 
 
+def apply_refresh(mappings: DataFrame, refreshed: DataFrame, as_of) -> DataFrame:
+    """The new mapping table after ``refresh_mappings``: all rows and columns, only refreshed ones changed."""
+    now = F.lit(as_of).cast("timestamp")
+    changed = refreshed.where("refreshed").select(
+        "mapping_id", F.struct("ticker", "has_no_results").alias("_new")).dropDuplicates(["mapping_id"])
+    hit = F.col("_new").isNotNull() & F.col("end_date").isNull()
+    return mappings.join(changed, "mapping_id", "left").withColumns({
+        "ticker": F.when(hit, F.col("_new.ticker")).otherwise(F.col("ticker")),
+        "has_no_results": F.when(hit, F.col("_new.has_no_results")).otherwise(F.col("has_no_results")),
+        "last_fetched_date": F.when(hit, now).otherwise(F.col("last_fetched_date")),
+        "updated_at": F.when(hit, now).otherwise(F.col("updated_at")),
+    }).select(*mappings.columns)
+
+
 def dump_pairs(mappings: DataFrame) -> DataFrame:
     """Active hits as (identifier_value, ticker), one per normalised value."""
     hits = _keyed(mappings).where(F.col("end_date").isNull() & ~F.col("has_no_results") & F.col("ticker").isNotNull())

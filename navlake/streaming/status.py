@@ -12,26 +12,22 @@ restarted query from reading committed events again.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from navlake.operators import ledger as G
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+from navlake.session import exists
 
 
 def process_batch(batch: DataFrame, ledger: DataFrame, out: str, batch_id: int) -> None:
-    """Fold one batch of events into the state and write the new ledger version."""
+    """Fold one batch of events into the state and write the new ledger version.
+
+    Every batch but the first continues the state of the one before it and
+    fails when that can't be read.
+    """
     spark = batch.sparkSession
     state = G.latest_event_state(batch)
-    previous = _read_or_none(spark, f"{out}/state/batch={batch_id - 1}") if batch_id > 0 else None
-    if previous is not None:
-        state = G.merge_event_states(previous, state)
+    if batch_id > 0:
+        state = G.merge_event_states(spark.read.parquet(f"{out}/state/batch={batch_id - 1}"), state)
     state.write.mode("overwrite").parquet(f"{out}/state/batch={batch_id}")
     merged = spark.read.parquet(f"{out}/state/batch={batch_id}")
     G.apply_status_events(ledger, merged).write.mode("overwrite").parquet(f"{out}/ledger/batch={batch_id}")
@@ -59,12 +55,11 @@ def run_status_stream(spark: SparkSession, landing: str, pattern: str, ledger: D
 
 def current_ledger(spark: SparkSession, ledger: DataFrame, out: str) -> DataFrame:
     """The newest ledger version written by the stream (the input ledger if none)."""
-    latest = _read_or_none(spark, f"{out}/latest")
-    if latest is None:
+    if not exists(spark, f"{out}/latest"):
         empty = spark.createDataFrame([], ledger.select(*G.LEDGER_KEY).schema)
         return G.apply_status_events(ledger, G.latest_event_state(
             empty.selectExpr("*", "cast(null as timestamp) ts", "cast(null as long) event_id",
                              "cast(null as string) kind", "cast(null as string) status",
                              "cast(null as map<string,string>) file_paths", "cast(null as string) error_message")))
-    batch_id = latest.first()["batch_id"]
+    batch_id = spark.read.parquet(f"{out}/latest").first()["batch_id"]
     return spark.read.parquet(f"{out}/ledger/batch={batch_id}")

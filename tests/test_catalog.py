@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import frames
+from conftest import rows_of_spark
 from navlake.operators import catalog as C
 
 
@@ -64,3 +65,27 @@ def test_each_class_has_at_most_one_current_version(spark):
     rows = C.eligible_rows(_listing(spark), frames.registrants(spark, REG))
     hist = C.class_history(rows)
     assert hist.where("is_current").groupBy("class_id").count().where("count > 1").count() == 0
+
+
+def test_batches_merged_one_by_one_equal_the_full_replay(spark):
+    day = [frames.T0 + dt.timedelta(days=n) for n in range(4)]
+    listed = [
+        [("C000000001", "Inst", None), ("C000000002", "Retail", "AAA")],
+        [("C000000001", "Inst", None), ("C000000002", "Retail", "BBB"), ("C000000003", None, "CCC")],
+        [("C000000002", "Retail", "BBB"), ("bad id", "Retail", "DDD")],
+        [("C000000001", "Institutional", "EEE"), ("C000000002", "Retail", "AAA"), ("C000000003", None, "CCC")],
+    ]
+    batches = [[(n, day[n], "0000000001", f"S00000000{1 + n % 2}", "Fund", i, *c) for i, c in enumerate(found)]
+               for n, found in enumerate(listed)]
+    issuers = frames.registrants(spark, [(0, "P", True, "0000000001", "Issuer", True)])
+
+    def rows(found):
+        return C.eligible_rows(frames.classes(spark, found), issuers)
+
+    classes, series = C.class_history(rows(batches[0])), C.series_history(rows(batches[0]))
+    for batch in (batches[1], batches[2], batches[1], batches[3], batches[3], batches[0]):
+        classes, series = C.merge_class_batch(classes, rows(batch)), C.merge_series_batch(series, rows(batch))
+        classes, series = (spark.createDataFrame(t.collect(), t.schema) for t in (classes, series))
+    everything = rows([r for b in batches for r in b])
+    assert rows_of_spark(classes) == rows_of_spark(C.class_history(everything))
+    assert rows_of_spark(series) == rows_of_spark(C.series_history(everything))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import frames
+from pyspark.sql import functions as F
+
 from navlake.operators import enrich as E
 
 
@@ -92,3 +94,31 @@ def test_fetched_tier_and_order(spark):
     b = {r["name"]: r["ticker_source"] for r in E.enrich_holdings(
         holdings, only_isin_stored, classes, fetched=_fetched(spark), order="cusip_first").collect()}
     assert a["Dogwood Co"] == "isin" and b["Dogwood Co"] == "cusip_fetched"
+
+
+def test_dump_tickers_count_only_without_a_stored_mapping(spark):
+    holdings, mappings, classes = _inputs(spark)
+    dump = spark.createDataFrame([("011111111", "DUMP1"), ("033333333", "DUMP3"), (" 044444444 ", "DUMP4"),
+                                  ("US0444444440", "DUMP5"), ("odd", "DUMP6"), (None, "DUMP7"), ("055555555", None)],
+                                 "identifier_value string, ticker string")
+    rows = {r["name"]: r for r in E.enrich_holdings(holdings, mappings, classes, dump=dump).collect()}
+    assert (rows["Alder Inc"]["ticker"], rows["Alder Inc"]["ticker_source"]) == ("AAA", "cusip")
+    assert rows["Cedar Co"]["ticker"] is None
+    assert (rows["Dogwood Co"]["ticker"], rows["Dogwood Co"]["ticker_source"]) == ("DUMP4", "cusip_dump")
+    assert len(rows) == holdings.count()
+
+
+def test_positions_without_identifiers_spread_over_tasks(spark):
+    holdings = frames.holdings(spark, [dict(name=f"Bond {n}", cusip="N/A", isin="") for n in range(60)])
+    _, mappings, classes = _inputs(spark)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = E.enrich_holdings(holdings, mappings, classes)
+        sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 60 and len(sizes) == 4 and max(sizes) < 40

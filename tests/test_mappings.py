@@ -112,3 +112,19 @@ def test_refresh_only_touches_stale_rows(spark):
     assert out[1]["ticker"] == "NEW" and out[1]["refreshed"] and out[1]["last_fetched_date"] == AS_OF
     assert not out[2]["refreshed"] and out[2]["ticker"] == "SAME"
     assert not out[3]["refreshed"] and out[3]["has_no_results"]
+
+
+def test_refreshed_table_keeps_every_row_and_column(spark):
+    now, old = frames.T0 + dt.timedelta(days=100), frames.T0
+    table = frames.mappings(spark, [
+        (1, "CUSIP", "011111111", "AAA", False, None, old),
+        (2, "CUSIP", "011111111", "OLD", False, old, old),
+        (3, "CUSIP", "022222222", "BBB", False, None, now),
+    ])
+    answer = '[{"data": [{"ticker": "NEW", "marketSector": "Equity", "exchCode": "US"}]}]'
+    responses = spark.createDataFrame([(1, "CUSIP", v, 200, answer, now) for v in ("011111111", "022222222")],
+                                      frames.RESPONSES_DDL)
+    after = M.apply_refresh(table, M.refresh_mappings(table, responses, now, 60), now)
+    assert after.columns == table.columns
+    got = {r["mapping_id"]: (r["ticker"], r["end_date"], r["updated_at"], r["created_at"]) for r in after.collect()}
+    assert got == {1: ("NEW", None, now, old), 2: ("OLD", old, old, old), 3: ("BBB", None, old, old)}

@@ -6,12 +6,17 @@ import os
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import AnalysisException
 
+import frames
 from conftest import rows_of_spark
 from navlake import tables
 from navlake.operators import enrich as E
 from navlake.sources import filings as X
 from navlake.streaming import ingest as I
+from navlake.streaming import status as T
+from test_filings import doc, position
 
 
 def _land(src: str, dest: str, names: list[str]) -> None:
@@ -43,3 +48,34 @@ def test_stream_in_small_batches_with_a_restart_equals_batch(spark, sf001, tmp_p
     assert rows_of_spark(got) == rows_of_spark(want)
     status = I.read_status(spark, out)
     assert status.count() == status.select("source_file").distinct().count() == len(names)
+
+
+def test_files_landed_again_count_once_and_as_they_are_now(spark, tmp_path):
+    mappings, classes = frames.mappings(spark, []), frames.classes(spark, [])
+    landing, out, checkpoint = (str(tmp_path / n) for n in ("landing", "out", "checkpoint"))
+    short, padded = (f"nport_{cik}_S000000001_0000000042_25_000001.xml" for cik in ("42", "0000000042"))
+    good, empty = doc([position(), position(name="Beta")]), doc([])
+
+    def land(name, text):
+        row = [(name, "0000000042-25-000001", text)]
+        (spark.createDataFrame(row, "source_file string, accession_number string, xml string").coalesce(1)
+         .write.mode("append").parquet(landing))
+        I.run_ingest(spark, landing, "*.parquet", mappings, classes, out, checkpoint)
+        return ({r["source_file"]: (r["status"], r["holdings"]) for r in I.read_status(spark, out).collect()},
+                sorted((r["source_file"], r["holding_pos"]) for r in I.read_holdings(spark, out).collect()))
+
+    assert I.read_status(spark, out).count() == 0
+    land(short, good)
+    both = ({short: ("processed", 2), padded: ("processed", 2)},
+            [(padded, 0), (padded, 1), (short, 0), (short, 1)])
+    assert land(padded, good) == both
+    assert land(padded, good) == both
+    assert land(short, empty) == ({short: ("failed", 0), padded: ("processed", 2)}, [(padded, 0), (padded, 1)])
+
+
+def test_a_lost_event_state_is_an_error(spark, tmp_path):
+    events = spark.createDataFrame([], "series_id string, accession_number string, form_type string, ts timestamp,"
+                                       " event_id long, kind string, status string,"
+                                       " file_paths map<string,string>, error_message string")
+    with pytest.raises(AnalysisException):
+        T.process_batch(events, events, str(tmp_path), batch_id=3)
