@@ -72,6 +72,42 @@ def filter_fund(spark: SparkSession, root: str, fund_ticker: str) -> DataFrame:
     return H.filter_fund(_t(spark, root, "holdings_raw"), L.fund_tickers(classes), fund_ticker)
 
 
+def portfolio_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Securities that each fund opened, closed, increased or reduced from one report to the next."""
+    from navlake.operators import portfolios as O
+    return O.portfolio_changes(_t(spark, root, "holdings_raw"))
+
+
+def security_owners(spark: SparkSession, root: str) -> DataFrame:
+    """Per security: the funds that hold it now, their total value and the fund with the most."""
+    from navlake.operators import portfolios as O
+    return O.security_owners(_t(spark, root, "holdings_raw"))
+
+
+def active_share(spark: SparkSession, root: str, benchmark: str = "S000000417") -> DataFrame:
+    """How far each fund's latest portfolio departs from that of the index fund ``benchmark``."""
+    from navlake.operators import portfolios as O
+    return O.active_share(_t(spark, root, "holdings_raw"), benchmark)
+
+
+def validate_holdings(spark: SparkSession, root: str) -> DataFrame:
+    """Stored holdings checked filing by filing.
+
+    Also writes the accepted filings as typed holdings, the refused ones with
+    their reasons, and the fund summary, split into complete rows and others.
+    """
+    from navlake.operators import validation as V
+    from navlake.sources import files
+    raw = _t(spark, root, "holdings_raw")
+    checked = _write_table(spark, V.validate_holdings(raw), "holdings-check")
+    accepted = H.distinct_holdings(raw.join(checked.where("accepted"), "source_file", "left_semi"))
+    files.write_raw_partitioned(H.type_holdings(accepted), scratch_dir(spark, "accepted-holdings"))
+    _write_table(spark, checked.where("NOT accepted"), "refused-filings")
+    summary = S.fund_summary(accepted, _t(spark, root, "fund_classes"), _t(spark, root, "registrants"))
+    _write_table(spark, summary.withColumn("complete", V.complete_summary(summary)), "fund-summary-check")
+    return checked
+
+
 # ---------------------------------------------------------------- listings
 
 def series_tickers(spark: SparkSession, root: str) -> DataFrame:
@@ -128,7 +164,8 @@ def enrich_holdings(spark: SparkSession, root: str) -> DataFrame:
     """
     from navlake.sources import files
     enriched = _write_table(spark, _enriched(spark, root).drop(
-        "cusip_key", "isin_key", "cusip_mapped", "isin_mapped", "cusip_hit"), "enriched-holdings")
+        "cusip_key", "isin_key", "cusip_mapped", "isin_mapped", "cusip_hit")
+        .withColumn("enrichment_datetime", F.lit(AS_OF)), "enriched-holdings")
     out = scratch_dir(spark, "enriched-csv")
     files.write_holdings_csv(enriched, out, ["fund_ticker", "cik", "series_id", "report_period_date"])
     return enriched.select(*E.ENRICHED_COLUMNS)
@@ -149,6 +186,27 @@ def lookup_worklist(spark: SparkSession, root: str) -> DataFrame:
     return E.lookup_worklist(_enriched(spark, root, columns=[]))
 
 
+def resolve_tickers(spark: SparkSession, root: str) -> DataFrame:
+    """Each position's ticker from stored mappings, older dumps, then lookup responses.
+
+    Also writes the mapping table with what the responses told, and the dumps
+    that are no JSON object.
+    """
+    from navlake.operators import tickers as T
+    mappings, responses, dumps = (_t(spark, root, t) for t in ("id_mappings", "figi_responses", "ticker_dumps"))
+    dump = _write_table(spark, T.dump_tickers(dumps), "dump-tickers")
+    _write_table(spark, dumps.where(~T.is_object("body")), "refused-dumps")
+    resolved = _write_table(spark, T.resolve_tickers(_t(spark, root, "holdings_raw"), mappings, dump, responses), "resolved-tickers")
+    _write_table(spark, T.remember_responses(resolved, mappings, dump, responses, AS_OF), "id-mappings")
+    return resolved.select("source_file", "holding_pos", "ticker", "ticker_source", F.lit(AS_OF).alias("enrichment_datetime"))
+
+
+def tickers_at_report_date(spark: SparkSession, root: str) -> DataFrame:
+    """Each position's ticker at its report date beside today's."""
+    from navlake.operators import tickers as T
+    return T.tickers_at_report_date(_t(spark, root, "holdings_raw"), _t(spark, root, "id_mappings"))
+
+
 # ---------------------------------------------------------------- summary
 
 def fund_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -256,7 +314,7 @@ SELECT coalesce(a.t, r.t) AS identifier_type, coalesce(a.v, r.v) AS identifier_v
          AS last_fetched_date,
        CASE WHEN r.t IS NOT NULL AND a.mapping_id IS NOT NULL THEN 'updated'
             WHEN r.t IS NOT NULL THEN 'inserted' ELSE 'unchanged' END AS action
-FROM act a FULL OUTER JOIN res r ON a.t = r.t AND a.v = r.v
+FROM act a FULL OUTER JOIN (SELECT * FROM res WHERE outcome <> 'error') r ON a.t = r.t AND a.v = r.v
 """
 
 # Reference SQL (DuckDB) for the versioned load of found tickers.
@@ -382,7 +440,7 @@ def class_history(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference SQL (DuckDB) for the dry-run counts of both merges.
 MERGE_OUTCOMES_SQL = "WITH " + C.CATALOG_HISTORY_DEFS + ", " + M.LOOKUP_RESULTS_DEFS + r""",
-fb AS (SELECT arg_min(batch_id, (fetched_at, batch_id)) AS b FROM r),
+fb AS (SELECT arg_min(batch_id, (fetched_at, batch_id)) AS b FROM fund_classes),
 b AS (SELECT * FROM r WHERE batch_id = (SELECT b FROM fb)),
 vr AS (
   SELECT r.t, r.v, r.new_ticker,
@@ -410,11 +468,30 @@ UNION ALL SELECT 'mappings', k, count(kind) FROM (VALUES ('loaded'), ('updated')
 
 def merge_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Dry-run counts: the first listing batch on an empty catalog, and a mapping load."""
-    catalog = C.first_batch_outcomes(_catalog_rows(spark, root))
+    first = C.first_batch(_t(spark, root, "fund_classes"))
+    catalog = C.first_batch_outcomes(C.eligible_rows(first, _t(spark, root, "registrants")))
     versions = M.version_mappings(_t(spark, root, "id_mappings"), _t(spark, root, "figi_responses"), AS_OF)
     return catalog.unionByName(M.version_outcomes(versions))
 
 
+def merge_new_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Each series' newest listing merged into the history of all older ones.
+
+    Writes the stored history, then the class and series histories after the
+    merge; returns what the merge did to each listed class.
+    """
+    classes, registrants = _t(spark, root, "fund_classes"), _t(spark, root, "registrants")
+    newest = classes.groupBy("series_id").agg(F.max(F.struct("fetched_at", "batch_id"))["batch_id"].alias("newest"))
+    rows = C.eligible_rows(classes.join(newest, "series_id"), registrants)
+    is_new = F.col("batch_id") == F.col("newest")
+    history = _write_table(spark, C.class_history(rows.where(~is_new)), "class-history")
+    series = _write_table(spark, C.series_history(rows.where(~is_new)), "series-history")
+    merged = _write_table(spark, C.merge_listings(history, rows.where(is_new)), "merged-listings")
+    _write_table(spark, C.apply_listings(history, merged), "class-history")
+    _write_table(spark, C.merge_series_batch(series, rows.where(is_new)), "series-history")
+    return merged.drop("series_id")
+
+
 # ---------------------------------------------------------------- ledger
 
 def report_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -447,6 +524,13 @@ def plan_downloads(spark: SparkSession, root: str) -> DataFrame:
     return G.plan_downloads(_t(spark, root, "filing_ledger"), _t(spark, root, "fund_classes"))
 
 
+def resolve_filing_ciks(spark: SparkSession, root: str) -> DataFrame:
+    """The registrant of every filing in the ledger, in a run over the first registrant of the seed list."""
+    from navlake.operators import ledger as G
+    run = _t(spark, root, "registrants").orderBy("seed_order").limit(1)
+    return G.resolve_filing_ciks(_t(spark, root, "filing_ledger"), _t(spark, root, "fund_classes"), run)
+
+
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per active issuer: series, filings, downloaded, processed and success; plus totals."""
     from navlake.operators import ledger as G
@@ -464,14 +548,11 @@ sp AS (
   SELECT cik AS parent, series_id AS child,
          CAST(row_number() OVER (PARTITION BY cik ORDER BY first_pos, series_id) AS INTEGER) AS pos
   FROM s),
-k AS (
-  SELECT * FROM filing_ledger
-  QUALIFY row_number() OVER (PARTITION BY series_id, accession_number, form_type
-                             ORDER BY updated_at DESC NULLS LAST, report_id DESC) = 1),
+k AS (SELECT series_id, accession_number, max(filing_date) AS filing_date FROM filing_ledger GROUP BY ALL),
 fp AS (
   SELECT series_id AS parent, accession_number AS child,
          CAST(row_number() OVER (PARTITION BY series_id
-                                 ORDER BY filing_date DESC NULLS LAST, accession_number DESC, form_type) AS INTEGER)
+                                 ORDER BY filing_date DESC NULLS LAST, accession_number DESC) AS INTEGER)
            AS pos
   FROM k)
 SELECT * FROM sp WHERE pos <= 3
@@ -507,6 +588,25 @@ def discover_filings(spark: SparkSession, root: str) -> DataFrame:
                          "download_status", "processing_status", "is_new")
 
 
+def record_filing_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """What listing pages say of each filing; writes the ledger with it as metadata and raw data."""
+    from navlake.operators import ledger as G
+    from navlake.sources import pages as P
+    ledger = _t(spark, root, "filing_ledger")
+    listed = _write_table(spark, P.listed_filing_metadata(_t(spark, root, "edgar_pages"), "NPORT-P"), "filing-metadata")
+    listed = listed.withColumn("form_type", F.lit("NPORT-P"))
+    told = ["parse_method", "cells", "link_text"]
+    found = listed.select(
+        *G.LEDGER_KEY, F.try_to_date("filing_date").alias("filing_date"), F.try_to_date("report_date").alias("report_date"),
+        F.to_json(F.struct(*told)).alias("report_metadata"),
+        F.to_json(F.struct("accession_number", "form_type", "filing_date", "report_date", F.col("link_cik").alias("cik"), *told))
+        .alias("raw_data"))
+    _write_table(spark, G.upsert_reports(ledger, found, AS_OF), "filing-ledger")
+    known = ledger.select(*G.LEDGER_KEY).distinct().withColumn("known", F.lit(True))
+    return listed.join(known, G.LEDGER_KEY, "left").select(
+        "series_id", "accession_number", *told, F.col("known").isNotNull().alias("in_ledger"))
+
+
 # ---------------------------------------------------------------- registry
 
 def seed_registry(spark: SparkSession, root: str) -> DataFrame:
@@ -549,7 +649,7 @@ def parse_filing_pages(spark: SparkSession, root: str) -> DataFrame:
 def recover_filing_links(spark: SparkSession, root: str) -> DataFrame:
     """Archive links naming NPORT-P on filing pages with no parseable row."""
     from navlake.sources import pages as P
-    return P.recover_filing_links(_t(spark, root, "edgar_pages"), "NPORT-P")
+    return P.recover_filing_links(_t(spark, root, "edgar_pages"), "NPORT-P").drop("fetched_at", "link_text")
 
 
 def pick_filing_document(spark: SparkSession, root: str) -> DataFrame:
@@ -602,6 +702,29 @@ def publish_latest_holdings(spark: SparkSession, root: str) -> DataFrame:
     return _write_table(spark, status, "publish-status")
 
 
+def update_published_funds(spark: SparkSession, root: str) -> DataFrame:
+    """Newly landed filings added to the stored holdings; only funds whose latest portfolio changes are published again.
+
+    Also writes the new holdings, the refused filings and the renewed summary.
+    """
+    from navlake.plans import publish as P
+    from navlake.sources import filings as X
+    from navlake.sources.publish import write_documents
+    stored, classes = _t(spark, root, "holdings_raw"), _t(spark, root, "fund_classes")
+    parsed = _staged_filings(spark, root)
+    rejects = _write_table(spark, X.ingest(parsed)[1], "refused-filings")
+    landed = _write_table(spark, X.accepted_positions(parsed, rejects), "landed-holdings")
+    holdings = _write_table(spark, P.fold_in(stored, landed), "holdings")
+    renewed = _write_table(spark, P.renewed_funds(stored, holdings, landed, L.fund_tickers(classes)), "renewed-funds")
+    out = scratch_dir(spark, "published")
+    enriched = _write_table(spark, E.enrich_holdings(holdings.join(renewed, "source_file", "left_semi"),
+                                                     _t(spark, root, "id_mappings"), classes), "renewed-holdings")
+    _write_table(spark, P.publish_latest(enriched, out, AS_OF), "publish-status")
+    summary = _write_table(spark, S.fund_summary(holdings, classes, _t(spark, root, "registrants")), "fund-summary")
+    _write_table(spark, write_documents(S.summary_fragments(summary, AS_OF), out), "publish-status")
+    return renewed
+
+
 def list_artifacts(spark: SparkSession, root: str) -> DataFrame:
     """Files published into an empty root, with relative key and size."""
     from navlake.plans import publish as P
@@ -632,7 +755,7 @@ CATALOG_ENVELOPE_ROWS_SQL = r"""
 WITH cb AS (
   SELECT *, first_value(batch_id) OVER (PARTITION BY cik ORDER BY fetched_at DESC, batch_id DESC) AS lb
   FROM fund_classes),
-l AS (SELECT * FROM cb WHERE batch_id = lb),
+l AS (SELECT DISTINCT * FROM cb WHERE batch_id = lb),
 s AS (SELECT cik, series_id, min(listing_pos) AS first_pos FROM l GROUP BY cik, series_id),
 sp AS (
   SELECT *, row_number() OVER (PARTITION BY cik ORDER BY first_pos, series_id) - 1 AS series_pos,
@@ -651,7 +774,7 @@ def catalog_envelopes(spark: SparkSession, root: str) -> DataFrame:
     """Series listings saved as one envelope per registrant, read back as rows."""
     from navlake.sources import files
     from navlake.sources.publish import single_document, write_documents
-    latest = L.latest_batch(_t(spark, root, "fund_classes"), by="cik")
+    latest = L.latest_batch(_t(spark, root, "fund_classes"), by="cik").distinct()
     envelopes = files.series_envelopes(latest, AS_OF)
     out = scratch_dir(spark, "series-envelopes")
     columns = single_document(F.col("doc"), "")

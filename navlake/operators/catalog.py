@@ -44,6 +44,19 @@ def _quoted(c: Column) -> Column:
     return F.concat(F.lit("'"), F.coalesce(c, F.lit("None")), F.lit("'"))
 
 
+def _differs(new: str, old: str) -> Column:
+    return ~F.col(new).eqNullSafe(F.col(old))
+
+
+def _change_reason(first: Column) -> Column:
+    """What changed from ``prev_name`` and ``prev_ticker``, in words."""
+    def change(label: str, new: str, old: str) -> Column:
+        return F.when(_differs(new, old), F.concat(F.lit(f"{label}: "), _quoted(F.col(old)), F.lit(" → "), _quoted(F.col(new))))
+
+    return F.when(first, F.lit("new_record")).otherwise(
+        F.concat_ws("; ", change("name", "class_name", "prev_name"), change("ticker", "ticker", "prev_ticker")))
+
+
 def class_events(rows: DataFrame) -> DataFrame:
     """Every class appearance with its outcome: new, updated or verified."""
     return _outcomes(class_appearances(rows))
@@ -56,19 +69,11 @@ def _outcomes(app: DataFrame) -> DataFrame:
         "prev_name": F.lag("class_name").over(w),
         "prev_ticker": F.lag("ticker").over(w),
     })
-    name_changed = ~F.col("class_name").eqNullSafe(F.col("prev_name"))
-    ticker_changed = ~F.col("ticker").eqNullSafe(F.col("prev_ticker"))
+    name_changed, ticker_changed = _differs("class_name", "prev_name"), _differs("ticker", "prev_ticker")
     first = F.col("_n") == 1
-    reason = F.when(first, F.lit("new_record")).otherwise(F.concat_ws(
-        "; ",
-        F.when(name_changed, F.concat(F.lit("name: "), _quoted(F.col("prev_name")), F.lit(" → "),
-                                      _quoted(F.col("class_name")))),
-        F.when(ticker_changed, F.concat(F.lit("ticker: "), _quoted(F.col("prev_ticker")), F.lit(" → "),
-                                        _quoted(F.col("ticker")))),
-    ))
     outcome = (F.when(first, F.lit("new")).when(name_changed | ticker_changed, F.lit("updated"))
                .otherwise(F.lit("verified")))
-    return app.withColumns({"outcome": outcome, "change_reason": reason}).drop("_n")
+    return app.withColumns({"outcome": outcome, "change_reason": _change_reason(first)}).drop("_n")
 
 
 def class_history(rows: DataFrame) -> DataFrame:
@@ -108,6 +113,40 @@ def merge_class_batch(history: DataFrame, rows: DataFrame) -> DataFrame:
     return history.where("NOT is_current").unionByName(merged)
 
 
+def merge_listings(history: DataFrame, rows: DataFrame) -> DataFrame:
+    """What the newest listings (``rows``, see ``eligible_rows``) change in the class history.
+
+    One row per listed class: ``action`` 'new', 'updated' or 'verified'
+    against its current version, with the values before.  Of several rows
+    for a class the latest counts.  ``apply_listings`` gives the new history.
+    """
+    newest = F.max(F.struct(*BATCH, "listing_pos", "class_name", "ticker", "series_id"))
+    stored = history.where("is_current").select(
+        "class_id", F.col("class_name").alias("prev_name"), F.col("ticker").alias("prev_ticker"), F.lit(True).alias("known"))
+    listed = rows.where("series_ok AND class_ok").groupBy("class_id").agg(newest.alias("n")).select(
+        "class_id", "n.series_id", "n.class_name", "n.ticker", F.col("n.fetched_at").alias("verified_at"))
+    new = F.col("known").isNull()
+    action = (F.when(new, "new").when(_differs("class_name", "prev_name") | _differs("ticker", "prev_ticker"), "updated")
+              .otherwise("verified"))
+    return listed.join(stored, "class_id", "left").select(
+        "class_id", action.alias("action"), "class_name", "ticker", F.col("prev_name").alias("old_name"),
+        F.col("prev_ticker").alias("old_ticker"), F.when(action != "verified", _change_reason(new)).alias("change_reason"),
+        "verified_at", "series_id")
+
+
+def apply_listings(history: DataFrame, merged: DataFrame) -> DataFrame:
+    """The class history after ``merge_listings``: changed versions closed, new ones opened, absent classes left open."""
+    changed = merged.where("action = 'updated'").select("class_id", F.col("verified_at").alias("_end"))
+    closes = F.col("is_current") & F.col("_end").isNotNull()
+    kept = history.join(changed, "class_id", "left").withColumns({
+        "end_date": F.when(closes, F.col("_end")).otherwise(F.col("end_date")),
+        "is_current": F.col("is_current") & ~closes}).drop("_end")
+    opened = merged.where("action <> 'verified'").select(
+        "class_id", "series_id", "class_name", "ticker", F.col("verified_at").alias("effective_date"),
+        F.lit(None).cast("timestamp").alias("end_date"), F.lit(True).alias("is_current"), "change_reason")
+    return kept.unionByName(opened)
+
+
 def merge_series_batch(history: DataFrame, rows: DataFrame) -> DataFrame:
     """The series history after one more listing batch: new series added, known ones verified."""
     both = history.unionByName(series_history(rows))
@@ -169,10 +208,13 @@ def class_versions(class_hist: DataFrame, class_id: str | None = None, ticker_ch
     return out.select("class_id", "version", "effective_date", "end_date", "class_name", "ticker", "change_reason")
 
 
-def first_batch_outcomes(rows: DataFrame) -> DataFrame:
-    """Dry run of the first listing batch on an empty history: counts per action."""
-    first = rows.agg(F.min_by("batch_id", F.struct(*BATCH))).scalar()
-    batch = rows.where(F.col("batch_id") == first)
+def first_batch(classes: DataFrame) -> DataFrame:
+    """All listing rows of the batch that was fetched first."""
+    return classes.where(F.col("batch_id") == classes.agg(F.min_by("batch_id", F.struct(*BATCH))).scalar())
+
+
+def first_batch_outcomes(batch: DataFrame) -> DataFrame:
+    """Dry run of one listing batch (see ``eligible_rows``) on an empty history: counts per action."""
     valid_classes = class_appearances(batch).select("class_id").distinct()
     counts = batch.agg(
         F.countDistinct(F.when(F.col("series_ok"), F.struct("cik", "series_id"))).alias("series_new"),
@@ -272,3 +314,23 @@ SELECT class_id, CAST(row_number() OVER (PARTITION BY class_id ORDER BY effectiv
        effective_date, end_date, class_name, ticker, change_reason
 FROM ch
 """
+
+# Reference SQL for merging each series' newest listing into what was stored before.
+MERGE_NEW_LISTINGS_SQL = CATALOG_HISTORY_CTES + r""",
+newest AS (SELECT series_id, arg_max(batch_id, (fetched_at, batch_id)) AS b FROM fund_classes GROUP BY series_id),
+c AS (
+  SELECT r.*, r.batch_id = newest.b AS is_new FROM r JOIN newest USING (series_id) WHERE series_ok AND class_ok
+  QUALIFY row_number() OVER (PARTITION BY class_id, r.batch_id = newest.b
+                             ORDER BY fetched_at DESC, batch_id DESC, listing_pos DESC, class_name DESC NULLS LAST, ticker DESC NULLS LAST) = 1),
+j AS (
+  SELECT n.class_id, n.class_name, n.ticker, o.class_name AS old_name, o.ticker AS old_ticker, n.fetched_at AS verified_at,
+         o.class_id IS NULL AS first, n.class_name IS DISTINCT FROM o.class_name AS nc, n.ticker IS DISTINCT FROM o.ticker AS tc
+  FROM (SELECT * FROM c WHERE is_new) n LEFT JOIN (SELECT * FROM c WHERE NOT is_new) o USING (class_id))
+SELECT class_id, CASE WHEN first THEN 'new' WHEN nc OR tc THEN 'updated' ELSE 'verified' END AS action, class_name, ticker,
+       old_name, old_ticker, verified_at,
+       CASE WHEN first THEN 'new_record' WHEN nc OR tc THEN concat_ws('; ',
+         CASE WHEN nc THEN 'name: ''' || coalesce(old_name, 'None') || ''' → ''' || coalesce(class_name, 'None') || '''' END,
+         CASE WHEN tc THEN 'ticker: ''' || coalesce(old_ticker, 'None') || ''' → ''' || coalesce(ticker, 'None') || '''' END) END
+         AS change_reason
+FROM j
+"""

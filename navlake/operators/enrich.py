@@ -118,7 +118,7 @@ TIER_ORDERS = {
 }
 
 
-def enrich_holdings(holdings: DataFrame, mappings: DataFrame, classes: DataFrame,
+def enrich_holdings(holdings: DataFrame, mappings: DataFrame, classes: DataFrame | None,
                     keywords: Sequence[str] = DERIVATIVE_KEYWORDS,
                     skip_derivatives: bool = True, columns: Sequence[str] | None = None,
                     fetched: DataFrame | None = None, order: str = "cache_first",
@@ -133,6 +133,8 @@ def enrich_holdings(holdings: DataFrame, mappings: DataFrame, classes: DataFrame
     ``ticker``, ``ticker_source``, ``cusip_mapped``/``isin_mapped`` (an
     active row exists, hit or miss), ``cusip_hit`` and ``enrichment_notes``.
 
+    Without ``classes`` every fund ticker is 'unknown'.
+
     ``dump`` (identifiers and tickers of an older flat dump) and ``fetched``
     (landed lookup responses) add tiers behind the stored mappings, used only
     when the identifier has no active stored row (a recorded miss stops the
@@ -145,9 +147,11 @@ def enrich_holdings(holdings: DataFrame, mappings: DataFrame, classes: DataFrame
     if columns is not None:
         holdings = holdings.select(*dict.fromkeys([*ENRICH_INPUT, *columns]))
     rows = distinct_holdings(holdings)
-    tickers = fund_tickers(classes)
-    rows = (rows.join(tickers, "series_id", "left")
-            .withColumn("fund_ticker", F.coalesce("fund_ticker", F.lit("unknown"))))
+    if classes is None:
+        rows = rows.withColumn("fund_ticker", F.lit("unknown"))
+    else:
+        rows = (rows.join(fund_tickers(classes), "series_id", "left")
+                .withColumn("fund_ticker", F.coalesce("fund_ticker", F.lit("unknown"))))
     ck, ik = norm_id("cusip"), norm_id("isin")
     rows = rows.withColumns({
         "is_derivative": is_derivative(keywords),

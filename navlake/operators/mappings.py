@@ -149,6 +149,7 @@ def _with_new_ids(new_rows: DataFrame, mappings: DataFrame, order: list[str]) ->
 def upsert_mappings(mappings: DataFrame, responses: DataFrame, as_of, skip_unchanged: bool = False) -> DataFrame:
     """In-place update of each identifier's active row from its latest result.
 
+    An unreadable latest response is no result.
     One row per normalised identifier with an active row or a result, with
     ``action`` 'updated', 'inserted' or 'unchanged'.  With ``skip_unchanged``
     a result that repeats the active row (same ticker and miss flag) leaves
@@ -157,7 +158,7 @@ def upsert_mappings(mappings: DataFrame, responses: DataFrame, as_of, skip_uncha
     now = F.lit(as_of).cast("timestamp")
     active = active_per_identifier(mappings).select(
         *KEY, "mapping_id", "ticker", "has_no_results", "start_date", "last_fetched_date")
-    results = latest_results(responses)
+    results = latest_results(responses).where("outcome <> 'error'")
     j = active.join(results, KEY, "full_outer")
     has_row = F.col("mapping_id").isNotNull()
     has_result = F.col("outcome").isNotNull()
@@ -389,7 +390,7 @@ GROUP BY upper(trim(identifier_value))
 LOOKUP_RESULTS_DEFS = r"""
 pr AS (""" + PARSE_MAPPING_RESPONSES_SQL + r"""),
 res AS (
-  SELECT upper(trim(f.identifier_type)) AS t, upper(trim(f.identifier_value)) AS v, pr.ticker AS new_ticker
+  SELECT upper(trim(f.identifier_type)) AS t, upper(trim(f.identifier_value)) AS v, pr.ticker AS new_ticker, pr.outcome
   FROM pr JOIN figi_responses f USING (response_id) WHERE f.status = 200
   QUALIFY row_number() OVER (PARTITION BY upper(trim(f.identifier_type)), upper(trim(f.identifier_value))
                              ORDER BY f.received_at DESC, f.response_id DESC) = 1),

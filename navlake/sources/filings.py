@@ -259,6 +259,13 @@ def ingest(parsed: ParsedFilings) -> tuple[DataFrame, DataFrame]:
     return typed, rejects
 
 
+def accepted_positions(parsed: ParsedFilings, rejects: DataFrame) -> DataFrame:
+    """The positions of accepted filings as filed, every amount as text, in the columns of stored raw holdings."""
+    rows = parsed.positions.join(rejects.select("source_file"), "source_file", "left_anti")
+    return rows.withColumn("holding_pos", F.col("holding_pos").cast("long")).withColumnRenamed(
+        "loan_text", "loan_value").select(*HOLDING_COLUMNS)
+
+
 def fund_info(parsed: ParsedFilings) -> DataFrame:
     """One fund-level record per complete document (file name not checked)."""
     d = F.col("doc")
