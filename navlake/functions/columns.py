@@ -47,6 +47,16 @@ def is_number(c: str | Column) -> Column:
     return F.coalesce(col(c).rlike(NUMBER_TEXT), F.lit(False))
 
 
+def text_map(c: str | Column) -> Column:
+    """The fields of a text that is one JSON object and nothing else, as texts; else null.
+
+    A parser stops after the first value, so the text is read as the only
+    item of a list, where anything behind it is an error.
+    """
+    items = F.from_json(F.concat(F.lit("["), col(c), F.lit("]")), "array<map<string,string>>")
+    return F.when(col(c).rlike(r"^\s*\{") & (F.size(items) == 1), F.get(items, 0))
+
+
 def pad_cik(c: str | Column) -> Column:
     """A CIK of 1 to 10 digits, left-padded with zeros to 10; others as given."""
     s = strip(c)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from navlake import tables
+from navlake.functions.columns import text_map
 from navlake.operators import catalog as C
 from navlake.operators import enrich as E
 from navlake.operators import holdings as H
@@ -195,7 +196,7 @@ def resolve_tickers(spark: SparkSession, root: str) -> DataFrame:
     from navlake.operators import tickers as T
     mappings, responses, dumps = (_t(spark, root, t) for t in ("id_mappings", "figi_responses", "ticker_dumps"))
     dump = _write_table(spark, T.dump_tickers(dumps), "dump-tickers")
-    _write_table(spark, dumps.where(~T.is_object("body")), "refused-dumps")
+    _write_table(spark, dumps.where(text_map("body").isNull()), "refused-dumps")
     resolved = _write_table(spark, T.resolve_tickers(_t(spark, root, "holdings_raw"), mappings, dump, responses), "resolved-tickers")
     _write_table(spark, T.remember_responses(resolved, mappings, dump, responses, AS_OF), "id-mappings")
     return resolved.select("source_file", "holding_pos", "ticker", "ticker_source", F.lit(AS_OF).alias("enrichment_datetime"))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from navlake.functions.columns import norm_id, strip
+from navlake.functions.columns import norm_id, strip, text_map
 from navlake.operators.enrich import ENRICHED_POSITIONS_CTES, active_mapping_rows, enrich_holdings, usable_cusip, usable_isin
 from navlake.operators.holdings import POSITION_KEY, distinct_holdings
 from navlake.operators.mappings import KEY, LOOKUP_RESULTS_DEFS, active_rows, apply_upserts, latest_results
@@ -14,19 +14,13 @@ SOURCES = {"cusip": "cusip_mapping", "isin": "isin_mapping", "cusip_dump": "cusi
            "cusip_fetched": "cusip_response", "isin_fetched": "isin_response"}
 
 
-def is_object(body: str) -> Column:
-    """Whether a text is one JSON object."""
-    return F.coalesce(F.col(body).rlike(r"(?s)^\s*\{.*\}\s*\z") & F.try_parse_json(body).isNotNull(), F.lit(False))
-
-
 def dump_tickers(dumps: DataFrame) -> DataFrame:
     """``(identifier_value, ticker)`` of ``dumps (dump_id, exported_at, body)``, one per identifier.
 
     Bodies that are no JSON object are skipped, as are blank tickers.  The
     latest export wins, then the greatest id, then the smallest ticker.
     """
-    pairs = dumps.where(is_object("body")).select(
-        "exported_at", "dump_id", F.explode(F.from_json("body", "map<string,string>")).alias("identifier", "ticker"))
+    pairs = dumps.select("exported_at", "dump_id", F.explode(text_map("body")).alias("identifier", "ticker"))
     one = pairs.where(strip("ticker") != "").groupBy(
         norm_id("identifier").alias("identifier_value"), "exported_at", "dump_id").agg(F.min("ticker").alias("ticker"))
     return one.groupBy("identifier_value").agg(F.max_by("ticker", F.struct("exported_at", "dump_id")).alias("ticker"))

@@ -89,3 +89,17 @@ def test_batches_merged_one_by_one_equal_the_full_replay(spark):
     everything = rows([r for b in batches for r in b])
     assert rows_of_spark(classes) == rows_of_spark(C.class_history(everything))
     assert rows_of_spark(series) == rows_of_spark(C.series_history(everything))
+
+
+def test_merged_listings_close_changed_versions_once(spark):
+    rows = C.eligible_rows(_listing(spark), frames.registrants(spark, REG))
+    history = C.class_history(rows.where("batch_id < 2"))
+    listing = rows.where("batch_id in (2, 3)")
+    merged = C.merge_listings(history, listing)
+    assert {(r["class_id"], r["action"], r["old_name"], r["old_ticker"]) for r in merged.collect()} == {
+        ("C000000001", "updated", "Core", "AAA"), ("C000000009", "new", None, None)}
+    after = C.apply_listings(history, merged)
+    assert rows_of_spark(after) == rows_of_spark(C.class_history(rows.where("batch_id < 4")))
+    again = C.merge_listings(after, listing)
+    assert {r["action"] for r in again.collect()} == {"verified"}
+    assert rows_of_spark(C.apply_listings(after, again)) == rows_of_spark(after)
