@@ -1,20 +1,21 @@
-"""Finds benchmark questions in documents, also with other numbers, names or units.
+"""Finds benchmark questions in documents, word for word or with other numbers, names or units.
 
 Numbers, names and units become typed placeholders; what is left of a question
-is its template.  Documents and benchmark items meet by the hash of template
-windows.  A meeting counts only if the filled-in values correspond: each value
-of the item always stands for the same value of the document, and the reverse.
+is its template.  Documents and benchmark items meet by the hash of windows of
+their plain words and of their templates.  A template meeting counts only if
+the filled-in values correspond: a value of the item always stands for the
+same value of the document.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from operator import itemgetter
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navlake.llm.words import Memo, as_long, window_hashes, word_hashes
@@ -30,114 +31,175 @@ UNITS = frozenset("""
 """.split())
 NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*(?:%|st|nd|rd|th)?")
 _EDGES = ".,;:!?\"'()[]{}<>*#&%$|`~"
-_END = (".", "!", "?", ":", "\n")
+# Stands for a line break after a word.
+_BREAK = "\0"
+_END = (".", "!", "?", ":", _BREAK)
+# What a word can be: itself, a number or unit, or a name if it is capitalised.
+_WORD, _VALUE, _CAPITAL = range(3)
 # Up to so many benchmark windows are sent to all tasks (8 MB); more are found by the join alone.
 MOST_SENT = 1_000_000
+# Rows whose words are held at a time.
+ROWS = 2_000
 
 
-def _plain(word: str) -> tuple[str, str, bool]:
-    """The word's template form, its value if it fills a slot, and whether it could be a name."""
+def _plain(word: str) -> tuple[str, str, int]:
+    """The word in lower case, its template form, and what it can be."""
+    word = word.rstrip(_BREAK)
     bare = word.strip(_EDGES) or word
     low = bare.lower()
     if NUMBER.fullmatch(bare):
-        return "\0number", low, False
+        return low, "\0number", _VALUE
     if low in UNITS:
-        return "\0unit", low, False
-    return low, "", bare[0].isupper() and bare[1:].islower()
+        return low, "\0unit", _VALUE
+    return (low, "\0name", _CAPITAL) if bare[:1].isupper() and bare[1:].islower() else (low, low, _WORD)
 
 
-def template(text: str | None, memo: Memo) -> tuple[np.ndarray, list[tuple[int, str]]]:
-    """A hash for each word of the template, and the slots as (position, value).
+def _known(word: str) -> tuple[int, int, int, bool]:
+    low, form, kind = _plain(word)
+    own, filled = word_hashes([low.encode("utf-8", "replace"), form.encode("utf-8", "replace")])
+    return int(own), int(filled), kind, word.endswith(_END)
 
-    A name is a capitalised word inside a sentence, where the word before it
-    doesn't end one.
+
+class Words:
+    """The words of many texts in a row, and their three readings.
+
+    ``readings`` holds (hashes, slots): the plain words; the template in which
+    every capitalised word is a name; and the one in which a capitalised word
+    at the start of a sentence or line is no name, as the start may be all that
+    capitalises it.  ``sure`` marks the slots that both templates have.
     """
-    words = (text or "").split()
-    plain = [memo[w] for w in words]
-    hashes = np.fromiter(map(itemgetter(0), plain), np.uint64, len(plain))
-    slots = []
-    for i in np.flatnonzero(np.fromiter(map(itemgetter(3), plain), bool, len(plain))):
-        _, value, named, _ = plain[i]
-        if not named:
-            slots.append((int(i), value))
-        elif i and not words[i - 1].endswith(_END):
-            hashes[i] = _NAME
-            slots.append((int(i), words[i].strip(_EDGES).lower()))
-    return hashes, slots
+
+    def __init__(self, texts: pa.Array, memo: Memo):
+        lines = pc.replace_substring_regex(pc.utf8_trim_whitespace(pc.fill_null(texts, "")), r"\s*[\n\r\v\f]\s*", _BREAK + " ")
+        split = pc.utf8_split_whitespace(lines)
+        self.ends = np.asarray(split.offsets)[1:] - split.offsets[0].as_py()
+        coded = split.flatten().dictionary_encode()
+        self.codes, self.words = np.asarray(coded.indices), coded.dictionary.to_pylist()
+        known = [memo[w] for w in self.words]
+        own, filled, kind, ending = (np.array(x, t)[self.codes] for x, t in zip(
+            zip(*known, strict=True), (np.uint64, np.uint64, np.int8, bool), strict=True))
+        starts = np.append(True, ending[:-1])
+        starts[self.ends[:-1]] = True
+        self.sure = (kind == _VALUE) | ((kind == _CAPITAL) & ~starts)
+        slots = kind != _WORD
+        self.readings = [(own, np.zeros(len(own), bool)), (np.where(slots, filled, own), slots), (np.where(self.sure, filled, own), self.sure)]
+
+    def values(self, slots: np.ndarray, start: int, length: int) -> list[str]:
+        return [_plain(self.words[self.codes[start + i]])[0] for i in np.flatnonzero(slots[start:start + length])]
+
+
+def _count(marks: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """How many are marked in each window."""
+    total = np.append(0, np.cumsum(marks))
+    return total[starts + length] - total[starts]
 
 
-def _known(word: str) -> tuple[int, str, bool, bool]:
-    form, value, named = _plain(word)
-    return int(word_hashes([form.encode("utf-8", "replace")])[0]), value, named, bool(value) or named
+class Wanted:
+    """Picks the places of wanted hashes: by their first bits, then exactly."""
 
+    def __init__(self, hashes: np.ndarray):
+        self.hashes, bits = hashes, min(24, 6 + len(hashes).bit_length())
+        self.shift = np.uint64(64 - bits)
+        self.first = np.zeros(1 << bits, bool)
+        self.first[hashes >> self.shift] = True
 
-_NAME = word_hashes([b"\0name"])[0]
+    def places(self, windows: np.ndarray) -> np.ndarray:
+        likely = np.flatnonzero(self.first[windows >> self.shift])
+        at = np.minimum(np.searchsorted(self.hashes, windows[likely]), len(self.hashes) - 1)
+        return likely[self.hashes[at] == windows[likely]] if len(self.hashes) else likely
 
 
-def template_windows(rows: DataFrame, key: str, lengths: list[int], least_fixed: float, whole: bool = False,
-                     wanted: np.ndarray | None = None) -> DataFrame:
-    """``(hash, <key>, start, length, slots)`` for the template windows of ``rows (<key>, text)``.
+def word_windows(rows: DataFrame, key: str, lengths: list[int], least: int, least_fixed: float = 0.0, whole: bool = False,
+                 wanted: np.ndarray | None = None) -> DataFrame:
+    """``(hash, <key>, start, length, slots)`` for the windows of all readings of ``rows (<key>, text)``.
 
     Windows have each of the ``lengths`` or, with ``whole``, the greatest
-    length that the text has words for.
-    Windows with less than a share ``least_fixed`` of fixed words say too
-    little and are left out.  ``wanted`` holds the sorted hashes to return;
-    None returns all.
+    length that the text has words for.  Templates under ``least`` words, and
+    those with less than a share ``least_fixed`` of fixed words, say too little
+    and are left out; plain words always count.  ``wanted`` holds the sorted
+    hashes to return; None returns all.
     """
     sent = rows.sparkSession.sparkContext.broadcast(wanted)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        memo, look = Memo(_known), sent.value
+    shape = pa.schema([("hash", pa.int64()), (key, pa.int64()), ("start", pa.int64()), ("length", pa.int32()), ("slots", pa.list_(pa.string()))])
+
+    def found(words: Words, look: Wanted | None) -> Iterator[tuple[int, int, int, int, list[str]]]:
+        sizes = np.diff(words.ends, prepend=0)
+        for length in lengths:
+            for reading, (hashes, slots) in enumerate(words.readings if length >= least else words.readings[:1]):
+                windows = window_hashes(hashes, length)
+                starts = look.places(windows) if look else np.arange(len(windows))
+                owners = np.searchsorted(words.ends, starts, "right")
+                good = starts + length <= words.ends[owners]
+                if whole:
+                    good &= (sizes[owners] == length) | (length == lengths[-1])
+                if reading:
+                    sure = _count(words.sure, starts, length)
+                    good &= (sure <= (1 - least_fixed) * length) & (_count(slots, starts, length) > 0)
+                    # Without other slots, or without a capital in doubt, an earlier reading has the same window.
+                    if reading == 2:
+                        good &= _count(words.readings[1][1], starts, length) > sure
+                for start, owner in zip(starts[good].tolist(), owners[good].tolist(), strict=True):
+                    yield (int(as_long(windows[start:start + 1])[0]), owner, start - int(words.ends[owner] - sizes[owner]), length,
+                           words.values(slots, start, length))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memo, look = Memo(_known), None if sent.value is None else Wanted(sent.value)
         for batch in batches:
-            out = []
-            for owner, text in zip(batch[key], batch["text"], strict=True):
-                hashes, slots = template(text, memo)
-                filled = np.zeros(len(hashes) + 1, np.int64)
-                filled[[i + 1 for i, _ in slots]] = 1
-                filled = np.cumsum(filled)
-                fitting = [n for n in lengths if n <= len(hashes)]
-                for length in fitting[-1:] if whole else fitting:
-                    windows = window_hashes(hashes, length)
-                    good = filled[length:] - filled[:-length] <= (1 - least_fixed) * length
-                    if look is not None:
-                        at = np.minimum(np.searchsorted(look, windows), len(look) - 1)
-                        good &= look[at] == windows if len(look) else False
-                    for start in np.flatnonzero(good):
-                        values = [v for i, v in slots if start <= i < start + length] if slots else []
-                        out.append((as_long(windows[start:start + 1])[0], owner, start, length, values))
-            yield pd.DataFrame(out, columns=["hash", key, "start", "length", "slots"])
-    return rows.select(key, "text").mapInPandas(run, f"hash long, {key} long, start long, length int, slots array<string>")
+            for at in range(0, len(batch), ROWS):
+                part = batch.slice(at, ROWS)
+                owners = part.column(0).to_pylist()
+                out = [(h, owners[owner], *rest) for h, owner, *rest in found(Words(part.column(1), memo), look)]
+                yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], f.type) for i, f in enumerate(shape)], schema=shape)
+    return (rows.where(F.col("text").rlike(r"(?U)\S")).select(F.col(key).cast("long"), "text")
+            .mapInArrow(run, f"hash long, {key} long, start long, length int, slots array<string>"))
+
+
+def _good_windows(windows: Column) -> Column:
+    """Those that agree word for word, or whose item values each stand for one value in all of the passage."""
+    pairs = F.array_distinct(F.flatten(windows["pairs"]))
+    split = F.filter(pairs, lambda p: F.exists(pairs, lambda q: (q["item"] == p["item"]) & (q["document"] != p["document"])))["item"]
+    return F.filter(windows, lambda w: w["same"] | ~F.arrays_overlap(w["pairs"]["item"], split))
+
+
+def _agreements(windows: Column) -> Column:
+    """``(start, end, same)`` of each run of words that the sorted windows cover."""
+    none = F.array().cast("array<struct<start:bigint,end:bigint,same:boolean>>")
+
+    def add(runs: Column, w: Column) -> Column:
+        last = F.try_element_at(runs, F.lit(-1))
+        joined = F.struct(last["start"].alias("start"), F.greatest(last["end"], w["end"]).alias("end"), (last["same"] & w["same"]).alias("same"))
+        return F.when(last["end"] >= w["start"], F.array_append(F.slice(runs, 1, F.size(runs) - 1), joined)).otherwise(
+            F.array_append(runs, F.struct(w["start"].alias("start"), w["end"].alias("end"), w["same"].alias("same"))))
+    return F.aggregate(windows, none, add)
 
 
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, size: int = 10, least: int = 6,
                          least_fixed: float = 0.5) -> DataFrame:
     """``doc_id, item_id, n_words, same_values``: which documents hold which items of ``benchmark (item_id, text)``.
 
-    A document holds an item if ``size`` consecutive template words agree, or
-    all words of a shorter item; ``n_words`` is the length of the longest
-    agreement.  ``same_values`` is false where numbers, names or units were
-    replaced.  Items under ``least`` words can't be told from ordinary text
-    and match nothing.  Null texts and rows without an id match nothing;
-    repeated rows give one result; empty tables give none.
+    A document holds an item if ``size`` consecutive words agree, or all words
+    of a shorter item; ``n_words`` is the length of the longest agreement.
+    Case and punctuation don't count.  ``same_values`` is false where numbers,
+    names or units were replaced.  Items under ``least`` words are only found
+    word for word, wherever these words stand.  Null texts and rows without an
+    id match nothing; repeated rows give one result; empty tables give none.
     """
-    lengths = list(range(least, size + 1))
-    items = template_windows(benchmark.where("item_id is not null"), "item_id", lengths, least_fixed, whole=True).distinct()
+    items = word_windows(benchmark.where("item_id is not null"), "item_id", list(range(1, size + 1)), least, least_fixed, whole=True).distinct()
     present = sorted(r["length"] for r in items.select("length").distinct().collect())  # at most one row per length
     hashes = items.select("hash").distinct().limit(MOST_SENT + 1).toPandas()["hash"].to_numpy(np.int64)
     wanted = np.sort(hashes.view(np.uint64)) if len(hashes) <= MOST_SENT else None
-    found = template_windows(documents.where("doc_id is not null"), "doc_id", present, least_fixed, wanted=wanted)
+    found = word_windows(documents.where("doc_id is not null"), "doc_id", present, least, wanted=wanted)
     items = items.select("hash", "length", "item_id", F.col("start").alias("item_start"), F.col("slots").alias("item_slots"))
-    met = (found.join(items, ["hash", "length"])
-           .select("doc_id", "item_id", "start", "length", (F.col("start") - F.col("item_start")).alias("shift"),
-                   F.zip_with("item_slots", "slots", lambda a, b: F.struct(a.alias("item"), b.alias("document"))).alias("pairs")))
+    pairs = F.zip_with("item_slots", "slots", lambda a, b: F.struct(a.alias("item"), b.alias("document")))
+    met = found.join(items, ["hash", "length"]).withColumn("pairs", pairs).select(
+        "doc_id", "item_id", (F.col("start") - F.col("item_start")).alias("shift"),
+        F.struct("start", (F.col("start") + F.col("length")).alias("end"),
+                 F.forall("pairs", lambda p: p["item"] == p["document"]).alias("same"), "pairs").alias("window"))
     # Windows on one diagonal belong to the same passage; its slots are judged together.
-    pairs = F.array_distinct(F.flatten(F.collect_set("pairs")))
-    passages = met.groupBy("doc_id", "item_id", "shift").agg(
-        pairs.alias("pairs"), (F.max(F.col("start") + F.col("length")) - F.min("start")).alias("n_words"))
-    one_to_one = ((F.size(F.array_distinct("pairs.item")) == F.size("pairs"))
-                  & (F.size(F.array_distinct("pairs.document")) == F.size("pairs")))
-    return (passages.where(one_to_one).groupBy("doc_id", "item_id")
-            .agg(F.max("n_words").alias("n_words"), F.max(F.forall("pairs", lambda p: p["item"] == p["document"])).alias("same_values")))
+    passages = met.groupBy("doc_id", "item_id", "shift").agg(F.sort_array(F.collect_set("window")).alias("windows"))
+    return (passages.select("doc_id", "item_id", _good_windows(F.col("windows")).alias("windows"))
+            .select("doc_id", "item_id", F.explode(_agreements(F.col("windows"))).alias("run")).groupBy("doc_id", "item_id")
+            .agg(F.max(F.col("run.end") - F.col("run.start")).cast("long").alias("n_words"), F.max("run.same").alias("same_values")))
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
