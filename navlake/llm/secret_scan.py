@@ -1,10 +1,10 @@
 """Finds credentials in texts, and weak parts of them that only count together.
 
-Assignments of secrets, cloud access keys and long hexadecimal strings are
-reported wherever they stand.  A user name, a short pass phrase or a service
-address proves nothing alone: each becomes a finding only if its counterpart
-stands within reach, as the parts of one credential do.  Everything is built
-from DataFrame functions.
+Assignments of secrets and secret keys, cloud access keys and long hexadecimal
+strings are reported wherever they stand.  A user name, a short pass phrase, a
+service address or a long string of mixed characters proves nothing alone: each
+becomes a finding only if its counterpart stands within reach, as the parts of
+one credential do.  Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
@@ -21,14 +21,29 @@ BASE = {
     "access": (r"AKIA[A-Z0-9]{12,}", 0, 16),
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
+# The secret half of a key pair, which its name gives away.
+NAMED = {
+    "secret_key": (r"""(?i)secret[_-]?(?:access[_-]?)?key["']?[\x20\t]*[:=][\x20\t]*["']?([^\s"'<>]+)""", 1, 8),
+}
+# Stands alone or after "name=", but isn't part of an address, a path or a file name.
+_BARE = r"""(?:(?<![\w+/.=?&%#@~-])|(?<==)(?<=(?:^|[\s"'])\w{1,40}=))(?!//)(?<!:(?=\d{1,5}/))"""
+_HAS = "".join(rf"(?=[A-Za-z0-9+/_-]*{c})" for c in ("[a-z]", "[A-Z]", "[0-9]"))
 WEAK = {
     "identifier": (r"""(?i)\b(user|username|login|account|client_?id|access_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@+/_.-]+)""", 2, 3),
     "phrase": (r"""(?i)\b(pass|pwd|pin|passphrase|credentials?|auth)["']?\x20*[:=]\x20*["']?([^\s"']+)""", 2, 4),
     "endpoint": (r"""(?i)\b(https?|jdbc:[a-z]+|postgres(ql)?|mysql|mongodb|redis|amqp|s?ftp|ssh)://[^\s"'<>]+""", 0, 10),
+    "access_key": (r"""(?i)(?<!secret[_-]?)access[_-]?key(?:[_-]?id)?["']?[\x20\t]*[:=][\x20\t]*["']?([^\s"'<>]+)""", 1, 8),
+    "mixed": (_BARE + r"(?=[A-Za-z0-9+/_-]{30})" + _HAS + r"[A-Za-z0-9+/_-]++={0,2}+(?!\.\w)", 0, 30),
 }
-KINDS = {**BASE, **WEAK}
+KINDS = {**BASE, **NAMED, **WEAK}
 # The parts of which one must start within REACH characters of a weak part for it to count.
-PARTNERS = {"identifier": ("assign", "phrase"), "phrase": ("access", "identifier", "endpoint"), "endpoint": ("assign", "phrase")}
+PARTNERS = {
+    "identifier": ("assign", "phrase", "secret_key", "access_key", "mixed"),
+    "phrase": ("access", "identifier", "endpoint"),
+    "endpoint": ("assign", "phrase", "secret_key", "access_key"),
+    "access_key": ("access", "identifier", "endpoint", "secret_key", "mixed"),
+    "mixed": ("access", "identifier", "endpoint", "access_key"),
+}
 REACH = 200
 
 
@@ -82,7 +97,7 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     not read.
     """
     parts = saved(credential_parts(documents))
-    kept = parts.where(F.col("kind").isin(*BASE)).unionByName(linked_parts(parts))
+    kept = parts.where(~F.col("kind").isin(*WEAK)).unionByName(linked_parts(parts))
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     found = kept.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", rank.alias("rank"), "end", "kind"))).alias("found"))
     return (documents.select("doc_id", row_key().alias("key")).join(found, "key", "left")
@@ -109,7 +124,7 @@ def count_kind(kind: str) -> Column:
 
 
 def secrets_of_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Each document's findings: counts of the strong kinds, a digest of their places, and all places."""
+    """Each document's findings: counts of the base kinds, a digest of their places, and all places."""
     place = lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])
     base = F.filter("found", lambda s: s["kind"].isin(*BASE))
     return find_secrets(read(spark, root, "documents")).select(
