@@ -2,10 +2,10 @@
 
 Each word scores how much likelier it is in toxic than in clean text, shrunk
 by a Dirichlet prior from the word counts of all documents; words without
-such evidence cost a little.  One linear scan finds every stretch whose sum
-rises above zero, and where it peaks.  How high stretches of clean text peak
-gives the extreme-value law by which a passage is significant for a text of
-its length.  What the significant passages of a text add up to is turned
+such evidence cost a little.  One linear scan finds all maximal segments: those
+whose sum no longer or shorter one beats.  How much segments of clean text sum
+up to gives the extreme-value law by which a passage is significant for a text
+of its length.  What the significant passages of a text add up to is turned
 into a probability.
 """
 
@@ -42,9 +42,32 @@ def terms(words: set[str]) -> set[str]:
     return words.union(*({w[:k] + "*" for w in words if len(w) >= k} for k in STEMS))
 
 
+def maximal_segments(places: list[int], before: list[float], after: list[float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First place, last place and sum of all maximal segments, by the method of Ruzzo and Tompa.
+
+    ``places`` are those with a positive score, with the running total before
+    and after each.  A candidate remembers the nearest earlier one that starts
+    from a lower total, so the time is linear.
+    """
+    found: list[tuple[int, int, float, float, int]] = []
+    for place, low, high in zip(places, before, after, strict=True):
+        first, lower = place, len(found) - 1
+        while lower >= 0:
+            start, _, its_low, its_high, link = found[lower]
+            if its_low >= low:
+                lower = link
+            elif its_high >= high:
+                break
+            else:
+                del found[lower:]
+                first, low, lower = start, its_low, link
+        found.append((first, place, low, high, lower))
+    return (np.array([f[0] for f in found], int), np.array([f[1] for f in found], int), np.array([f[3] - f[2] for f in found], float))
+
+
 @dataclass
 class ToxicityModel:
-    """``scores`` of words and stems, the law of clean peaks, and the weights of the final probability."""
+    """``scores`` of words and stems, the law of clean segments, and the weights of the final probability."""
     scores: dict[str, float]
     decay: float = 1.0
     rate: float = 1e-4
@@ -52,22 +75,15 @@ class ToxicityModel:
     slope: float = 1.0
 
     def segments(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """First word, last word and peak of each stretch that rises above zero."""
+        """First word, last word and sum of each maximal segment, in order."""
         none, get = -STEP_DOWN, self.scores.get
         steps = np.fromiter((get(w, none) for w in words), float, len(words))
         for k in STEMS:
             steps = np.maximum(steps, np.fromiter((get(w[:k] + "*", none) for w in words), float, len(words)))
         if not len(steps) or steps.max() <= 0:
             return np.empty(0, int), np.empty(0, int), np.empty(0)
-        total = np.append(0.0, np.cumsum(steps))
-        height = (total - np.minimum.accumulate(total))[1:]
-        up = height > 1e-9
-        first = np.flatnonzero(up & ~np.append(False, up[:-1]))
-        group = np.cumsum(np.append(False, up[1:] & ~up[:-1]) | (np.arange(len(up)) == first[0])) - 1
-        inside = np.flatnonzero(up)
-        order = inside[np.lexsort((inside, -height[inside], group[inside]))]
-        peak = order[np.append(True, group[order][1:] != group[order][:-1])]
-        return first, peak, height[peak]
+        total, rising = np.append(0.0, np.cumsum(steps)), np.flatnonzero(steps > 0)
+        return maximal_segments(rising.tolist(), total[rising].tolist(), total[rising + 1].tolist())
 
     def evidence(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The significant segments, each with minus the logarithm of how many as high a clean text would hold."""
