@@ -3,7 +3,8 @@
 Each sentence of a text is normalised and looked up among known licence
 sentences.  What is left of the text, a sequence of sentence identifiers, is
 matched against rules that say which sentences make up a licence, and in
-which order.  Everything is built from DataFrame functions.
+which order.  Notices that name a licence ("released under the ...") and SPDX
+lines count by themselves.  Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
@@ -27,6 +28,15 @@ SENTENCES = {
     "bsd-source": ["Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."],
     "bsd-binary": ["Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."],
     "bsd-names": ["Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."],
+    "isc-grant": [f"Permission to use, copy, modify, and{x} distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies." for x in ("", "/or")],
+    "mpl-notice": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "gpl-title": ["GNU GENERAL PUBLIC LICENSE"],
+    "lgpl-title": ["GNU LESSER GENERAL PUBLIC LICENSE"],
+    "agpl-title": ["GNU AFFERO GENERAL PUBLIC LICENSE"],
+    "june-1991": ["Version 2, June 1991"],
+    "february-1999": ["Version 2.1, February 1999"],
+    "june-2007": ["Version 3, 29 June 2007"],
+    "november-2007": ["Version 3, 19 November 2007"],
     "cc-by-nc-4": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "cc-by-4": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
 }
@@ -41,10 +51,52 @@ RULES = [
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4"]),
     ("CC-BY-4.0", ["cc-by-4"]),
+    ("ISC", ["isc-grant"]),
+    ("MPL-2.0", ["mpl-notice"]),
+    ("GPL-2.0-only", ["gpl-title", "june-1991"]),
+    ("GPL-3.0-only", ["gpl-title", "june-2007"]),
+    ("LGPL-2.1-only", ["lgpl-title", "february-1999"]),
+    ("LGPL-3.0-only", ["lgpl-title", "june-2007"]),
+    ("AGPL-3.0-only", ["agpl-title", "november-2007"]),
 ]
+# licence: its names in notices, normalised and without "license" at the end.
+NAMES = {
+    "MIT": ["mit", "expat", "mit expat"],
+    "ISC": ["isc"],
+    "Apache-2.0": ["apache 2 0", "apache 2", "apache v2", "apache v2 0", "apache license 2 0", "apache license version 2 0", "apache license v2 0"],
+    "MPL-2.0": ["mpl 2 0", "mpl v2 0", "mozilla public license 2 0", "mozilla public license version 2 0", "mozilla public license v 2 0", "mozilla public license v2 0"],
+    "BSD-2-Clause": ["bsd 2 clause", "2 clause bsd", "simplified bsd"],
+    "BSD-3-Clause": ["bsd 3 clause", "3 clause bsd", "new bsd", "modified bsd"],
+    "CC0-1.0": ["cc0", "cc0 1 0", "cc0 1 0 universal", "creative commons zero", "creative commons zero v1 0 universal", "creative commons cc0 1 0 universal"],
+}
+for _code, _words in {"BY": "attribution", "BY-SA": "attribution sharealike", "BY-NC": "attribution noncommercial", "BY-ND": "attribution noderivatives",
+                      "BY-NC-SA": "attribution noncommercial sharealike", "BY-NC-ND": "attribution noncommercial noderivatives"}.items():
+    for _version, _ports in {"4.0": ("", " international"), "3.0": ("", " unported")}.items():
+        _short = f"{_code.lower().replace('-', ' ')} {_version.replace('.', ' ')}"
+        NAMES[f"CC-{_code}-{_version}"] = [f"{_name}{_port}" for _port in _ports for _name in (
+            f"cc {_short}", f"creative commons {_short}", f"creative commons {_words} {_version.replace('.', ' ')}")]
+for _code, _kind, _versions in (("GPL", "", ("2.0", "3.0")), ("LGPL", "lesser ", ("2.1", "3.0")), ("AGPL", "affero ", ("3.0",))):
+    for _version in _versions:
+        for _form, _ends in {"only": ("", " only"), "or-later": (" or later", " or any later version", " or at your option any later version")}.items():
+            NAMES[f"{_code}-{_version}-{_form}"] = [
+                f"{_name}{_mark}{_number}{_end}" for _name in (f"gnu {_kind}general public license", f"gnu {_code.lower()}", _code.lower())
+                for _mark in (" version ", " v", " ", "v") for _number in {_version.replace(".", " "), _version.removesuffix(".0").replace(".", " ")}
+                for _end in _ends]
+# What stands before and after the name in a notice.
+NOTICE = (r"^(?:(?:this|the|all) (?:[^ ]+ ){1,5}?(?:is|are) )?(?:dual |also |made |free software )*(?:licen[sc]ed|released|distributed|published|available|provided)"
+          r" under (?:the )?(?:terms of )?(?:the )?(.+?)(?: licen[sc]e)?(?: (?:see|as found in) .*)?$")
+GNU = (r"^(?:this [^ ]+ is free software )?you can redistribute it and or modify it under the terms of the (gnu (?:lesser |affero )?general public license)"
+       r" as published by the free software foundation (?:either )?(version [0-9 ]+) of the license( or at your option any later version)?$")
+_ID = r"\(*[A-Za-z0-9.-]*[A-Za-z0-9+]\)*"
+SPDX = rf"SPDX-License-Identifier:[\x20\t]*({_ID}(?:[\x20\t]+(?:AND|OR|WITH)[\x20\t]+{_ID})*)"
 # Every known sentence has one of these words; other texts need no splitting.
-HINT = r"(?i)licen[cs]e|licensed|permission|redistribution|warranty|copyright"
-END = r"(?<=[.!?:])[^\p{L}\p{N}\s]*\s+"
+HINT = r"(?i)licen[cs]e|licensed|permission|redistribution|warranty|copyright|(?:released|distributed|published|available|provided)\s+under"
+# The point of "v. 2.0" ends no sentence.
+END = r"(?<=[.!?:])(?<!\b[vV]\.)[^\p{L}\p{N}\s]*\s+"
+
+
+# Marks the identifiers of notices that name a licence.
+NAMED = "named:"
 
 
 def normalise(sentence: Column) -> Column:
@@ -55,7 +107,20 @@ def normalise(sentence: Column) -> Column:
 def sentence_ids(text: Column, end: str) -> Column:
     """The identifiers of the known sentences of a text, in order."""
     known = F.create_map(*(x for name, texts in SENTENCES.items() for t in texts for x in (normalise(F.lit(t)), F.lit(name))))
-    return F.array_compact(F.transform(F.split(text, end), lambda s: F.try_element_at(known, normalise(s))))
+    names = F.create_map(*(F.lit(x) for name, texts in NAMES.items() for t in texts for x in (t, f"{NAMED}{name}")))
+
+    def identify(words: Column) -> Column:
+        gnu = F.regexp_replace(words, GNU, "$1 $2$3")
+        named = F.when(words.contains(" under ") | words.rlike("^[^ ]+ under "), F.try_element_at(
+            names, F.when(gnu != words, gnu).otherwise(F.regexp_extract(words, NOTICE, 1))))
+        return F.coalesce(F.try_element_at(known, words), named)
+    return F.array_compact(F.transform(F.transform(F.split(text, end), normalise), identify))
+
+
+def spdx_licences(text: Column) -> Column:
+    """The licences in the SPDX lines of a text, whichever they are."""
+    terms = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(SPDX), F.lit(1)), lambda x: F.split(x, r"\s+WITH\s+[^\s()]+|[()\s]+(?:(?:AND|OR)[()\s]+)?")))
+    return F.array_distinct(F.filter(terms, lambda t: t != ""))
 
 
 def matched_rules(ids: Column) -> Column:
@@ -65,7 +130,8 @@ def matched_rules(ids: Column) -> Column:
     for i, (name, sentences) in enumerate(RULES):
         earlier = [fits[k] for k in range(i) if RULES[k][1][0] == sentences[0]]
         found.append(F.when(fits[i] & ~F.greatest(F.lit(False), F.lit(False), *earlier), F.lit(name)))
-    return F.array_distinct(F.array_compact(F.array(*found)))
+    named = F.transform(F.filter(ids, lambda i: i.startswith(NAMED)), lambda i: F.substring(i, len(NAMED) + 1, 100))
+    return F.array_union(F.array_compact(F.array(*found)), named)
 
 
 def find_licences(documents: DataFrame) -> DataFrame:
@@ -79,9 +145,9 @@ def find_licences(documents: DataFrame) -> DataFrame:
     hinted = F.when(F.col("text").rlike(HINT), F.col("text"))
     none = F.array().cast("array<string>")
     ids = documents.select("doc_id", hinted.alias("text")).select(
-        "doc_id", F.coalesce(sentence_ids(F.col("text"), rf"[\r\n]+|{END}"), none).alias("lines"),
+        "doc_id", F.coalesce(spdx_licences(F.col("text")), none).alias("spdx"), F.coalesce(sentence_ids(F.col("text"), rf"[\r\n]+|{END}"), none).alias("lines"),
         F.coalesce(sentence_ids(F.regexp_replace("text", r"[\r\n]+[^\p{L}\p{N}\r\n]*", " "), END), none).alias("joined"))
-    return ids.select("doc_id", F.array_union(matched_rules(F.col("lines")), matched_rules(F.col("joined"))).alias("licences"),
+    return ids.select("doc_id", F.array_union(F.array_union(matched_rules(F.col("lines")), matched_rules(F.col("joined"))), "spdx").alias("licences"),
                       F.array_union("lines", "joined").alias("sentences"))
 
 
