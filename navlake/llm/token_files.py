@@ -3,28 +3,32 @@
 Documents are sorted by doc_id, encoded, and laid end to end, each followed by
 an end id.  This stream is cut into sequences of equal length.  Every range of
 documents fills one file in Arrow's IPC file format: batches of a fixed number
-of sequences, each with the fixed-size lists ``ids`` and ``mask`` (1 for a token,
-0 for the padding at the end of a file).  So sequence ``i`` is row ``i % rows``
+of sequences, each with the fixed-size lists ``ids`` and ``mask`` (true for a token,
+false for the padding at the end of a file).  So sequence ``i`` is row ``i % rows``
 of batch ``i // rows``, and a memory-mapped reader gets it without copying.  An
 index table tells where each document lies.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs as pafs
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from navlake.llm.words import Memo
 from navlake.session import scratch_dir
 from navlake.sources.publish import qualified_root
 from navlake.tables import read
@@ -36,34 +40,53 @@ ROWS = 256
 LEAST_CHARS, MOST_CHARS = 4_000_000, 1_000_000_000
 # A space after anything but white space always starts a new word for a byte-level tokenizer.
 _CUT = re.compile(r"(?<=\S) ")
-_SPACES = re.compile(r"\s ")
+_TWO_SPACES = tuple(c + " " for c in map(chr, range(0x3001)) if c.isspace())
+# How the tokenizers of this kind split texts before they merge bytes, and the characters they write for bytes.
+_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_LETTERS = dict(zip(sorted(set(range(256)) - _PRINTED), range(256, 512)))
 
 
 class WordIds(dict):
-    """The ids, as bytes, of each word with a space before it; forgets all when it holds ``most`` words."""
+    """The ids, as bytes, of each word with a space before it; forgets all when it holds ``most`` words.
+
+    Most words of a text are known already.  A new one is split as the
+    tokenizer does, and only the parts that are new too go to its model.
+    """
 
     def __init__(self, path: str, most: int = 500_000, longest: int = 40):
         super().__init__()
         from tokenizers import Tokenizer
-        self.tokenizer, self.most, self.longest = Tokenizer.from_file(path), most, longest
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-
-    def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.type).tobytes()
+        tokenizer = Tokenizer.from_file(path)
+        stated = json.loads(tokenizer.to_str())
+        kind = stated["pre_tokenizer"] or {}
+        if stated["normalizer"] or kind.get("type") != "ByteLevel" or kind["add_prefix_space"] or not kind.get("use_regex", True):
+            raise ValueError("this tokenizer doesn't split texts as byte-level ones do")
+        self.model, self.most, self.longest = tokenizer.model, most, longest
+        self.type = np.dtype(np.uint16 if tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
+        self.parts = Memo(self._merge, most)
+
+    def _merge(self, part: str) -> bytes:
+        if part.isascii() and part.isprintable():
+            letters = part.replace(" ", chr(_LETTERS[32]))
+        else:
+            letters = part.encode("utf-8", "surrogatepass").decode("latin-1").translate(_LETTERS)
+        return array(self.type.char, [t.id for t in self.model.tokenize(letters)]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.encode(" " + word)
-        if len(word) <= self.longest:
-            if len(self) >= self.most:
-                self.clear()
-            self[word] = ids
+        parts = (" " + word,) if word.isalpha() else _SPLIT.findall(" " + word)
+        if len(word) > self.longest:
+            return b"".join(map(self._merge, parts))
+        if len(self) >= self.most:
+            self.clear()
+        ids = self[word] = b"".join(map(self.parts.__getitem__, parts))
         return ids
 
     def ids(self, text: str | None) -> np.ndarray:
-        """The ids of a whole text, the same as encoding it in one go."""
-        first, *others = _CUT.split(text or "") if _SPACES.search(text or "") else (text or "").split(" ")
-        return np.frombuffer(self.encode(first) + b"".join(map(self.__getitem__, others)), self.type)
+        """The ids of a whole text, the same as encoding it in one go; names of special tokens are ordinary text."""
+        text = text or ""
+        first, *others = _CUT.split(text) if any(map(text.__contains__, _TWO_SPACES)) else text.split(" ")
+        return np.frombuffer(b"".join([*map(self._merge, _SPLIT.findall(first)), *map(self.__getitem__, others)]), self.type)
 
 
 @lru_cache(maxsize=2)
@@ -82,7 +105,7 @@ class SequenceWriter:
 
     def __init__(self, sink, type_: np.dtype, length: int, rows: int):
         self.length, self.size, self.held, self.parts, self.written = length, length * rows, 0, [], 0
-        self.schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(type_), length)), ("mask", pa.list_(pa.uint8(), length))])
+        self.schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(type_), length)), ("mask", pa.list_(pa.bool_(), length))])
         self.file = pa.ipc.new_file(sink, self.schema)
 
     def add(self, ids: np.ndarray) -> int:
@@ -100,7 +123,7 @@ class SequenceWriter:
     def _write(self, parts: list[np.ndarray]) -> None:
         ids = np.concatenate(parts)
         padding = -len(ids) % self.length
-        values = (np.pad(ids, (0, padding)), np.repeat(np.array([1, 0], np.uint8), (len(ids), padding)))
+        values = (np.pad(ids, (0, padding)), np.repeat([True, False], (len(ids), padding)))
         self.file.write_batch(pa.record_batch(
             [pa.FixedSizeListArray.from_arrays(pa.array(v), self.length) for v in values], schema=self.schema))
 
@@ -119,22 +142,21 @@ class SequenceFile:
         self.rows = self.file.get_batch(0).num_rows if self.file.num_record_batches else 1
         self.at, self.batch = -1, None
 
-    def _column(self, batch: int, name: str) -> np.ndarray:
+    def _column(self, batch: int, name: str) -> pa.Array:
         if batch != self.at:
             self.at, self.batch = batch, self.file.get_batch(batch)
-        return self.batch.column(name).flatten().to_numpy()
+        return self.batch.column(name).flatten()
 
-    def sequence(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+    def sequence(self, number: int) -> tuple[pa.Array, pa.Array]:
         """Ids and mask of one sequence."""
         batch, row = divmod(number, self.rows)
-        own = slice(row * self.length, (row + 1) * self.length)
-        return self._column(batch, "ids")[own], self._column(batch, "mask")[own]
+        return tuple(self._column(batch, name).slice(row * self.length, self.length) for name in ("ids", "mask"))
 
     def tokens(self, first: int, count: int) -> np.ndarray:
         """``count`` ids of the stream from ``first`` on, over as many sequences as they fill."""
         size, end, parts = self.rows * self.length, first + count, []
         for batch in range(first // size, -(-end // size)):
-            parts.append(self._column(batch, "ids")[max(0, first - batch * size):end - batch * size])
+            parts.append(self._column(batch, "ids").to_numpy()[max(0, first - batch * size):end - batch * size])
         return parts[0] if len(parts) == 1 else np.concatenate(parts or [np.empty(0, np.uint16)])
 
 

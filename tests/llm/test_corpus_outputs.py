@@ -13,6 +13,7 @@ from glob import glob
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from navlake.llm import resampling, source_audit, token_files
@@ -53,8 +54,8 @@ def test_token_files_hold_every_text(spark, rows, tmp_path, monkeypatch):
         file = token_files.SequenceFile(pa.memory_map(name))
         for i in range(sum(file.file.get_batch(b).num_rows for b in range(file.file.num_record_batches))):
             ids, mask = file.sequence(i)
-            assert len(ids) == len(mask) == 8 and not ids[mask == 0].any() and not ids.flags.owndata
-            tokens += int(mask.sum())
+            assert len(ids) == len(mask) == 8 and not any(ids.filter(pc.invert(mask)).to_pylist())
+            tokens += mask.true_count
     assert tokens == start
 
 
