@@ -7,7 +7,9 @@ into its own row and parsed on its own with Spark's built-in ``from_xml``;
 the rest of the document (header, fund totals) is parsed separately after
 the positions are removed.  Memory per task is therefore bound by the raw
 text, not by a parsed tree of the whole filing, and every step stays in the
-JVM.  Every leaf is read as text (so a CUSIP such as ``037833100`` stays
+JVM.  Parsing takes most of the time, so the positions of a large filing are
+dealt out to many tasks in blocks; small filings are parsed where they are
+read, and their text is never shuffled.  Every leaf is read as text (so a CUSIP such as ``037833100`` stays
 text), and repeated elements are arrays whose first element is taken, as a
 document-order reader would.  Comments and processing instructions are
 removed first.  The first ISIN and other id of a position may stand at any
@@ -87,6 +89,9 @@ POSITION_ELEMENT = r"(?s)<invstOrSec(?:\s[^>]*?)?(?:/>|>.*?</invstOrSec\s*>)"
 # A byte-order mark, comment or processing instruction; a CDATA section is matched first and kept as $1.
 NOT_CONTENT = r"(?s)(<!\[CDATA\[.*?\]\]>)|^\x{FEFF}|<!--.*?-->|<\?.*?\?>"
 XML_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
+# Filings with more characters than this are parsed by several tasks, in blocks of so many positions.
+SPREAD_FROM = 8_000_000
+BLOCK_POSITIONS = 500
 ID_SCHEMA = "struct<isin:struct<_value:string>,other:struct<_value:string,_otherDesc:string>>"
 
 
@@ -168,9 +173,14 @@ def _files(heads: DataFrame, positions: DataFrame) -> DataFrame:
             .withColumn("complete", F.coalesce(complete, F.lit(False))).drop("_broken"))
 
 
-def parse_filings(docs: DataFrame) -> ParsedFilings:
-    """Parse landed documents (``source_file``, ``xml``) into files and positions."""
-    docs = docs.withColumn("xml", F.regexp_replace("xml", NOT_CONTENT, "$1"))
+def parse_filings(docs: DataFrame, spread_from: int = SPREAD_FROM) -> ParsedFilings:
+    """Parse landed documents (``source_file``, ``xml``) into files and positions.
+
+    The positions of filings with more than ``spread_from`` characters are
+    parsed by many tasks; rows and numbering are the same.
+    """
+    size = F.length("xml")
+    docs, small, large = (_content(d) for d in (docs, docs.where(size <= spread_from), docs.where(size > spread_from)))
     root_open = r"^\s*(<!DOCTYPE[^>]*>\s*)?<edgarSubmission[\s>]"
     xml = F.col("xml")
     heads = docs.select(
@@ -178,8 +188,37 @@ def parse_filings(docs: DataFrame) -> ParsedFilings:
         F.coalesce(xml.rlike(root_open) & xml.rlike(r"</edgarSubmission\s*>\s*\z"), F.lit(False)).alias("shape_ok"),
         F.from_xml(F.regexp_replace(xml, POSITION_ELEMENT, ""), XML_SCHEMA, XML_OPTIONS).alias("doc"),
     )
-    positions = _positions(docs.select("source_file", *_name_fields()[1:], "xml"))
-    return ParsedFilings(heads, positions)
+    cut = small.select(*_filing_fields(), F.posexplode(_elements()).alias("holding_pos", "fragment"))
+    return ParsedFilings(heads, _positions(cut.unionByName(_spread(large))))
+
+
+def _content(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("xml", F.regexp_replace("xml", NOT_CONTENT, "$1"))
+
+
+def _elements() -> Column:
+    """The text of every position element, in document order."""
+    return F.regexp_extract_all(F.col("xml"), F.lit(POSITION_ELEMENT), 0)
+
+
+def _filing_fields() -> list[Column]:
+    return [F.col("source_file"), *_name_fields()[1:], F.coalesce(_report_date(), F.lit("")).alias("report_period_date")]
+
+
+def _spread(docs: DataFrame) -> DataFrame:
+    """The position elements of large filings, dealt out to as many tasks as any shuffle has.
+
+    One task finds the borders of a filing's elements and sends them on in
+    blocks that know their first number.
+    """
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = docs.select(*_filing_fields(), _elements().alias("found"))
+    starts = F.when(F.size("found") > 0, F.sequence(F.lit(0), F.size("found") - 1, F.lit(BLOCK_POSITIONS)))
+    blocks = F.transform(starts, lambda at: F.struct(at.alias("start"), F.slice("found", at + 1, BLOCK_POSITIONS).alias("elements")))
+    filing = [c for c in found.columns if c != "found"]
+    dealt = found.select(*filing, F.explode(blocks).alias("block")).repartition(tasks, "source_file", "block.start")
+    return (dealt.select(*filing, "block.start", F.posexplode("block.elements").alias("place", "fragment"))
+            .select(*filing, (F.col("start") + F.col("place")).alias("holding_pos"), "fragment"))
 
 
 def _report_date() -> Column:
@@ -192,12 +231,8 @@ def _report_date() -> Column:
     return F.when(gen != "", _first_text(parsed["repPdDate"])).otherwise(F.lit(""))
 
 
-def _positions(docs: DataFrame) -> DataFrame:
-    """Every position element of every document, numbered in document order."""
-    rows = docs.select(
-        "source_file", "cik", "series_id", "accession_number",
-        F.coalesce(_report_date(), F.lit("")).alias("report_period_date"),
-        F.posexplode(F.regexp_extract_all(F.col("xml"), F.lit(POSITION_ELEMENT), 0)).alias("holding_pos", "fragment"))
+def _positions(rows: DataFrame) -> DataFrame:
+    """The leaves of every position element (``fragment``) as text."""
     p = F.from_xml(F.col("fragment"), POSITION_SCHEMA, XML_OPTIONS)
     rows = rows.select("source_file", "cik", "series_id", "accession_number", "report_period_date", "holding_pos",
                        p.alias("p"), _first_ids(F.col("fragment")).alias("ids"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from navlake.sources import filings as X
 
 HEAD = ('<?xml version="1.0" encoding="UTF-8"?>\n<edgarSubmission xmlns="http://www.sec.gov/edgar/nport">'
@@ -173,3 +175,15 @@ def test_what_surrounds_the_root_is_no_fault(spark):
         assert rejects == [] and len(rows) == 1
         assert X.fund_info(X.parse_filings(_docs(spark, [(GOOD, whole)]))).count() == 1
     assert _ingested(spark, text + "<!-- never closed")[1] == [("malformed_xml", 0)]
+
+
+def test_a_large_filing_is_parsed_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(X, "BLOCK_POSITIONS", 4)
+    text = doc([position(name=f"Position {i}") for i in range(30)])
+    small = GOOD.replace("000001.xml", "000002.xml")
+    docs = _docs(spark, [(GOOD, text), (small, doc([position()])), ("no name", text.replace("invstOrSec", "other")), (GOOD + "x", None)])
+    whole, spread = X.parse_filings(docs), X.parse_filings(docs, spread_from=len(text) - 1)
+    for got, want in zip((*X.ingest(spread), spread.positions, X.fund_info(spread)), (*X.ingest(whole), whole.positions, X.fund_info(whole))):
+        assert got.schema == want.schema and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    tasks = spread.positions.where(F.col("source_file") == GOOD).select(F.spark_partition_id()).distinct()
+    assert tasks.count() > 1
