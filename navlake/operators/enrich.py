@@ -4,9 +4,9 @@ Each position gets its fund's ticker (from the listing), a derivative flag
 (keyword rule on name and title), a security ticker from the active CUSIP
 mapping, else the active ISIN mapping, and quality notes.
 
-Plan shape: the per-identifier lookup table is built once (active rows,
-one per identifier) and joined twice, on the normalised CUSIP and ISIN.
-Both joins are equi-joins on single keys; Spark broadcasts the lookup side
+Plan shape: all ticker sources are ranked per identifier first, which gives
+one small lookup table.  Positions join it twice, on the normalised CUSIP and
+ISIN, however many sources there are.  Both joins are equi-joins on single keys; Spark broadcasts the lookup side
 when its measured size allows (AQE) and otherwise sort-merges with skew
 splitting, since a few securities appear in very many funds.
 """
@@ -67,14 +67,6 @@ def active_mapping_rows(mappings: DataFrame) -> DataFrame:
     )
 
 
-def _lookup(active: DataFrame, kind: str, prefix: str) -> DataFrame:
-    return active.where(F.col("id_type") == kind).select(
-        F.col("id_value").alias(f"{prefix}_key"),
-        F.col("ticker").alias(f"{prefix}_ticker"),
-        F.col("is_hit").alias(f"{prefix}_hit"),
-    )
-
-
 def _missing(c: str, zero: bool) -> Column:
     v = F.col(c)
     miss = v.isNull() | (v == "") | (v == "N/A")
@@ -88,19 +80,34 @@ ENRICH_INPUT = ["source_file", "holding_pos", "cik", "series_id", "accession_num
                 "name", "title", "cusip", "isin"]
 
 
-def _fetched_tickers(fetched: DataFrame) -> DataFrame:
-    """``(kind, id_value, found)``: the ticker that the latest response gives, where it gives one."""
-    from navlake.operators.mappings import latest_results
-    return latest_results(fetched).where(F.col("new_ticker").isNotNull()).select(
-        F.lower("id_type").alias("kind"), "id_value", F.col("new_ticker").alias("found"))
+# The sources of an identifier's ticker, best first; ``ticker_source`` names them with these endings.
+STORED, DUMPED, FETCHED = 0, 1, 2
+SOURCE_ENDINGS = ["", "_dump", "_fetched"]
 
 
-def _dumped_tickers(dump: DataFrame) -> DataFrame:
-    """``(kind, id_value, found)`` of a flat dump; the length of an identifier tells its kind."""
-    value = norm_id("identifier_value")
-    kind = F.when(F.length(value) == 9, "cusip").when(F.length(value) == 12, "isin")
-    return dump.where(F.col("ticker") != "").groupBy(kind.alias("kind"), value.alias("id_value")).agg(
-        F.min("ticker").alias("found"))
+def ticker_lookup(mappings: DataFrame, dump: DataFrame | None = None, fetched: DataFrame | None = None) -> DataFrame:
+    """``id_type, id_value, source, ticker``: what the best source says of each identifier.
+
+    A stored mapping beats an older flat dump, and that a landed lookup
+    response.  A recorded miss is an answer too: its ticker is null, and the
+    sources behind it don't count.
+    """
+    from navlake.operators.mappings import latest_results
+    key = ["id_type", "id_value"]
+    lookup = active_mapping_rows(mappings).select(*key, F.lit(STORED).alias("source"), F.when(F.col("is_hit"), F.col("ticker")).alias("ticker"))
+    later = []
+    if dump is not None:  # the length of an identifier tells its kind
+        value = norm_id("identifier_value")
+        kind = F.when(F.length(value) == 9, "CUSIP").when(F.length(value) == 12, "ISIN")
+        later.append(dump.where(F.col("ticker") != "").select(kind.alias("id_type"), value.alias("id_value"), F.lit(DUMPED).alias("source"), "ticker"))
+    if fetched is not None:
+        later.append(latest_results(fetched).where(F.col("new_ticker").isNotNull()).select(
+            *key, F.lit(FETCHED).alias("source"), F.col("new_ticker").alias("ticker")))
+    for rows in later:
+        lookup = lookup.unionByName(rows)
+    if not later:
+        return lookup
+    return lookup.groupBy(*key).agg(F.min(F.struct("source", "ticker")).alias("best")).select(*key, "best.*")
 
 
 def _lookup_key(kind: str) -> Column:
@@ -111,11 +118,8 @@ def _lookup_key(kind: str) -> Column:
     return F.coalesce(F.col(f"{kind}_key"), F.concat(F.lit("none "), F.xxhash64(*POSITION_KEY).cast("string")))
 
 
-# Tier orders: which lookup wins when several give a ticker.
-TIER_ORDERS = {
-    "cache_first": ["cusip", "cusip_dump", "isin", "isin_dump", "cusip_fetched", "isin_fetched"],
-    "cusip_first": ["cusip", "cusip_dump", "cusip_fetched", "isin", "isin_dump", "isin_fetched"],
-}
+# Whether a CUSIP's fetched ticker waits for what is known of the ISIN, or comes before it.
+TIER_ORDERS = ("cache_first", "cusip_first")
 
 
 def enrich_holdings(holdings: DataFrame, mappings: DataFrame, classes: DataFrame | None,
@@ -138,7 +142,9 @@ def enrich_holdings(holdings: DataFrame, mappings: DataFrame, classes: DataFrame
     ``dump`` (identifiers and tickers of an older flat dump) and ``fetched``
     (landed lookup responses) add tiers behind the stored mappings, used only
     when the identifier has no active stored row (a recorded miss stops the
-    search).  ``order`` ('cache_first' or 'cusip_first') ranks the tiers;
+    search).  The CUSIP's ticker comes before the ISIN's; but under the
+    ``order`` 'cache_first' one that was only fetched comes after an ISIN's
+    stored or dumped one ('cusip_first' has no such exception).
     ``ticker_source`` names the winner ('cusip', 'isin', 'cusip_dump',
     'isin_dump', 'cusip_fetched', 'isin_fetched').
     """
@@ -158,38 +164,23 @@ def enrich_holdings(holdings: DataFrame, mappings: DataFrame, classes: DataFrame
         "cusip_key": F.when(usable_cusip(ck), ck),
         "isin_key": F.when(usable_isin(ik), ik),
     })
-    active = active_mapping_rows(mappings)
-    rows = rows.join(_lookup(active, "CUSIP", "c"), _lookup_key("cusip") == F.col("c_key"), "left")
-    rows = rows.join(_lookup(active, "ISIN", "i"), _lookup_key("isin") == F.col("i_key"), "left")
+    lookup = ticker_lookup(mappings, dump, fetched)
+    for kind in ("cusip", "isin"):
+        answers = lookup.where(F.col("id_type") == kind.upper()).select(
+            F.col("id_value").alias(f"{kind}_found"), F.struct("source", "ticker").alias(f"{kind}_answer"))
+        rows = rows.join(answers, _lookup_key(kind) == F.col(f"{kind}_found"), "left")
+    cusip, isin = F.col("cusip_answer"), F.col("isin_answer")
     allowed = ~F.col("is_derivative") if skip_derivatives else F.lit(True)
-    tiers = {
-        "cusip": (F.coalesce(F.col("c_hit"), F.lit(False)), F.col("c_ticker")),
-        "isin": (F.coalesce(F.col("i_hit"), F.lit(False)), F.col("i_ticker")),
-    }
-    later = {"dump": _dumped_tickers(dump) if dump is not None else None,
-             "fetched": _fetched_tickers(fetched) if fetched is not None else None}
-    later_columns: list[str] = []
-    for tier, found in later.items():
-        for kind in ("cusip", "isin") if found is not None else ():
-            name = f"{kind}_{tier}"
-            tickers = found.where(F.col("kind") == kind).select(
-                F.col("id_value").alias(f"{name}_key"), F.col("found").alias(f"{name}_ticker"))
-            rows = rows.join(tickers, _lookup_key(kind) == F.col(f"{name}_key"), "left")
-            unmapped = F.col(f"{kind[0]}_key").isNull()
-            tiers[name] = (unmapped & F.col(f"{name}_ticker").isNotNull(), F.col(f"{name}_ticker"))
-            later_columns += tickers.columns
-    chosen = [name for name in TIER_ORDERS[order] if name in tiers]
-    ticker, source = F.lit(None).cast("string"), F.lit(None).cast("string")
-    for name in reversed(chosen):
-        hit, value = tiers[name]
-        ticker = F.when(allowed & hit, value).otherwise(ticker)
-        source = F.when(allowed & hit, F.lit(name)).otherwise(source)
-    rows = rows.withColumns({
-        "ticker": ticker,
-        "ticker_source": source,
-        "cusip_mapped": F.col("c_key").isNotNull(),
-        "isin_mapped": F.col("i_key").isNotNull(),
-        "cusip_hit": F.coalesce(F.col("c_hit"), F.lit(False)),
+    by_isin = isin["ticker"].isNotNull() & (cusip["ticker"].isNull() | (
+        (F.lit(order == "cache_first") & (cusip["source"] == FETCHED) & (isin["source"] < FETCHED))))
+    found = F.when(F.coalesce(by_isin, F.lit(False)), F.struct(F.lit("isin").alias("kind"), isin["source"].alias("source"), isin["ticker"].alias("ticker"))).when(
+        cusip["ticker"].isNotNull(), F.struct(F.lit("cusip").alias("kind"), cusip["source"].alias("source"), cusip["ticker"].alias("ticker")))
+    rows = rows.withColumn("found", F.when(allowed, found)).withColumns({
+        "ticker": F.col("found.ticker"),
+        "ticker_source": F.concat("found.kind", F.get(F.array(*map(F.lit, SOURCE_ENDINGS)), F.col("found.source"))),
+        "cusip_mapped": F.coalesce(cusip["source"] == STORED, F.lit(False)),
+        "isin_mapped": F.coalesce(isin["source"] == STORED, F.lit(False)),
+        "cusip_hit": F.coalesce((cusip["source"] == STORED) & cusip["ticker"].isNotNull(), F.lit(False)),
     })
     notes = F.concat_ws(
         "; ",
@@ -198,8 +189,7 @@ def enrich_holdings(holdings: DataFrame, mappings: DataFrame, classes: DataFrame
         F.when(_missing("isin", False), F.lit("missing_isin")),
         F.when(~F.col("is_derivative") & F.col("ticker").isNull(), F.lit("missing_ticker")),
     )
-    return rows.withColumn("enrichment_notes", notes).drop("c_key", "c_ticker", "c_hit", "i_key", "i_ticker", "i_hit",
-                                                           *later_columns)
+    return rows.withColumn("enrichment_notes", notes).drop("cusip_found", "isin_found", "cusip_answer", "isin_answer", "found")
 
 
 ENRICHED_COLUMNS = ["source_file", "holding_pos", "series_id", "fund_ticker", "cusip", "isin",
