@@ -19,28 +19,47 @@ ANCHORS = """
     el los las y se del con por su para al lo no
 """.split()
 CHAIN = 2
-_ANCHOR = "\u0001"
+# Texts with fewer anchors than one in so many words get further ones, chosen by hash, all over their length.
+SPARSE = 12
+_NEXT_ANCHOR = rf" (?=\p{{L}}{{1,{max(map(len, ANCHORS))}}}+ )(?:{'|'.join(ANCHORS)})(?= )"
 
 
 def signatures(text: Column, chain: int = CHAIN) -> Column:
     """The distinct hashes of ``chain`` content words after each anchor, in order.
 
-    The start of a text counts as an anchor.  A text with fewer content words
-    has one signature, of all its words; null and empty texts have none.
+    The start of a text counts as an anchor.  In a text with few anchors every
+    fourth word or so is one too, chosen by its hash, so that the whole text
+    counts.  Null and empty texts have no signatures.
     """
-    words = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.regexp_replace(text, _ANCHOR, " ")), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    marked = F.concat(F.lit(_ANCHOR), F.regexp_replace(words, f" (?:{'|'.join(ANCHORS)})(?= )", _ANCHOR))
-    word = f"{_ANCHOR}* [^ {_ANCHOR}]+"
-    chains = F.regexp_extract_all(marked, F.lit(f"{_ANCHOR}(?=({word * chain}))"), F.lit(1))
-    chains = F.split(F.translate(F.array_join(chains, "|"), _ANCHOR, ""), r"\|")
-    own = F.when(F.trim(words) != "", F.when(chains[0] != "", chains).otherwise(F.array(words)))
-    hashes = F.transform(own, lambda c: F.lower(F.hex(F.xxhash64(c).bitwiseAND(F.lit(0xFFFFFFFF)))))
-    return F.coalesce(F.array_sort(F.array_distinct(hashes)), F.array().cast("array<string>"))
+    words = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")))
+
+    def first_words(parts: Column, i: Column, ahead: int) -> Column:
+        return F.substring_index(F.array_join(F.slice(parts, i + 1, ahead), ""), " ", chain + 1)
+    # Stretches between anchors, each word with a space before it; one may need the next ones to fill its chain.
+    between = F.filter(F.split(F.concat(words, F.lit(" ")), _NEXT_ANCHOR), lambda s: F.trim(s) != "")
+    stretches = F.transform(between, lambda s: F.rtrim(s))
+
+    def found(parts: Column) -> Column:
+        chains = F.transform(parts, lambda s, i: first_words(parts, i, chain))
+        singles = F.transform(F.split(F.substring(words, 2, 1 << 30), " "), lambda w: F.concat(F.lit(" "), w))
+        chosen = F.filter(F.transform(singles, lambda w, i: F.when(F.pmod(F.xxhash64(w), F.lit(4)) == 0, first_words(singles, i, chain))),
+                          lambda c: c.isNotNull())
+        sparse = F.size(parts) * SPARSE < F.length(words) - F.length(F.translate(words, " ", ""))
+        return F.when(F.size(parts) == 0, F.array(words)).when(sparse, F.concat(chains, chosen)).otherwise(chains)
+    # A list of one list hands the stretches on, so they are cut once.
+    own = F.flatten(F.transform(F.array(stretches), found))
+    hashes = F.transform(F.when(words != " ", own), lambda c: F.xxhash64(c).bitwiseAND(F.lit(0x7FFFFFFF)).cast("int"))
+    return F.coalesce(F.array_sort(F.array_distinct(hashes)), F.array().cast("array<int>"))
+
+
+def as_text(found: Column) -> Column:
+    """Signatures as one string."""
+    return F.array_join(F.transform(found, lambda h: F.lower(F.hex(h))), " ")
 
 
 def fingerprint(text: Column) -> Column:
-    """The signatures as one string; equal texts have equal ones."""
-    return F.array_join(signatures(text), " ")
+    """A text's signatures as one string; equal texts have equal ones."""
+    return as_text(signatures(text))
 
 
 def length_band(size: Column, least: float) -> Column:
@@ -48,16 +67,20 @@ def length_band(size: Column, least: float) -> Column:
     return F.floor(F.log(F.greatest(size, F.lit(1))) / F.lit(-1.0) / F.log(F.lit(least)))
 
 
-def likeness(left: Column, right: Column, least: float = 0.0) -> Column:
-    """The Jaccard index of two fingerprints, 0 to 1; two empty ones are alike.
+def alike(a: Column, b: Column, least: float = 0.0) -> Column:
+    """The Jaccard index of two lists of distinct signatures, 0 to 1; two empty ones are alike.
 
-    With ``least``, sets whose lengths rule that likeness out are not
+    With ``least``, lists whose lengths rule that likeness out are not
     compared and give 0.
     """
-    a, b = (F.filter(F.split(x, " "), lambda s: s != "") for x in (left, right))
     shared = F.size(F.array_intersect(a, b))
-    index = F.when(left == right, 1.0).otherwise(shared / (F.size(a) + F.size(b) - shared))
+    index = F.when(a == b, 1.0).otherwise(shared / (F.size(a) + F.size(b) - shared))
     if not least:
         return index
     apart = F.abs(length_band(F.size(a), least) - length_band(F.size(b), least)) > 1
     return F.when(apart, 0.0).otherwise(index)
+
+
+def likeness(left: Column, right: Column, least: float = 0.0) -> Column:
+    """``alike`` for two fingerprints."""
+    return alike(*(F.filter(F.split(x, " "), lambda s: s != "") for x in (left, right)), least)
