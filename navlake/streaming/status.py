@@ -1,38 +1,30 @@
 """Applying the stream of filing status events to the ledger.
 
-Each ledger key's event state is a set of max-by folds in (ts, event_id)
-order (see ``ledger.latest_event_state``), so merging the state of a new
-micro-batch into the previous state gives the same answer however the
-events are split into batches, in whatever order late events arrive, and
-however often one event is delivered.  Every batch writes a new state
-version and a new ledger version in folders named after its batch id, so
-a replayed batch rewrites its own output; the checkpoint keeps a
-restarted query from reading committed events again.
+Spark keeps the event state of each ledger key in its state store: a set of
+max-by folds in (ts, event_id) order (see ``ledger.latest_event_state``).  So
+the ledger comes out the same however the events are split into batches, in
+whatever order late events arrive, and however often one event is delivered.
+A micro-batch reads and writes only the keys that its events touch: their new
+ledger rows go to a folder named after the batch id, which a replayed batch
+rewrites.  The checkpoint holds state and progress, so a restarted query
+applies no event again; a lost state is an error.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from navlake.operators import ledger as G
 from navlake.session import exists
 
+LEDGER_DDL = ("series_id string, accession_number string, form_type string, download_status string, processing_status string,"
+              " file_paths map<string,string>, error_message string, last_processed_at timestamp, batch long")
 
-def process_batch(batch: DataFrame, ledger: DataFrame, out: str, batch_id: int) -> None:
-    """Fold one batch of events into the state and write the new ledger version.
 
-    Every batch but the first continues the state of the one before it and
-    fails when that can't be read.
-    """
-    spark = batch.sparkSession
-    state = G.latest_event_state(batch)
-    if batch_id > 0:
-        state = G.merge_event_states(spark.read.parquet(f"{out}/state/batch={batch_id - 1}"), state)
-    state.write.mode("overwrite").parquet(f"{out}/state/batch={batch_id}")
-    merged = spark.read.parquet(f"{out}/state/batch={batch_id}")
-    G.apply_status_events(ledger, merged).write.mode("overwrite").parquet(f"{out}/ledger/batch={batch_id}")
-    # The newest complete ledger version, for readers.
-    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(f"{out}/latest")
+def write_touched(state: DataFrame, ledger: DataFrame, out: str, batch_id: int) -> None:
+    """Write the new ledger rows of the keys in ``state``, what all events so far say of them."""
+    G.touched_rows(ledger, state).write.mode("overwrite").parquet(f"{out}/ledger/batch={batch_id}")
 
 
 def run_status_stream(spark: SparkSession, landing: str, pattern: str, ledger: DataFrame, out: str,
@@ -45,8 +37,9 @@ def run_status_stream(spark: SparkSession, landing: str, pattern: str, ledger: D
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    query = (reader.parquet(landing).writeStream
-             .foreachBatch(lambda df, batch_id: process_batch(df, ledger, out, batch_id))
+    state = G.latest_event_state(reader.parquet(landing))
+    query = (state.writeStream.outputMode("update")
+             .foreachBatch(lambda touched, batch_id: write_touched(touched, ledger, out, batch_id))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
@@ -54,12 +47,11 @@ def run_status_stream(spark: SparkSession, landing: str, pattern: str, ledger: D
 
 
 def current_ledger(spark: SparkSession, ledger: DataFrame, out: str) -> DataFrame:
-    """The newest ledger version written by the stream (the input ledger if none)."""
-    if not exists(spark, f"{out}/latest"):
-        empty = spark.createDataFrame([], ledger.select(*G.LEDGER_KEY).schema)
-        return G.apply_status_events(ledger, G.latest_event_state(
-            empty.selectExpr("*", "cast(null as timestamp) ts", "cast(null as long) event_id",
-                             "cast(null as string) kind", "cast(null as string) status",
-                             "cast(null as map<string,string>) file_paths", "cast(null as string) error_message")))
-    batch_id = spark.read.parquet(f"{out}/latest").first()["batch_id"]
-    return spark.read.parquet(f"{out}/ledger/batch={batch_id}")
+    """The ledger with every key as the stream wrote it last; untouched keys as they stand in ``ledger``."""
+    base = G.one_per_key(ledger).select(*G.STATUS_COLUMNS)
+    if not exists(spark, f"{out}/ledger"):
+        return base
+    written = spark.read.schema(LEDGER_DDL).parquet(f"{out}/ledger")
+    newest = written.groupBy(*G.LEDGER_KEY).agg(
+        F.max_by(F.struct(*[c for c in G.STATUS_COLUMNS if c not in G.LEDGER_KEY]), "batch").alias("row"))
+    return base.join(newest, G.LEDGER_KEY, "left_anti").unionByName(newest.select(*G.LEDGER_KEY, "row.*"))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import shutil
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import StreamingQueryException
 
 import frames
 from conftest import rows_of_spark
@@ -73,9 +75,45 @@ def test_files_landed_again_count_once_and_as_they_are_now(spark, tmp_path):
     assert land(short, empty) == ({short: ("failed", 0), padded: ("processed", 2)}, [(padded, 0), (padded, 1)])
 
 
+EVENTS = ("event_id long, series_id string, accession_number string, form_type string, ts timestamp, kind string, status string,"
+          " file_paths map<string,string>, error_message string")
+
+
+def _land_events(spark, landing: str, rows: list[tuple]) -> None:
+    """Status events made up for the test, one file for each."""
+    for number, key, day, kind, status in rows:
+        row = (number, "S1", key, "NPORT-P", dt.datetime(2025, 1, day), kind, status, None, None)
+        spark.createDataFrame([row], EVENTS).coalesce(1).write.mode("append").parquet(landing)
+
+
+def test_a_batch_writes_only_the_ledger_rows_it_touches(spark, tmp_path):
+    landing, out, checkpoint = (str(tmp_path / n) for n in ("landing", "out", "checkpoint"))
+    ledger = spark.createDataFrame(
+        [(i, "S1", key, "NPORT-P", "pending", "pending", None, None, None, None) for i, key in enumerate("abcd")],
+        "report_id long, series_id string, accession_number string, form_type string, download_status string, processing_status string,"
+        " file_paths map<string,string>, error_message string, last_processed_at timestamp, updated_at timestamp")
+
+    def run():
+        T.run_status_stream(spark, landing, "*.parquet", ledger, out, checkpoint, max_files_per_trigger=1)
+        return {r["accession_number"]: (r["download_status"], r["processing_status"]) for r in T.current_ledger(spark, ledger, out).collect()}
+
+    _land_events(spark, landing, [(1, "a", 5, "download", "downloaded"), (2, "b", 5, "download", "failed"), (3, "x", 5, "download", "failed")])
+    want = {"a": ("downloaded", "pending"), "b": ("failed", "pending"), "c": ("pending",) * 2, "d": ("pending",) * 2}
+    assert run() == want
+    # A late event, one delivered again and one for another step; the restarted stream still knows the earlier ones.
+    _land_events(spark, landing, [(4, "a", 3, "download", "failed"), (2, "b", 5, "download", "failed"), (5, "a", 6, "processing", "processed")])
+    assert run() == {**want, "a": ("downloaded", "processed")} == run()
+    written = spark.read.parquet(f"{out}/ledger").groupBy("batch").count().collect()
+    assert len(written) > 3 and all(r["count"] == 1 for r in written)
+
+
 def test_a_lost_event_state_is_an_error(spark, tmp_path):
-    events = spark.createDataFrame([], "series_id string, accession_number string, form_type string, ts timestamp,"
-                                       " event_id long, kind string, status string,"
-                                       " file_paths map<string,string>, error_message string")
-    with pytest.raises(AnalysisException):
-        T.process_batch(events, events, str(tmp_path), batch_id=3)
+    landing, out, checkpoint = (str(tmp_path / n) for n in ("landing", "out", "checkpoint"))
+    ledger = spark.createDataFrame([], EVENTS.replace("ts timestamp", "updated_at timestamp, report_id long, last_processed_at timestamp"))
+    ledger = ledger.withColumnsRenamed({"kind": "download_status", "status": "processing_status"})
+    _land_events(spark, landing, [(1, "a", 5, "download", "downloaded")])
+    T.run_status_stream(spark, landing, "*.parquet", ledger, out, checkpoint)
+    shutil.rmtree(f"{checkpoint}/state")
+    _land_events(spark, landing, [(2, "a", 6, "download", "downloaded")])
+    with pytest.raises(StreamingQueryException):
+        T.run_status_stream(spark, landing, "*.parquet", ledger, out, checkpoint)
