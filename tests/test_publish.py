@@ -94,6 +94,33 @@ def test_mapping_dump_round_trip_and_rejects(spark, tmp_path):
     assert rejected.count() == 1
 
 
+def test_a_dump_is_written_and_read_by_several_tasks(spark, tmp_path):
+    pairs = spark.range(500).selectExpr("format_string('%09d', id) AS identifier_value", "concat('T, {', id, '}') AS ticker")
+    write_documents(files.mapping_dump_fragments(pairs, files=4), str(tmp_path)).collect()
+    parts = sorted((tmp_path / files.DUMP_KEY).glob("*.json"))
+    assert len(parts) == 4 and sum(len(json.loads(p.read_text())) for p in parts) == 500
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")  # cuts files amid their lines
+    try:
+        got, rejected = files.read_mapping_dump(spark, str(tmp_path / files.DUMP_KEY))
+        assert sorted(got.select(*pairs.columns).collect()) == sorted(pairs.collect()) and rejected.count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_dumps_are_taken_only_as_whole_objects(spark, tmp_path):
+    good = {"one line": '{"A": "x", "B": "y"}', "by line": '{\n  "A": "x",\n  "B": "y"\n}\n\n', "key apart": '{"A":\n "x", "B"\n: "y"}', "bare": "\n{\n}"}
+    bad = {"cut off": '{\n"A": "x",\n"B": "y"\n', "no comma": '{\n"A": "x"\n"B": "y"\n}', "comma too many": '{\n"A": "x",\n}', "more behind": '{"A": "x"}\n{"B": "y"}',
+           "late start": '"A": "x",\n{\n"B": "y"\n}', "list": '[\n"A"\n]', "blank": " \n"}
+    for name, text in {**good, **bad}.items():
+        (tmp_path / f"{name}.json".replace(" ", "-")).write_text(text)
+    pairs, rejected = files.read_mapping_dump(spark, str(tmp_path))
+
+    def names(rows):
+        return sorted(r["file_path"].rsplit("/", 1)[1][:-5].replace("-", " ") for r in rows.collect())
+    assert names(rejected) == sorted(bad) and names(pairs) == sorted(["one line", "by line", "key apart"] * 2)
+
+
 def test_summary_document_orders_tickers_and_skips_empty(spark, tmp_path):
     summary = spark.createDataFrame(
         [("ZZZ", "n", "n", "1", "S1", "I", "2025-01-01", "a", None, 1), ("AAA", "m", "m", "1", "S2", "I",
