@@ -109,6 +109,19 @@ def validate_holdings(spark: SparkSession, root: str) -> DataFrame:
     return checked
 
 
+def audit_table_contracts(spark: SparkSession, root: str) -> DataFrame:
+    """Raw holdings, enriched holdings and the fund summary, column by column, against their declared contracts."""
+    from navlake.operators import validation as V
+    from navlake.plans.publish import ENRICHMENT_DOC_COLUMNS, RAW_DOC_COLUMNS
+    raw, classes = _t(spark, root, "holdings_raw"), _t(spark, root, "fund_classes")
+    enriched = E.enrich_holdings(raw, _t(spark, root, "id_mappings"), classes).withColumn("enrichment_datetime", F.lit(AS_OF).cast("timestamp"))
+    found = V.check_table(raw, "raw")
+    for name, table in (("enriched", enriched.select(*RAW_DOC_COLUMNS, *ENRICHMENT_DOC_COLUMNS)),
+                        ("summary", S.fund_summary(raw, classes, _t(spark, root, "registrants")))):
+        found = found.unionByName(V.check_table(table, name))
+    return found
+
+
 # ---------------------------------------------------------------- listings
 
 def series_tickers(spark: SparkSession, root: str) -> DataFrame:
@@ -706,22 +719,26 @@ def publish_latest_holdings(spark: SparkSession, root: str) -> DataFrame:
 def update_published_funds(spark: SparkSession, root: str) -> DataFrame:
     """Newly landed filings added to the stored holdings; only funds whose latest portfolio changes are published again.
 
-    Also writes the new holdings, the refused filings and the renewed summary.
+    Stored positions are read once, for the table of filings that later
+    landings only add to.  All else works on that table and the landed
+    positions, which are stored beside the earlier ones (``publish.fold_in``
+    reads both as one).  Also writes the refused filings and the renewed summary.
     """
     from navlake.plans import publish as P
     from navlake.sources import filings as X
     from navlake.sources.publish import write_documents
-    stored, classes = _t(spark, root, "holdings_raw"), _t(spark, root, "fund_classes")
+    classes = _t(spark, root, "fund_classes")
+    before = _write_table(spark, H.fund_metrics(_t(spark, root, "holdings_raw")), "stored-filings")
     parsed = _staged_filings(spark, root)
     rejects = _write_table(spark, X.ingest(parsed)[1], "refused-filings")
     landed = _write_table(spark, X.accepted_positions(parsed, rejects), "landed-holdings")
-    holdings = _write_table(spark, P.fold_in(stored, landed), "holdings")
-    renewed = _write_table(spark, P.renewed_funds(stored, holdings, landed, L.fund_tickers(classes)), "renewed-funds")
+    now = _write_table(spark, P.merge_filings(before, landed), "stored-filings")
+    renewed = _write_table(spark, P.renewed_funds(before, now, landed, L.fund_tickers(classes)), "renewed-funds")
     out = scratch_dir(spark, "published")
-    enriched = _write_table(spark, E.enrich_holdings(holdings.join(renewed, "source_file", "left_semi"),
+    enriched = _write_table(spark, E.enrich_holdings(landed.join(renewed, "source_file", "left_semi"),
                                                      _t(spark, root, "id_mappings"), classes), "renewed-holdings")
     _write_table(spark, P.publish_latest(enriched, out, AS_OF), "publish-status")
-    summary = _write_table(spark, S.fund_summary(holdings, classes, _t(spark, root, "registrants")), "fund-summary")
+    summary = _write_table(spark, S.summarize_filings(now, classes, _t(spark, root, "registrants")), "fund-summary")
     _write_table(spark, write_documents(S.summary_fragments(summary, AS_OF), out), "publish-status")
     return renewed
 

@@ -1,11 +1,14 @@
 """Integrity audit of the catalog tables, whose file formats enforce no constraints.
 
-Each check is a grouped count or a filter over one table; the results are
-unioned into one violations table (check, subject, count).
+Every row names the rules that it takes part in, each with the value that must
+be unique, short or known there.  So each table is read once, whatever the
+number of rules, and one count over all these keys finds the violations.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,36 +26,35 @@ LENGTH_LIMITS = (
 )
 
 
-def _violations(df: DataFrame, check: str, subject: Column, count: Column) -> DataFrame:
-    return df.select(F.lit(check).alias("check"), subject.cast("string").alias("subject"),
-                     count.cast("long").alias("count"))
+def _key(check: str, subject: Column, when: Column | None = None, least: int = 1, excuses: bool = False) -> Column:
+    """A row's part in a rule: its subject breaks the rule when ``least`` rows name it and none excuses it."""
+    key = F.struct(F.lit(check).alias("check"), subject.cast("string").alias("subject"), F.lit(least).alias("least"), F.lit(excuses).alias("excuses"))
+    return key if when is None else F.when(when, key)
+
+
+def _keys(table: DataFrame, name: str, *rules: Column) -> DataFrame:
+    too_long = [_key("too_long", F.concat(F.lit(f"{t}.{column}|"), F.coalesce(F.col(row_id).cast("string"), F.lit(""))), F.length(column) > limit)
+                for t, column, row_id, limit in LENGTH_LIMITS if t == name]
+    return table.select(F.explode(F.array_compact(F.array(*rules, *too_long))).alias("k")).select("k.*")
 
 
 def audit_constraints(registrants: DataFrame, mappings: DataFrame, ledger: DataFrame,
                       classes: DataFrame) -> DataFrame:
     """One row per violation: duplicate keys, two active mappings, bad types, orphans, over-long values."""
-    dup_keys = ledger.groupBy("series_id", "accession_number", "form_type").agg(F.count(F.lit(1)).alias("n")) \
-        .where("n > 1")
-    out = _violations(dup_keys, "duplicate_ledger_key",
-                      F.concat_ws("|", "series_id", "accession_number", "form_type"), F.col("n"))
-    active = mappings.where(F.col("end_date").isNull()).groupBy(
-        F.upper("identifier_type").alias("t"), norm_id("identifier_value").alias("v")).agg(
-        F.count(F.lit(1)).alias("n")).where("n > 1")
-    out = out.unionByName(_violations(active, "two_active_mappings", F.concat_ws("|", "t", "v"), F.col("n")))
-    bad_type = mappings.where(~F.coalesce(F.col("identifier_type").isin("CUSIP", "ISIN"), F.lit(False)))
-    out = out.unionByName(_violations(bad_type, "bad_identifier_type", F.col("mapping_id"), F.lit(1)))
-    dup_issuer = registrants.groupBy(pad_cik("cik").alias("cik")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    out = out.unionByName(_violations(dup_issuer, "duplicate_issuer", F.col("cik"), F.col("n")))
-    listed = classes.select("series_id").distinct()
-    orphans = ledger.join(listed, "series_id", "left_anti").groupBy("series_id").agg(F.count(F.lit(1)).alias("n"))
-    out = out.unionByName(_violations(orphans, "orphan_series", F.col("series_id"), F.col("n")))
-    frames = {"id_mappings": mappings, "registrants": registrants, "fund_classes": classes, "filing_ledger": ledger}
-    for table, column, row_id, limit in LENGTH_LIMITS:
-        long_rows = frames[table].where(F.length(column) > limit)
-        subject = F.concat(F.lit(f"{table}.{column}|"), F.col(row_id).cast("string"))
-        grouped = long_rows.groupBy(subject.alias("subject")).agg(F.count(F.lit(1)).alias("n"))
-        out = out.unionByName(_violations(grouped, "too_long", F.col("subject"), F.col("n")))
-    return out
+    mapped = F.concat_ws("|", F.upper("identifier_type"), norm_id("identifier_value"))
+    known_type = F.coalesce(F.col("identifier_type").isin("CUSIP", "ISIN"), F.lit(False))
+    keys = [
+        _keys(ledger, "filing_ledger",
+              _key("duplicate_ledger_key", F.concat_ws("|", "series_id", "accession_number", "form_type"), least=2),
+              _key("orphan_series", F.col("series_id"))),
+        _keys(classes, "fund_classes", _key("orphan_series", F.col("series_id"), excuses=True)),
+        _keys(mappings, "id_mappings", _key("two_active_mappings", mapped, F.col("end_date").isNull(), least=2),
+              _key("bad_identifier_type", F.col("mapping_id"), ~known_type)),
+        _keys(registrants, "registrants", _key("duplicate_issuer", pad_cik("cik"), least=2)),
+    ]
+    counted = reduce(DataFrame.unionByName, keys).groupBy("check", "subject").agg(
+        F.count("*").alias("count"), F.max("least").alias("least"), F.bool_or("excuses").alias("excused"))
+    return counted.where("count >= least and not excused").select("check", "subject", "count")
 
 
 def _too_long_sql() -> str:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import frames
 from navlake.operators import portfolios as O
 from navlake.operators import validation as V
+from navlake.operators.holdings import fund_metrics
 from navlake.plans import publish as P
 
 
@@ -54,5 +57,17 @@ def test_folded_filings_renew_only_their_funds(spark):
     both = P.fold_in(stored, landed)
     assert both.where("source_file = 'f1'").count() == 1
     assert [tuple(r) for r in P.renewed_funds(stored, both, landed, tickers).collect()] == [("TWO", "S2", "f5", "2024-09-30", "f4", 2, None)]
+    filings = P.merge_filings(fund_metrics(stored), landed)
+    assert sorted(filings.collect()) == sorted(fund_metrics(both).collect()) == sorted(P.merge_filings(filings, landed).collect())
+    assert P.renewed_funds(fund_metrics(stored), filings, landed, tickers).count() == 1
     again = P.fold_in(both, landed)
     assert again.exceptAll(both).count() == both.exceptAll(again).count() == 0
+
+
+def test_columns_are_checked_against_a_contract(spark):
+    rows = frames.holdings(spark, [dict(balance="1e999", title=None), dict(balance="1e999", title=None), dict(value_usd="x", lei=None)])
+    same = rows.withColumn("holding_pos", F.lit(0).cast("long")).drop("units")
+    got = {r["column_name"]: (r["status"], r["invalid_rows"]) for r in V.check_table(same, "raw").collect()}
+    assert got["balance"] == got["title"] == got["value_usd"] == ("invalid", 1) and got["lei"] == ("ok", 0)
+    assert got["units"] == ("missing", 0) and got["holding_pos"] == ("extra", 0) and len(got) == len(same.columns) + 1
+    assert {r["status"] for r in V.check_table(same.limit(0), "raw").collect()} == {"ok", "missing", "extra"}
