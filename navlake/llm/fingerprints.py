@@ -19,9 +19,15 @@ ANCHORS = """
     el los las y se del con por su para al lo no
 """.split()
 CHAIN = 2
-# Texts with fewer anchors than one in so many words get further ones, chosen by hash, all over their length.
-SPARSE = 12
-_NEXT_ANCHOR = rf" (?=\p{{L}}{{1,{max(map(len, ANCHORS))}}}+ )(?:{'|'.join(ANCHORS)})(?= )"
+# Texts with fewer anchors than one in so many characters get further ones, chosen by hash, all over their length.
+SPARSE = 72
+_MARK = "\u0001"
+
+
+def _anchor_pattern() -> str:
+    """One of the anchors with a space before it; the first letter decides which are tried."""
+    letters = {a[0]: [b[1:] for b in ANCHORS if b[0] == a[0]] for a in ANCHORS}
+    return f" (?:{'|'.join(f'{first}(?:{"|".join(rest)})' for first, rest in letters.items())})(?= )"
 
 
 def signatures(text: Column, chain: int = CHAIN) -> Column:
@@ -29,26 +35,26 @@ def signatures(text: Column, chain: int = CHAIN) -> Column:
 
     The start of a text counts as an anchor.  In a text with few anchors every
     fourth word or so is one too, chosen by its hash, so that the whole text
-    counts.  Null and empty texts have no signatures.
+    counts.  A text of anchors alone has one signature; null and empty texts
+    have none.
     """
-    words = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")))
-
-    def first_words(parts: Column, i: Column, ahead: int) -> Column:
-        return F.substring_index(F.array_join(F.slice(parts, i + 1, ahead), ""), " ", chain + 1)
-    # Stretches between anchors, each word with a space before it; one may need the next ones to fill its chain.
-    between = F.filter(F.split(F.concat(words, F.lit(" ")), _NEXT_ANCHOR), lambda s: F.trim(s) != "")
-    stretches = F.transform(between, lambda s: F.rtrim(s))
-
-    def found(parts: Column) -> Column:
-        chains = F.transform(parts, lambda s, i: first_words(parts, i, chain))
-        singles = F.transform(F.split(F.substring(words, 2, 1 << 30), " "), lambda w: F.concat(F.lit(" "), w))
-        chosen = F.filter(F.transform(singles, lambda w, i: F.when(F.pmod(F.xxhash64(w), F.lit(4)) == 0, first_words(singles, i, chain))),
-                          lambda c: c.isNotNull())
-        sparse = F.size(parts) * SPARSE < F.length(words) - F.length(F.translate(words, " ", ""))
-        return F.when(F.size(parts) == 0, F.array(words)).when(sparse, F.concat(chains, chosen)).otherwise(chains)
-    # A list of one list hands the stretches on, so they are cut once.
-    own = F.flatten(F.transform(F.array(stretches), found))
-    hashes = F.transform(F.when(words != " ", own), lambda c: F.xxhash64(c).bitwiseAND(F.lit(0x7FFFFFFF)).cast("int"))
+    words = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+    marked = F.concat(F.lit(_MARK), F.regexp_replace(words, _anchor_pattern(), _MARK))
+    word = f" [^ {_MARK}]++"
+    chains = F.regexp_extract_all(marked, F.lit(f"{_MARK}(?=({word}(?:{_MARK}*+{word}){{0,{chain - 1}}}))"), F.lit(1))
+    chains = F.array_remove(F.split(F.translate(F.array_join(chains, "|"), _MARK, ""), r"\|"), "")
+
+    def chosen(own: Column) -> Column:
+        picked = F.transform(own, lambda w, i: F.when(F.pmod(F.xxhash64(w), F.lit(4)) == 0, F.array_join(F.slice(own, i + 1, chain), " ")))
+        return F.filter(picked, lambda c: c.isNotNull())
+
+    def complete(own: Column) -> Column:
+        more = F.flatten(F.transform(F.array(F.split(F.trim(words), " +")), chosen))
+        return F.when(F.size(own) * SPARSE >= F.length(text), own).when(F.trim(words) == "", own).when(
+            F.size(own) == 0, F.array(words)).otherwise(F.concat(own, more))
+    # As items of a list, the chains and words are found once and then looked at several times.
+    own = F.flatten(F.transform(F.array(chains), complete))
+    hashes = F.transform(own, lambda c: F.xxhash64(c).bitwiseAND(F.lit(0x7FFFFFFF)).cast("int"))
     return F.coalesce(F.array_sort(F.array_distinct(hashes)), F.array().cast("array<int>"))
 
 
