@@ -28,15 +28,17 @@ NAMED = {
 # Stands alone or after "name=", but isn't part of an address, a path or a file name.
 _BARE = r"""(?:(?<![\w+/.=?&%#@~-])|(?<==)(?<=(?:^|[\s"'])\w{1,40}=))(?!//)(?<!:(?=\d{1,5}/))"""
 _HAS = "".join(rf"(?=[A-Za-z0-9+/_-]*{c})" for c in ("[a-z]", "[A-Z]", "[0-9]"))
+# "login: https://..." names a page, not a user or a pass phrase.
+_NO_ADDRESS = r"(?![a-z]+:(?:[a-z]+:)?//)"
 WEAK = {
-    "identifier": (r"""(?i)\b(user|username|login|account|client_?id|access_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@+/_.-]+)""", 2, 3),
-    "phrase": (r"""(?i)\b(pass|pwd|pin|passphrase|credentials?|auth)["']?\x20*[:=]\x20*["']?([^\s"']+)""", 2, 4),
+    "identifier": (rf"""(?i)\b(user|username|login|account|client_?id|access_?id)["']?\x20*[:=]\x20*["']?{_NO_ADDRESS}([A-Za-z0-9@+/_.-]+)""", 2, 3),
+    "phrase": (rf"""(?i)\b(pass|pwd|pin|passphrase|credentials?|auth)["']?\x20*[:=]\x20*["']?{_NO_ADDRESS}([^\s"']+)""", 2, 4),
     "endpoint": (r"""(?i)\b(https?|jdbc:[a-z]+|postgres(ql)?|mysql|mongodb|redis|amqp|s?ftp|ssh)://[^\s"'<>]+""", 0, 10),
     "access_key": (r"""(?i)(?<!secret[_-]?)access[_-]?key(?:[_-]?id)?["']?[\x20\t]*[:=][\x20\t]*["']?([^\s"'<>]+)""", 1, 8),
     "mixed": (_BARE + r"(?=[A-Za-z0-9+/_-]{30})" + _HAS + r"[A-Za-z0-9+/_-]++={0,2}+(?!\.\w)", 0, 30),
 }
 KINDS = {**BASE, **NAMED, **WEAK}
-# The parts of which one must start within REACH characters of a weak part for it to count.
+# The parts of which one must start within REACH characters of a weak part, and not overlap it, for it to count.
 PARTNERS = {
     "identifier": ("assign", "phrase", "secret_key", "access_key", "mixed"),
     "phrase": ("access", "identifier", "endpoint"),
@@ -76,16 +78,18 @@ def linked_parts(parts: DataFrame) -> DataFrame:
     """The weak ones of ``parts`` that have a counterpart within reach.
 
     An interval join over cells as wide as the reach: a counterpart lies in
-    the same cell or a neighbouring one, of which only the first and last
-    start matter.  So every part meets a few rows, however many are near.
+    the same cell or a neighbouring one.  Matches of one kind don't overlap,
+    so a cell holds few of them, and every part meets a few rows, however
+    many are near.  A match of another kind over the same characters is no
+    counterpart: a value doesn't support itself.
     """
-    cells = parts.groupBy("key", F.col("kind").alias("partner"), F.floor(F.col("start") / REACH).alias("cell")).agg(
-        F.min("start").alias("first"), F.max("start").alias("last"))
-    partners = F.coalesce(*(F.when(F.col("kind") == kind, F.array(*map(F.lit, others))) for kind, others in PARTNERS.items()))
     cell = F.floor(F.col("start") / REACH)
+    cells = parts.groupBy("key", F.col("kind").alias("partner"), cell.alias("cell")).agg(F.collect_set(F.struct("start", "end")).alias("places"))
+    partners = F.coalesce(*(F.when(F.col("kind") == kind, F.array(*map(F.lit, others))) for kind, others in PARTNERS.items()))
     asked = (parts.where(F.col("kind").isin(*WEAK)).withColumn("partner", F.explode(partners))
              .withColumn("cell", F.explode(F.sequence(cell - 1, cell + 1))))
-    near = (F.col("first") <= F.col("start") + REACH) & (F.col("last") >= F.col("start") - REACH)
+    near = F.exists("places", lambda other: (F.abs(other["start"] - F.col("start")) <= REACH)
+                    & ((other["end"] <= F.col("start")) | (other["start"] >= F.col("end"))))
     return asked.join(cells, ["key", "partner", "cell"]).where(near).select("key", "kind", "start", "end").distinct()
 
 
