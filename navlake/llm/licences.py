@@ -29,6 +29,10 @@ SENTENCES = {
     "bsd-binary": ["Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."],
     "bsd-names": ["Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."],
     "isc-grant": [f"Permission to use, copy, modify, and{x} distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies." for x in ("", "/or")],
+    "apache-title": ["Apache License"],
+    "january-2004": ["Version 2.0, January 2004"],
+    "mpl-title": ["Mozilla Public License Version 2.0"],
+    "cc0-title": ["CC0 1.0 Universal", "Creative Commons CC0 1.0 Universal", "CC0 1.0 Universal (CC0 1.0) Public Domain Dedication"],
     "mpl-notice": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "gpl-title": ["GNU GENERAL PUBLIC LICENSE"],
     "lgpl-title": ["GNU LESSER GENERAL PUBLIC LICENSE"],
@@ -40,7 +44,12 @@ SENTENCES = {
     "cc-by-nc-4": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "cc-by-4": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
 }
-# licence: the sentences that must follow one another, others in between allowed; of rules that start alike the first that fits holds.
+# Parts of known sentences that differ from text to text, normalised, and what stands for them in the table above.
+VARIABLE = {
+    r"^neither the names? of .+? nor the names of (?:its|the|their|any) contributors may": "neither the name of the copyright holder nor the names of its contributors may",
+}
+# licence: the sentences that must follow one another, others in between allowed.  Of rules that start alike, the first that fits holds from
+# one such start to the next.
 RULES = [
     ("MIT", ["mit-grant", "mit-keep", "as-is"]),
     ("MIT", ["mit-notice"]),
@@ -53,6 +62,9 @@ RULES = [
     ("CC-BY-4.0", ["cc-by-4"]),
     ("ISC", ["isc-grant"]),
     ("MPL-2.0", ["mpl-notice"]),
+    ("Apache-2.0", ["apache-title", "january-2004"]),
+    ("MPL-2.0", ["mpl-title"]),
+    ("CC0-1.0", ["cc0-title"]),
     ("GPL-2.0-only", ["gpl-title", "june-1991"]),
     ("GPL-3.0-only", ["gpl-title", "june-2007"]),
     ("LGPL-2.1-only", ["lgpl-title", "february-1999"]),
@@ -84,15 +96,19 @@ for _code, _kind, _versions in (("GPL", "", ("2.0", "3.0")), ("LGPL", "lesser ",
                 for _end in _ends]
 # What stands before and after the name in a notice.
 NOTICE = (r"^(?:(?:this|the|all) (?:[^ ]+ ){1,5}?(?:is|are) )?(?:dual |also |made |free software )*(?:licen[sc]ed|released|distributed|published|available|provided)"
-          r" under (?:the )?(?:terms of )?(?:the )?(.+?)(?: licen[sc]e)?(?: (?:see|as found in) .*)?$")
+          r" under (?:the )?(?:terms of )?(?:the |an? )?(.+?)(?: licen[sc]e)?(?: (?:see|as found in) .*)?$")
+# The line that heads the terms of a Creative Commons licence.
+TERMS = r"^(creative commons .+) public license$"
 GNU = (r"^(?:this [^ ]+ is free software )?you can redistribute it and or modify it under the terms of the (gnu (?:lesser |affero )?general public license)"
        r" as published by the free software foundation (?:either )?(version [0-9 ]+) of the license( or at your option any later version)?$")
 _ID = r"\(*[A-Za-z0-9.-]*[A-Za-z0-9+]\)*"
 SPDX = rf"SPDX-License-Identifier:[\x20\t]*({_ID}(?:[\x20\t]+(?:AND|OR|WITH)[\x20\t]+{_ID})*)"
 # Every known sentence has one of these words; other texts need no splitting.
-HINT = r"(?i)licen[cs]e|licensed|permission|redistribution|warranty|copyright|(?:released|distributed|published|available|provided)\s+under"
-# The point of "v. 2.0" ends no sentence.
-END = r"(?<=[.!?:])(?<!\b[vV]\.)[^\p{L}\p{N}\s]*\s+"
+HINT = r"(?i)licen[cs]e|\bCC0\b|licensed|permission|redistribution|warranty|copyright|(?:released|distributed|published|available|provided)\s+under"
+# The points of "v. 2.0" and of "Example Inc. nor" end no sentence; a line break that is left does.
+END = r"[\r\n]+|(?<=[.!?:])(?<!\b[vV]\.)[^\p{L}\p{N}\s]*+\s++(?!nor\b)"
+# A line break inside a paragraph, with the comment signs after it.
+WRAP = r"(?:\r\n|[\r\n])[^\p{L}\p{N}\r\n]*+(?=[\p{L}\p{N}])"
 
 
 # Marks the identifiers of notices that name a licence.
@@ -104,17 +120,19 @@ def normalise(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
 
 
-def sentence_ids(text: Column, end: str) -> Column:
+def sentence_ids(text: Column) -> Column:
     """The identifiers of the known sentences of a text, in order."""
     known = F.create_map(*(x for name, texts in SENTENCES.items() for t in texts for x in (normalise(F.lit(t)), F.lit(name))))
     names = F.create_map(*(F.lit(x) for name, texts in NAMES.items() for t in texts for x in (t, f"{NAMED}{name}")))
 
     def identify(words: Column) -> Column:
+        for pattern, usual in VARIABLE.items():
+            words = F.regexp_replace(words, pattern, usual)
         gnu = F.regexp_replace(words, GNU, "$1 $2$3")
         named = F.when(words.contains(" under ") | words.rlike("^[^ ]+ under "), F.try_element_at(
             names, F.when(gnu != words, gnu).otherwise(F.regexp_extract(words, NOTICE, 1))))
-        return F.coalesce(F.try_element_at(known, words), named)
-    return F.array_compact(F.transform(F.transform(F.split(text, end), normalise), identify))
+        return F.coalesce(F.try_element_at(known, words), named, F.try_element_at(names, F.regexp_extract(words, TERMS, 1)))
+    return F.array_compact(F.transform(F.transform(F.split(text, END), normalise), identify))
 
 
 def spdx_licences(text: Column) -> Column:
@@ -123,15 +141,21 @@ def spdx_licences(text: Column) -> Column:
     return F.array_distinct(F.filter(terms, lambda t: t != ""))
 
 
-def matched_rules(ids: Column) -> Column:
+def rule_matches(ids: Column, rules: list[tuple[str, list[str]]]) -> Column:
+    """The licences of ``rules``, which start alike, in a sequence of sentences: at most one from each start to the next."""
     line = F.concat(F.lit(" "), F.array_join(ids, " "), F.lit(" "))
-    fits = [line.rlike(" " + " (?:[^ ]+ )*?".join(sentences) + " ") for _, sentences in RULES]
-    found = []
-    for i, (name, sentences) in enumerate(RULES):
-        earlier = [fits[k] for k in range(i) if RULES[k][1][0] == sentences[0]]
-        found.append(F.when(fits[i] & ~F.greatest(F.lit(False), F.lit(False), *earlier), F.lit(name)))
-    named = F.transform(F.filter(ids, lambda i: i.startswith(NAMED)), lambda i: F.substring(i, len(NAMED) + 1, 100))
-    return F.array_union(F.array_compact(F.array(*found)), named)
+    first = lambda block: F.coalesce(*(F.when(block.rlike(" " + " (?:[^ ]+ )*?".join(sentences) + " "), F.lit(name)) for name, sentences in rules))
+    return F.array_compact(F.transform(F.split(line, f"(?= {rules[0][1][0]} )"), lambda block: first(F.concat(block, F.lit(" ")))))
+
+
+def matched_rules(joined: Column, lines: Column) -> Column:
+    """The licences in the sentences of joined lines and, for rules that find none there, in the lines as they stand."""
+    groups: dict[str, list[tuple[str, list[str]]]] = {}
+    for name, sentences in RULES:
+        groups.setdefault(sentences[0], []).append((name, sentences))
+    found = [F.when(F.size(rule_matches(joined, rules)) > 0, rule_matches(joined, rules)).otherwise(rule_matches(lines, rules)) for rules in groups.values()]
+    named = F.transform(F.filter(F.concat(lines, joined), lambda i: i.startswith(NAMED)), lambda i: F.substring(i, len(NAMED) + 1, 100))
+    return F.array_distinct(F.concat(*found, named))
 
 
 def find_licences(documents: DataFrame) -> DataFrame:
@@ -145,9 +169,9 @@ def find_licences(documents: DataFrame) -> DataFrame:
     hinted = F.when(F.col("text").rlike(HINT), F.col("text"))
     none = F.array().cast("array<string>")
     ids = documents.select("doc_id", hinted.alias("text")).select(
-        "doc_id", F.coalesce(spdx_licences(F.col("text")), none).alias("spdx"), F.coalesce(sentence_ids(F.col("text"), rf"[\r\n]+|{END}"), none).alias("lines"),
-        F.coalesce(sentence_ids(F.regexp_replace("text", r"[\r\n]+[^\p{L}\p{N}\r\n]*", " "), END), none).alias("joined"))
-    return ids.select("doc_id", F.array_union(F.array_union(matched_rules(F.col("lines")), matched_rules(F.col("joined"))), "spdx").alias("licences"),
+        "doc_id", F.coalesce(spdx_licences(F.col("text")), none).alias("spdx"), F.coalesce(sentence_ids(F.col("text")), none).alias("lines"),
+        F.coalesce(sentence_ids(F.regexp_replace("text", WRAP, " ")), none).alias("joined"))
+    return ids.select("doc_id", F.array_union(matched_rules(F.col("joined"), F.col("lines")), "spdx").alias("licences"),
                       F.array_union("lines", "joined").alias("sentences"))
 
 
