@@ -1,7 +1,7 @@
 """Replaces personal numbers, dates and addresses by pseudonyms of the same format.
 
-A value that passes the checks of its kind (a payment card's check digit, a
-real date, an address of four bytes) goes through a keyed Feistel network over
+A value that passes the checks of its kind (the check digits of a payment card
+or bank account, a real date, an address of four bytes) goes through a keyed Feistel network over
 the values of that very format.  The network is a permutation: equal values
 get equal pseudonyms in all documents, different ones stay different, and what
 comes out passes the same checks.  Everything is built from DataFrame functions.
@@ -18,11 +18,24 @@ ROUNDS = 8
 # Candidates, the more special first.  Possessive and bounded parts keep long runs of letters or digits linear.
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 DATE = r"(?<![\p{L}\p{N}./-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\p{L}\p{N}/-])"
+ACCOUNT = r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[A-Z0-9]{1,3})?+(?![\p{L}\p{N}])"
+SOCIAL = r"(?<![\p{L}\p{N}-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\p{L}\p{N}-])"
 ADDRESS = r"(?<![\p{L}\p{N}.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d|\p{L})"
 CARD = r"(?<![\p{L}\p{N}+.-])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])"
 PHONE = (r"(?<![\p{L}\p{N}+])\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?![\p{L}\p{N}])"
          r"|(?<![\p{L}\p{N}+])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\p{L}\p{N}])")
-ANY = "|".join((EMAIL, DATE, ADDRESS, CARD, PHONE))
+ANY = "|".join((EMAIL, ACCOUNT, SOCIAL, DATE, ADDRESS, CARD, PHONE))
+# Country codes of telephone numbers: those of one and two digits, else three.
+COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+# Digits and letters by script, as the first code point and the number of them; each stays within its line.
+SCRIPTS = {
+    "digits": (0x30, 10), "Latin capitals": (0x41, 26), "Latin": (0x61, 26),
+    "accented capitals": (0xC0, 23), "further accented capitals": (0xD8, 7), "accented": (0xDF, 24), "further accented": (0xF8, 8),
+    "extended Latin": (0x100, 336), "Greek capitals": (0x391, 17), "further Greek capitals": (0x3A3, 7), "Greek": (0x3AC, 35),
+    "Cyrillic capitals": (0x400, 48), "Cyrillic": (0x430, 48), "Armenian": (0x561, 38), "Hebrew": (0x5D0, 27), "Arabic": (0x620, 43),
+    "Devanagari": (0x904, 54), "Thai": (0xE01, 48), "Georgian": (0x10D0, 43), "Hiragana": (0x3041, 86), "Katakana": (0x30A1, 90),
+    "Han": (0x4E00, 20992), "Hangul": (0xAC00, 11172),
+}
 # Dates from 1901 to 2099: 72,684 days, 108 times 673.
 FIRST_DAY, DAYS = "1901-01-01", (108, 673)
 
@@ -81,9 +94,39 @@ def _card(value: Column, key: str) -> Column:
     return F.when(check_digit(payload) == F.right(digits, F.lit(1)), fill_digits(value, F.concat(new, check_digit(new)))).otherwise(value)
 
 
+def check_pair(country: Column, account: Column) -> Column:
+    """The two digits after the country that make a bank account number valid."""
+    rest = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), lambda rest, c: F.when(
+        c.rlike("^[A-Z]$"), (rest * 100 + F.ascii(c) - 55) % 97).otherwise((rest * 10 + F.coalesce(c.try_cast("int"), F.lit(0))) % 97))
+    return F.lpad((98 - rest).cast("string"), 2, "0")
+
+
+def _account(value: Column, key: str) -> Column:
+    """An international bank account number: country, bank letters and grouping stay, the check digits fit again."""
+    country, checks = F.substring(value, 1, 2), F.substring(value, 3, 2)
+    rest = F.substring(value, F.lit(5), F.length(value))
+    plain = lambda text: F.replace(text, F.lit(" "), F.lit(""))
+    new = fill_digits(rest, permute_digits(F.regexp_replace(rest, "[^0-9]", ""), key, "account"))
+    valid = (check_pair(country, plain(rest)) == checks) & (F.length(F.regexp_replace(rest, "[^0-9]", "")) >= 2)
+    return F.when(valid, F.concat(country, check_pair(country, plain(new)), new)).otherwise(value)
+
+
+def _social(value: Column, key: str) -> Column:
+    """A social security number moved among those that can be issued: areas 001 to 899 without 666, groups from 01, serials from 0001."""
+    area, group, serial = (F.substring(value, at, n).try_cast("int") for at, n in ((1, 3), (5, 2), (8, 4)))
+    left = (area - F.when(area > 666, 2).otherwise(1)) * 99 + group - 1
+    new = permute(left, serial - 1, (F.lit(898 * 99), F.lit(9999)), key, F.lit("social"))
+
+    def write(pair: Column) -> Column:
+        place = F.floor(pair["a"] / 99).cast("int") + 1
+        return F.concat_ws("-", *(F.lpad(x.cast("string"), n, "0") for x, n in (
+            (F.when(place >= 666, place + 1).otherwise(place), 3), (pair["a"] % 99 + 1, 2), (pair["b"] + 1, 4))))
+    return F.transform(F.array(new), write)[0]
+
+
 def _phone(value: Column, key: str) -> Column:
     """The country code stays."""
-    country = F.regexp_extract(value, r"^(?:\+\d{1,3}(?=[ .(-]))?", 0)
+    country = F.regexp_extract(value, rf"^(?:{COUNTRY})?", 0)
     rest = F.substring(value, F.length(country) + 1, F.length(value))
     return F.concat(country, fill_digits(rest, permute_digits(F.regexp_replace(rest, "[^0-9]", ""), key, "phone")))
 
@@ -108,11 +151,11 @@ def _date(value: Column, key: str) -> Column:
 
 
 def _letters(half: Column, noise: Column) -> Column:
-    """Each letter a-z or A-Z and each digit moved within its kind by the noise."""
+    """Each letter and digit moved within its script by the noise; other characters stay."""
     def move(c: Column, i: Column) -> Column:
-        by = F.conv(F.substring(noise, 2 * (i % 32) + 1, F.lit(2)), 16, 10).cast("int")
-        return F.coalesce(*(F.when(c.rlike(kind), F.chr(F.lit(first) + (F.ascii(c) - first + by) % size))
-                            for kind, first, size in (("^[0-9]$", 48, 10), ("^[a-z]$", 97, 26), ("^[A-Z]$", 65, 26))), c)
+        by, code = F.conv(F.substring(noise, 2 * (i % 32) + 1, F.lit(2)), 16, 10).cast("int"), F.ascii(c)
+        new = F.coalesce(*(F.when(code.between(first, first + size - 1), first + (code - first + by) % size) for first, size in SCRIPTS.values()))
+        return F.coalesce(F.decode(F.unhex(F.lpad(F.hex(new), 8, "0")), "UTF-32"), c)
     return F.array_join(F.transform(F.split(half, ""), move), "")
 
 
@@ -132,6 +175,7 @@ def _email(value: Column, key: str) -> Column:
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of a candidate, or the candidate itself if it fails the checks of its kind."""
     return (F.when(value.contains("@"), _email(value, key)).when(value.rlike(f"^(?:{ADDRESS})$"), _address(value, key))
+            .when(value.rlike("^[A-Z]"), _account(value, key)).when(value.rlike(f"^(?:{SOCIAL})$"), _social(value, key))
             .when(value.rlike(f"^(?:{DATE})$"), _date(value, key)).when(value.rlike(f"^(?:{CARD})$"), _card(value, key))
             .otherwise(_phone(value, key)))
 
