@@ -91,6 +91,24 @@ def active_share(spark: SparkSession, root: str, benchmark: str = "S000000417")
     return O.active_share(_t(spark, root, "holdings_raw"), benchmark)
 
 
+def similar_funds(spark: SparkSession, root: str) -> DataFrame:
+    """The five other funds whose latest portfolios overlap most with each fund's."""
+    from navlake.operators import portfolios as O
+    return O.similar_funds(_t(spark, root, "holdings_raw"), n=5)
+
+
+def fund_exposures(spark: SparkSession, root: str) -> DataFrame:
+    """Each latest portfolio by asset and issuer category, country, currency and fair value level."""
+    from navlake.operators import portfolios as O
+    return O.fund_exposures(_t(spark, root, "holdings_raw"))
+
+
+def security_master(spark: SparkSession, root: str) -> DataFrame:
+    """Every security with all its identifiers and tickers, and whether the tickers conflict."""
+    from navlake.operators import securities as I
+    return I.security_master(_t(spark, root, "holdings_raw"), _t(spark, root, "id_mappings"))
+
+
 def validate_holdings(spark: SparkSession, root: str) -> DataFrame:
     """Stored holdings checked filing by filing.
 
@@ -281,6 +299,40 @@ def reconcile_net_assets(spark: SparkSession, root: str) -> DataFrame:
     return X.reconcile_net_assets(X.ingest(parsed)[0], X.fund_info(parsed))
 
 
+def check_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each landed filing belongs to the fund it was landed for."""
+    from navlake.sources import filings as X
+    docs = _t(spark, root, "nport_docs")
+    return L.check_attribution(docs, X.fund_info(X.parse_filings(docs)), _t(spark, root, "fund_classes"))
+
+
+def process_registrants(spark: SparkSession, root: str) -> DataFrame:
+    """The whole run for every active registrant, from landed pages and documents to enriched portfolios.
+
+    Writes the series listing of each registrant, the filing list of each
+    series, the extracted and the enriched holdings, and the refused filings
+    with their reasons.
+    """
+    from navlake.plans import registrants as N
+    from navlake.sources import files
+    from navlake.sources import filings as X
+    from navlake.sources import pages as P
+    issuers, pages = R.active_issuers(_t(spark, root, "registrants")), _t(spark, root, "edgar_pages")
+    listing = _write_table(spark, N.listed_series(issuers, pages), "series-listing")
+    series = _write_table(spark, N.series_of_registrants(listing), "registrant-series")
+    _save_envelopes(spark, files.series_envelopes(listing, AS_OF).withColumn("key", F.format_string("series/%s_series.json", "cik")), "series-envelopes")
+    listed = _write_table(spark, P.listed_filing_metadata(pages.join(series, "series_id", "left_semi"), "NPORT-P"), "filing-metadata")
+    _save_envelopes(spark, files.filing_envelopes(listed.withColumn("form_type", F.lit("NPORT-P")), AS_OF), "filing-envelopes")
+    docs = _t(spark, root, "nport_docs").join(listed, N.FILING, "left_semi")
+    parsed = X.parse_filings(docs).stage(scratch_dir(spark, "parsed-filings"))
+    rejects = _write_table(spark, X.ingest(parsed)[1], "refused-filings")
+    landed = _write_table(spark, X.accepted_positions(parsed, rejects), "landed-holdings")
+    positions = N.filing_positions(docs, landed, rejects, _t(spark, root, "holdings_raw"), listed)
+    tickers = series.groupBy("series_id").agg(F.min_by("fund_ticker", "cik").alias("fund_ticker"))
+    enriched = E.enrich_holdings(positions, _t(spark, root, "id_mappings"), None).drop("fund_ticker").join(tickers, "series_id")
+    return N.registrant_outcomes(issuers, series, listed, docs, _write_table(spark, enriched, "enriched-holdings"))
+
+
 # ---------------------------------------------------------------- mappings
 
 def parse_mapping_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -768,6 +820,17 @@ def top_holdings_by_weight(spark: SparkSession, root: str, source_file: str, n:
     return P.top_holdings_by_weight(enriched, source_file, n=n, tickers=tickers)
 
 
+def _save_envelopes(spark: SparkSession, envelopes: DataFrame, label: str) -> str:
+    """Write each ``doc`` to the file ``key`` below a new folder, and return the folder."""
+    from navlake.sources.publish import single_document, write_documents
+    out = scratch_dir(spark, label)
+    columns = single_document(F.col("doc"), "")
+    columns["key"] = F.col("key")
+    fragments = envelopes.select(*[v.alias(k) for k, v in columns.items()])
+    _write_table(spark, write_documents(fragments, out), f"{label}-status")
+    return out
+
+
 # Reference SQL (DuckDB) for the rows read back from the saved series envelopes.
 CATALOG_ENVELOPE_ROWS_SQL = r"""
 WITH cb AS (
@@ -791,14 +854,9 @@ FROM l JOIN sp USING (cik, series_id)
 def catalog_envelopes(spark: SparkSession, root: str) -> DataFrame:
     """Series listings saved as one envelope per registrant, read back as rows."""
     from navlake.sources import files
-    from navlake.sources.publish import single_document, write_documents
     latest = L.latest_batch(_t(spark, root, "fund_classes"), by="cik").distinct()
-    envelopes = files.series_envelopes(latest, AS_OF)
-    out = scratch_dir(spark, "series-envelopes")
-    columns = single_document(F.col("doc"), "")
-    columns["key"] = F.format_string("series/%s_series.json", F.col("cik"))
-    fragments = envelopes.select(*[v.alias(k) for k, v in columns.items()])
-    _write_table(spark, write_documents(fragments, out), "envelope-status")
+    envelopes = files.series_envelopes(latest, AS_OF).withColumn("key", F.format_string("series/%s_series.json", "cik"))
+    out = _save_envelopes(spark, envelopes, "series-envelopes")
     return files.read_envelopes(spark, f"{out}/series").select(
         "cik", "total_series", "series_id", "series_pos", "class_pos", "class_id", "class_name", "ticker")
 
@@ -816,14 +874,8 @@ def filing_envelopes(spark: SparkSession, root: str) -> DataFrame:
     """Filings listed on the landed pages saved as one envelope per series, read back as rows."""
     from navlake.sources import files
     from navlake.sources import pages as P
-    from navlake.sources.publish import single_document, write_documents
     listed = P.parse_filing_pages(_t(spark, root, "edgar_pages"), "NPORT-P")
-    envelopes = files.filing_envelopes(listed, AS_OF)
-    out = scratch_dir(spark, "filing-envelopes")
-    columns = single_document(F.col("doc"), "")
-    columns["key"] = F.col("key")
-    fragments = envelopes.select(*[v.alias(k) for k, v in columns.items()])
-    _write_table(spark, write_documents(fragments, out), "filing-envelope-status")
+    out = _save_envelopes(spark, files.filing_envelopes(listed, AS_OF), "filing-envelopes")
     return files.read_filing_envelopes(spark, f"{out}/filings")
 
 

@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from navlake.functions.columns import strip
+from navlake.functions.columns import strip, unpad_cik
 
 SERIES_ID_RULE = r"^S[0-9]{9,14}\z"
 CLASS_ID_RULE = r"^C[0-9]{9,14}\z"
@@ -132,3 +132,34 @@ SELECT DISTINCT series_id FROM fund_classes
 WHERE starts_with(series_id, 'S') AND length(series_id) > 5
   AND NOT contains(series_id, 'Home') AND NOT contains(series_id, 'EDGAR')
 """
+
+
+def _words(c: str | Column) -> Column:
+    """A name as compared: lower case, single spaces, none around it."""
+    return strip(F.regexp_replace(F.lower(c), r"(?U)\s+", " "))
+
+
+def check_attribution(landed: DataFrame, info: DataFrame, classes: DataFrame) -> DataFrame:
+    """Where a filing's own ids and names contradict the listing of the fund it was landed for.
+
+    ``landed`` names the series of each ``source_file``, ``info`` is what the
+    documents say (``filings.fund_info``).  ``problems`` holds, in this order,
+    'series', 'unlisted', 'name', 'registrant' and 'class'.  An empty or missing
+    value on either side is no problem.
+    """
+    listing = latest_batch(classes).groupBy("series_id").agg(
+        F.min("series_name").alias("listed_name"), F.min("cik").alias("listed_cik"),
+        F.collect_set(F.when(F.col("class_id") != "", F.col("class_id"))).alias("listed_classes"))
+    rows = (info.select("source_file", F.col("series_id").alias("filed_series_id"), "fund_name", "reg_cik", "class_id")
+            .join(landed.select("source_file", "series_id"), "source_file").join(listing, "series_id", "left"))
+
+    def differ(one: Column, other: Column) -> Column:
+        return (one != "") & (other != "") & (one != other)
+    unlisted, known = F.col("listed_classes").isNull(), F.size("listed_classes") > 0
+    problems = {
+        "series": differ(F.col("filed_series_id"), F.col("series_id")), "unlisted": unlisted,
+        "name": differ(_words("fund_name"), _words("listed_name")),
+        "registrant": differ(F.col("reg_cik"), F.col("listed_cik")) & (unpad_cik("reg_cik") != unpad_cik("listed_cik")),
+        "class": (F.col("class_id") != "") & known & ~F.array_contains("listed_classes", F.col("class_id"))}
+    return rows.select("source_file", F.col("series_id").alias("landed_series_id"), "filed_series_id", "listed_name", "listed_cik",
+                       F.array_compact(F.array(*(F.when(wrong, F.lit(name)) for name, wrong in problems.items()))).alias("problems"))

@@ -1,4 +1,4 @@
-"""What funds hold, security by security: changes between reports, owners, distance from an index.
+"""What funds hold, security by security: changes between reports, owners, distance from an index, funds alike, exposures.
 
 A security is named by its CUSIP, else its ISIN, else its name, since filings
 leave identifiers out.  Amounts are summed as decimals, so totals are exact
@@ -104,6 +104,54 @@ def active_share(holdings: DataFrame, benchmark: str) -> DataFrame:
         .select("series_id", "shared_securities", ((F.col("apart") + F.col("total")) / 2).cast("double").alias("active_share")))
 
 
+# What ``fund_exposures`` divides a portfolio by.
+DIMENSIONS = ["asset_category", "issuer_category", "investment_country", "currency", "fair_value_level"]
+
+
+def fund_exposures(holdings: DataFrame) -> DataFrame:
+    """Positions, value and weight of each latest portfolio by each value of each dimension.
+
+    Rows are added up by all dimensions at once before they are dealt out to
+    the single ones, so the positions are shuffled once.
+    """
+    rows = distinct_holdings(latest_portfolios(holdings).select(*POSITION_KEY, "series_id", *DIMENSIONS, "value_usd", "percent_value"))
+    combined = rows.groupBy("series_id", *DIMENSIONS).agg(
+        F.count("*").alias("positions"), F.sum(amount("value_usd")).alias("value"), F.sum(amount("percent_value")).alias("weight"))
+    each = F.array(*(F.struct(F.lit(d).alias("dimension"), F.col(d).alias("category")) for d in DIMENSIONS))
+    return (combined.select("series_id", F.explode(each).alias("d"), "positions", "value", "weight").groupBy("series_id", "d.dimension", "d.category")
+            .agg(F.sum("positions").alias("positions"), F.sum("value").cast("double").alias("total_value"), F.sum("weight").cast("double").alias("weight")))
+
+
+# One task compares this many funds with all others that hold a security.
+FUNDS_A_PART = 1000
+
+
+def similar_funds(holdings: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` other funds whose latest portfolios share most weight with each fund's own.
+
+    The overlap adds up the smaller of the two weights of every shared
+    security, short positions counting nothing.  Only funds that share a
+    security meet.  One that very many hold is split by its number of owners,
+    so no task pairs all of them; each pair of funds is added up once and
+    then read from both sides.
+    """
+    weights = securities(latest_portfolios(holdings), "percent_value").groupBy(F.struct(*SECURITY).alias("held"), "series_id").agg(
+        F.greatest(F.sum("percent_value"), F.lit(0)).alias("weight"))
+    parts = weights.groupBy("held").agg(F.ceil(F.count("*") / FUNDS_A_PART).cast("int").alias("parts")).where("parts > 1")
+    weights = weights.join(parts, "held", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    one = weights.select("held", "series_id", "weight", F.pmod(F.hash("series_id"), F.col("parts")).alias("part"))
+    other = weights.select("held", F.col("series_id").alias("other_id"), F.col("weight").alias("other_weight"),
+                           F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    pairs = one.join(other, ["held", "part"]).where("series_id < other_id").groupBy("series_id", "other_id").agg(
+        F.sum(F.least("weight", "other_weight")).alias("overlap"), F.count("*").alias("shared_securities")).where("overlap > 0")
+    sides = F.array(F.struct("series_id", F.col("other_id").alias("similar_series_id")),
+                    F.struct(F.col("other_id").alias("series_id"), F.col("series_id").alias("similar_series_id")))
+    rows = pairs.select(F.explode(sides).alias("side"), "overlap", "shared_securities").select("side.*", "overlap", "shared_securities")
+    rank = F.row_number().over(Window.partitionBy("series_id").orderBy(F.desc("overlap"), "similar_series_id"))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= n).select(
+        "series_id", "rank", "similar_series_id", F.col("overlap").cast("double").alias("overlap"), "shared_securities")
+
+
 def _number_sql(column: str) -> str:
     return (rf"CASE WHEN regexp_full_match(trim({column}), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') "
             f"THEN CAST(trim({column}) AS DECIMAL(38, 12)) ELSE 0 END")
@@ -113,6 +161,7 @@ def _number_sql(column: str) -> str:
 SECURITIES_CTES = f"""
 WITH s AS (
   SELECT source_file, series_id, report_period_date, accession_number, name,
+         asset_category, issuer_category, investment_country, currency, fair_value_level,
          CASE WHEN length(trim(cusip)) = 9 AND trim(cusip) <> '000000000' THEN 'cusip'
               WHEN length(trim(isin)) = 12 THEN 'isin' ELSE 'name' END AS id_type,
          CASE WHEN length(trim(cusip)) = 9 AND trim(cusip) <> '000000000' THEN upper(trim(cusip))
@@ -170,3 +219,23 @@ g AS (SELECT series_id, sum(weight) - sum(base) AS apart, sum(own) * sum(other)
 SELECT series_id, CAST(sum(shared) AS BIGINT) AS shared_securities, CAST(sum(abs(apart)) / 2 AS DOUBLE) AS active_share
 FROM g WHERE EXISTS (FROM b) GROUP BY series_id
 """
+
+# Reference SQL for each latest portfolio by category, country, currency and level.
+FUND_EXPOSURES_SQL = SECURITIES_CTES + """,
+u AS (
+  UNPIVOT (SELECT series_id, value, weight, asset_category, issuer_category, investment_country, currency, fair_value_level FROM l)
+  ON asset_category, issuer_category, investment_country, currency, fair_value_level INTO NAME dimension VALUE category)
+SELECT series_id, dimension, category, count(*) AS positions, CAST(sum(value) AS DOUBLE) AS total_value, CAST(sum(weight) AS DOUBLE) AS weight
+FROM u GROUP BY series_id, dimension, category
+"""
+
+# Reference SQL for the five funds most like each.
+SIMILAR_FUNDS_SQL = SECURITIES_CTES + """,
+w AS (SELECT series_id, id_type, security, sum(weight) AS weight FROM l GROUP BY ALL),
+p AS (
+  SELECT a.series_id, b.series_id AS similar_series_id, sum(greatest(least(a.weight, b.weight), 0)) AS overlap, count(*) AS shared_securities
+  FROM w a JOIN w b ON a.id_type = b.id_type AND a.security IS NOT DISTINCT FROM b.security AND a.series_id <> b.series_id GROUP BY ALL)
+SELECT series_id, CAST(row_number() OVER (PARTITION BY series_id ORDER BY overlap DESC, similar_series_id) AS INTEGER) AS rank,
+       similar_series_id, CAST(overlap AS DOUBLE) AS overlap, shared_securities
+FROM p WHERE overlap > 0 QUALIFY rank <= 5
+"""
