@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from navlake.llm.components import saved
+from navlake.functions.graph import saved
 from navlake.tables import read
 
 # kind: (pattern, the group that is measured, its least length), in the order of findings at one place.

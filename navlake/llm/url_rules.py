@@ -13,7 +13,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navlake.llm.components import saved
+from navlake.functions.graph import saved
 from navlake.tables import read
 
 BAD = "label=bad"
