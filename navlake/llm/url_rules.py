@@ -17,8 +17,8 @@ from navlake.functions.graph import saved
 from navlake.tables import read
 
 BAD = "label=bad"
-# The parts of a URL that are mined: its most frequent ones.  With the least support this bounds the rules.
-PARTS_MINED = 8
+# A part tells something of the label if its share of bad URLs is this many standard errors off the share among all.
+TELLING = 2.0
 CURATED = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
@@ -42,6 +42,20 @@ def url_parts(url: Column) -> Column:
                                      F.transform(fields, lambda f: F.concat(F.lit("field="), F.lower(f)))))
 
 
+def telling_parts(counts: DataFrame, total: int, bad: int) -> DataFrame:
+    """The rows of ``counts (part, n, n_bad, seen)`` worth mining, judged over all URLs.
+
+    Parts that stand in bad URLs about as often as in any say nothing.  Of
+    parts that stand in the very same URLs (``seen`` sums up which), one
+    speaks for all.  Without this, long URLs with a common frame would give
+    every combination of its parts.
+    """
+    share = bad / max(1, total)
+    off = F.abs(F.col("n_bad") - share * F.col("n")) >= TELLING * F.sqrt(share * (1 - share) * F.col("n"))
+    alone = counts.where(off & (F.col("n") < total)).groupBy("n", "n_bad", "seen").agg(F.min("part").alias("part"))
+    return alone.select("part", "n", "n_bad")
+
+
 def mine_rules(labelled: DataFrame, support: float = 0.002, least: int = 20, confidence: float = 0.5, lift: float = 1.5) -> DataFrame:
     """``(parts, anchor, confidence)`` from ``labelled (url, bad)``; the anchor is the rule's rarest part.
 
@@ -49,18 +63,20 @@ def mine_rules(labelled: DataFrame, support: float = 0.002, least: int = 20, con
     share ``support`` of the distinct labelled URLs and in ``least`` of them,
     is bad with the given ``confidence``, and ``lift`` times as often as a URL
     in general.  It is dropped if it is as sure without one of its parts.
-    Each URL gives its PARTS_MINED most frequent parts, so there are at most
-    2**PARTS_MINED / support rules.  Rows without a url or label are passed
-    over; without bad ones there are no rules.
+    All parts that can reach the least support are mined, however many a URL
+    has, except those that tell nothing of the label (``telling_parts``).
+    Rows without a url or label are passed over; without bad ones there are
+    no rules.
     """
-    rows = (labelled.where("url is not null and bad is not null").select("url", "bad").distinct()
-            .select(F.xxhash64("url", "bad").alias("row"), "bad", F.explode_outer(url_parts(F.col("url"))).alias("part")))
-    counts = rows.groupBy("part").agg(F.count("*").alias("n"))
-    top = F.slice(F.sort_array(F.collect_list(F.struct("n", "part")), asc=False), 1, PARTS_MINED)["part"]
-    baskets = saved(rows.join(counts, "part", "left").groupBy("row").agg(F.array_compact(top).alias("items"), F.max("bad").alias("bad")).select(
+    urls = saved(labelled.where("url is not null and bad is not null").select("url", "bad").distinct()
+                 .select(F.xxhash64("url", "bad").alias("row"), "bad", url_parts(F.col("url")).alias("own")))
+    total, bad = urls.agg(F.count("*"), F.count_if("bad")).first()
+    rows = urls.select("row", "bad", F.explode_outer("own").alias("part"))
+    counts = rows.groupBy("part").agg(F.count("*").alias("n"), F.count_if("bad").alias("n_bad"), F.sum(F.col("row").cast("decimal(38,0)")).alias("seen"))
+    told = telling_parts(counts, total, bad).where(F.col("n_bad") >= max(support * total, least)).select("part", F.col("part").alias("item"))
+    baskets = saved(rows.join(told, "part", "left").groupBy("row").agg(F.collect_list("item").alias("items"), F.max("bad").alias("bad")).select(
         F.when(F.col("bad"), F.array_append("items", F.lit(BAD))).otherwise(F.col("items")).alias("items")))
-    total = max(1, baskets.count())
-    model = FPGrowth(minSupport=min(1.0, max(support, least / total)), minConfidence=confidence).fit(baskets)
+    model = FPGrowth(minSupport=min(1.0, max(support, least / max(1, total))), minConfidence=confidence).fit(baskets)
     sure = saved(model.associationRules.where((F.size("consequent") == 1) & (F.col("consequent")[0] == BAD) & (F.col("lift") >= lift))
                  .select(F.array_sort("antecedent").alias("parts"), "confidence"))
     each = sure.withColumn("part", F.explode("parts"))
