@@ -8,6 +8,8 @@ run of ``length // 2`` words that starts at a multiple of that many words.  So:
    another place (or, at a block's own start, one seen at least twice).
 3. Extend each hit to the passages of ``length`` words around it, and keep
    the first place of each; overlapping later ones join to maximal repeats.
+   A batch settles its own repeats and sends on only the first place of each
+   passage, so a passage that very many documents hold costs one row a batch.
 
 The filter only saves work: what it lets through by chance is compared like
 any other passage, so results don't depend on its size.
@@ -24,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from navlake.llm.words import as_long, split_words, window_hashes, word_hashes
+from navlake.llm.words import as_long, pair_hash, split_words, window_hashes, word_hashes
 from navlake.tables import read
 
 # The filter: so many parts of so many bits each, 32 MB for "seen" and 32 MB for "seen twice".
@@ -90,15 +92,35 @@ def text_tie(text: str | None) -> int:
     return int.from_bytes(hashlib.blake2b((text or "").encode("utf-8", "surrogatepass"), digest_size=4).digest()) >> 1
 
 
+def settle(hashes: np.ndarray, doc_ids: np.ndarray, places: np.ndarray) -> pd.DataFrame:
+    """``(hash, doc_id, place, run)`` of a batch's windows, given in the order of (doc_id, place).
+
+    Windows that start nowhere earlier in the batch come one by one, with a
+    ``run`` of 0.  The others are repeats whatever other batches hold: ``run``
+    of them in a row make one row, with a hash of its own place.
+    """
+    order = np.argsort(hashes, kind="stable")
+    sorted_hashes = hashes[order]
+    lead = order[np.maximum.accumulate(np.where(np.append(True, sorted_hashes[1:] != sorted_hashes[:-1]), np.arange(len(order)), 0))]
+    later = np.empty(len(order), bool)
+    later[order] = (doc_ids[lead] != doc_ids[order]) | (places[lead] != places[order])
+    first, known = np.flatnonzero(~later), np.flatnonzero(later)
+    starts = np.flatnonzero(np.append(True, (np.diff(known) != 1) | (np.diff(places[known]) != 1) | (np.diff(doc_ids[known]) != 0))[:len(known)])
+    runs, at = np.diff(np.append(starts, len(known))), known[starts]
+    own = pair_hash(doc_ids[at].view(np.uint64), places[at].view(np.uint64))
+    return pd.DataFrame({"hash": as_long(np.append(hashes[first], own)), "doc_id": np.append(doc_ids[first], doc_ids[at]),
+                         "place": np.append(places[first], places[at]), "run": np.append(np.zeros(len(first), np.int64), runs)})
+
+
 def candidate_windows(documents: DataFrame, length: int) -> DataFrame:
-    """``(hash, doc_id, place)`` of each window that holds an anchor; ``place`` is the start below the text's tie."""
+    """``(hash, doc_id, place, run)`` of the windows that hold an anchor; ``place`` is the start below the text's tie."""
     block = length // 2
     once, twice = anchor_filter(documents, block)
 
     def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            for doc_id, tie, text in sorted(zip(batch["doc_id"], map(text_tie, batch["text"]), batch["text"], strict=True), key=lambda r: r[:2]):
                 words = word_hashes(split_words(text))
                 if len(words) < length:
                     continue
@@ -109,12 +131,11 @@ def candidate_windows(documents: DataFrame, length: int) -> DataFrame:
                     continue
                 before = np.append(0, np.cumsum(hit))
                 start = np.flatnonzero(before[length - block + 1:] > before[:len(words) - length + 1])
-                out.append((as_long(window_hashes(words, length)[start]), np.full(len(start), doc_id),
-                            (text_tie(text) << 32) + start))
+                out.append((window_hashes(words, length)[start], np.full(len(start), doc_id, np.int64), (tie << 32) + start))
             if out:
-                yield pd.DataFrame(dict(zip(("hash", "doc_id", "place"), map(np.concatenate, zip(*out)), strict=True)))
+                yield settle(*map(np.concatenate, zip(*out, strict=True)))
     return (documents.where("doc_id is not null").select("doc_id", "text")
-            .mapInPandas(probe, "hash long, doc_id long, place long"))
+            .mapInPandas(probe, "hash long, doc_id long, place long, run long"))
 
 
 def remove_repeats(documents: DataFrame, length: int = 20) -> DataFrame:
@@ -135,9 +156,11 @@ def remove_repeats(documents: DataFrame, length: int = 20) -> DataFrame:
         raise ValueError("length must be an even number of words")
     documents = documents.select("doc_id", "text")
     same = Window.partitionBy("hash").orderBy("doc_id", "place")
-    later = (candidate_windows(documents, length).withColumn("rank", F.rank().over(same)).where("rank > 1")
+    start = F.col("place").bitwiseAND(F.lit((1 << 32) - 1))
+    # The start of each run of repeated windows, below the number of windows that follow it.
+    later = (candidate_windows(documents, length).withColumn("rank", F.rank().over(same)).where("rank > 1 or run > 0")
              .groupBy("doc_id", F.shiftright("place", 32).alias("tie"))
-             .agg(F.collect_list(F.col("place").bitwiseAND(F.lit((1 << 32) - 1)).cast("int")).alias("starts")))
+             .agg(F.collect_list(F.shiftleft(F.greatest(F.col("run") - 1, F.lit(0)), 32) + start).alias("runs")))
 
     def tied(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -146,18 +169,19 @@ def remove_repeats(documents: DataFrame, length: int = 20) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for doc_id, text, starts in zip(batch["doc_id"], batch["text"], batch["starts"], strict=True):
+            for doc_id, text, runs in zip(batch["doc_id"], batch["text"], batch["runs"], strict=True):
                 words = split_words(text)
                 total = len(words)
-                if starts is not None:
-                    edge = np.zeros(total + 1, np.int64)
-                    np.add.at(edge, starts, 1)
-                    np.add.at(edge, np.asarray(starts) + length, -1)
+                if runs is not None:
+                    edge, runs = np.zeros(total + 1, np.int64), np.asarray(runs, np.int64)
+                    start = runs & 0xFFFFFFFF
+                    np.add.at(edge, start, 1)
+                    np.add.at(edge, start + (runs >> 32) + length, -1)
                     words = [words[i] for i in np.flatnonzero(np.cumsum(edge[:-1]) == 0)]
                 out.append((doc_id, total, total - len(words), b" ".join(words).decode("utf-8", "surrogatepass")))
             yield pd.DataFrame(out, columns=["doc_id", "n_words", "n_removed", "kept"]).astype({"doc_id": "Int64"})
     return (documents.mapInPandas(tied, "doc_id long, text string, tie long").join(later, ["doc_id", "tie"], "left")
-            .select("doc_id", "text", "starts")
+            .select("doc_id", "text", "runs")
             .mapInPandas(cut, "doc_id long, n_words long, n_removed long, kept string"))
 
 
