@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from navlake.functions.graph import saved
 from navlake.llm.words import Memo, as_long, window_hashes, word_hashes
 from navlake.tables import read
 
@@ -36,8 +38,8 @@ _BREAK = "\0"
 _END = (".", "!", "?", ":", _BREAK)
 # What a word can be: itself, a number or unit, or a name if it is capitalised.
 _WORD, _VALUE, _CAPITAL = range(3)
-# Up to so many benchmark windows are sent to all tasks (8 MB); more are found by the join alone.
-MOST_SENT = 1_000_000
+# About so many benchmark windows are sent to all tasks at a time (32 MB); more take further passes over the documents.
+MOST_SENT = 4_000_000
 # Rows whose words are held at a time.
 ROWS = 2_000
 
@@ -184,11 +186,15 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, size: int =
     word for word, wherever these words stand.  Null texts and rows without an
     id match nothing; repeated rows give one result; empty tables give none.
     """
-    items = word_windows(benchmark.where("item_id is not null"), "item_id", list(range(1, size + 1)), least, least_fixed, whole=True).distinct()
-    present = sorted(r["length"] for r in items.select("length").distinct().collect())  # at most one row per length
-    hashes = items.select("hash").distinct().limit(MOST_SENT + 1).toPandas()["hash"].to_numpy(np.int64)
-    wanted = np.sort(hashes.view(np.uint64)) if len(hashes) <= MOST_SENT else None
-    found = word_windows(documents.where("doc_id is not null"), "doc_id", present, least, wanted=wanted)
+    items = saved(word_windows(benchmark.where("item_id is not null"), "item_id", list(range(1, size + 1)), least, least_fixed, whole=True).distinct())
+    present = {r["length"]: r["count"] for r in items.groupBy("length").count().collect()}  # at most one row per length
+    passes = max(1, -(-sum(present.values()) // MOST_SENT))
+
+    def matches(turn: int) -> DataFrame:
+        """The documents' windows whose hash is a benchmark window's and belongs to this pass."""
+        hashes = items.where(F.pmod("hash", F.lit(passes)) == turn).select("hash").distinct().toPandas()["hash"].to_numpy(np.int64)
+        return word_windows(documents.where("doc_id is not null"), "doc_id", sorted(present), least, wanted=np.sort(hashes.view(np.uint64)))
+    found = reduce(DataFrame.union, map(matches, range(passes)))
     items = items.select("hash", "length", "item_id", F.col("start").alias("item_start"), F.col("slots").alias("item_slots"))
     pairs = F.zip_with("item_slots", "slots", lambda a, b: F.struct(a.alias("item"), b.alias("document")))
     met = found.join(items, ["hash", "length"]).withColumn("pairs", pairs).select(
