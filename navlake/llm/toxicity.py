@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from navlake.functions.graph import saved
 from navlake.tables import read
 
 # Punctuation and digits part words; each is one byte in UTF-8.
@@ -118,7 +119,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, most: int = 30_000) ->
     spark = documents.sparkSession
     chosen = (labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    texts = saved(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"))
 
     def in_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -151,16 +152,17 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, most: int = 30_000) ->
     def peaks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [(len(w := letters(t)), model.segments(w)[2]) for t in batch["text"]]
-            yield pd.DataFrame({"words": [n for n, _ in found], "peaks": [p for _, p in found], "toxic": batch["toxic"] > 0})
-    rows = texts.mapInPandas(peaks, "words long, peaks array<double>, toxic boolean").toPandas()
-    clean = rows[~rows["toxic"]]
-    heights = np.concatenate([[1.0], *clean["peaks"]])
-    model.decay, model.rate = 1 / heights.mean(), len(heights) / (1 + clean["words"].sum())
-    sums = []
-    for words, peak in zip(rows["words"], rows["peaks"], strict=True):
-        worth = model.decay * np.asarray(peak, float) - np.log(model.rate * max(1, words))
-        sums.append(worth[worth > -np.log(SIGNIFICANT)].sum())
-    model.offset, model.slope = _logistic(np.log1p(np.array(sums, float)), rows["toxic"].to_numpy(float))
+            yield pd.DataFrame([(n, len(p), p.sum()) for n, p in found], columns=["words", "segments", "height"])
+    # Three numbers for each clean text, then two for each text; ``most`` bounds both.
+    clean = texts.where("toxic <= 0").mapInPandas(peaks, "words long, segments long, height double").toPandas()
+    segments = 1 + clean["segments"].sum()
+    model.decay, model.rate = segments / (1 + clean["height"].sum()), segments / (1 + clean["words"].sum())
+
+    def evidence(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"evidence": [model.evidence(letters(t))[2].sum() for t in batch["text"]], "toxic": batch["toxic"] > 0})
+    rows = texts.mapInPandas(evidence, "evidence double, toxic boolean").toPandas()
+    model.offset, model.slope = _logistic(np.log1p(rows["evidence"].to_numpy(float)), rows["toxic"].to_numpy(float))
     return model
 
 
