@@ -1,8 +1,11 @@
 """Turns raw documents into training text: drops, cleans and encodes them in five stages.
 
 Each stage takes the documents that the one before it kept, with all their
-columns, and the folder of the other tables.  Rows are told apart by doc_id
-and text together, so a missing or repeated doc_id costs no document.
+columns, and the folder of the other tables.  All stages but the last return
+these columns, whatever their names; the last returns the encoded texts by
+doc_id.  Rows are told apart by doc_id and text together, so a missing or
+repeated doc_id costs no document; of rows that are equal in both, one stays.
+Null and empty texts pass every stage, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
