@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from navlake.operators import enrich as E
 from navlake.session import exists
 from navlake.sources import filings as X
+from navlake.sources.files import landed_rows
 
 STATUS_DDL = "source_file string, accession_number string, status string, holdings long, batch long"
 
@@ -48,14 +49,9 @@ def run_ingest(spark: SparkSession, landing: str, pattern: str, mappings: DataFr
                out: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Process every newly landed document once (``availableNow``) and stop.
 
-    ``landing`` is the folder files land in; ``pattern`` selects them by name.
+    ``landing`` is the folder documents land in; ``pattern`` selects files, or folders of files, by name.
     """
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(landing).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(landing)
-    query = (stream.writeStream
+    query = (landed_rows(spark, landing, pattern, max_files_per_trigger).writeStream
              .foreachBatch(lambda df, batch_id: process_batch(df, mappings, classes, out, batch_id))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
