@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from navlake.operators import ledger as G
 from navlake.session import exists
+from navlake.sources.files import landed_rows
 
 LEDGER_DDL = ("series_id string, accession_number string, form_type string, download_status string, processing_status string,"
               " file_paths map<string,string>, error_message string, last_processed_at timestamp, batch long")
@@ -31,13 +32,9 @@ def run_status_stream(spark: SparkSession, landing: str, pattern: str, ledger: D
                       checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Apply every newly landed event once (``availableNow``) and stop.
 
-    ``landing`` is the folder event files land in; ``pattern`` selects them.
+    ``landing`` is the folder events land in; ``pattern`` selects files, or folders of files, by name.
     """
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(landing).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    state = G.latest_event_state(reader.parquet(landing))
+    state = G.latest_event_state(landed_rows(spark, landing, pattern, max_files_per_trigger))
     query = (state.writeStream.outputMode("update")
              .foreachBatch(lambda touched, batch_id: write_touched(touched, ledger, out, batch_id))
              .option("checkpointLocation", checkpoint)

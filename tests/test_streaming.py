@@ -75,6 +75,24 @@ def test_files_landed_again_count_once_and_as_they_are_now(spark, tmp_path):
     assert land(short, empty) == ({short: ("failed", 0), padded: ("processed", 2)}, [(padded, 0), (padded, 1)])
 
 
+def test_documents_and_events_may_land_in_folders_of_files(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    names = [f"nport_{cik}_S000000001_0000000042_25_000001.xml" for cik in ("41", "42")]
+    for name in names:
+        (spark.createDataFrame([(name, "0000000042-25-000001", doc([position()]))], "source_file string, accession_number string, xml string")
+         .write.mode("append").parquet(f"{landing}/docs.parquet"))
+    _land_events(spark, f"{landing}/events.parquet", [(1, "a", 5, "download", "downloaded")])
+    ledger = spark.createDataFrame(
+        [(1, "S1", "a", "NPORT-P", "pending", "pending", None, None, None, None)],
+        "report_id long, series_id string, accession_number string, form_type string, download_status string, processing_status string,"
+        " file_paths map<string,string>, error_message string, last_processed_at timestamp, updated_at timestamp")
+    for _ in range(2):
+        I.run_ingest(spark, landing, "docs.parquet", frames.mappings(spark, []), frames.classes(spark, []), out, f"{out}-docs")
+        T.run_status_stream(spark, landing, "events.parquet", ledger, out, f"{out}-events")
+    assert sorted((r["source_file"], r["holdings"]) for r in I.read_status(spark, out).collect()) == [(n, 1) for n in names]
+    assert [r["download_status"] for r in T.current_ledger(spark, ledger, out).collect()] == ["downloaded"]
+
+
 EVENTS = ("event_id long, series_id string, accession_number string, form_type string, ts timestamp, kind string, status string,"
           " file_paths map<string,string>, error_message string")
 
