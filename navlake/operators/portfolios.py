@@ -8,12 +8,21 @@ security that nearly every fund holds costs each task one row.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from decimal import Decimal
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navlake.functions.columns import is_number, norm_id, strip
+from navlake.functions.graph import saved
 from navlake.operators.enrich import usable_cusip, usable_isin
 from navlake.operators.holdings import POSITION_KEY, distinct_holdings
+from navlake.session import scratch_dir
 
 SECURITY = ["id_type", "security"]
 
@@ -35,10 +44,13 @@ def securities(holdings: DataFrame, *amounts: str) -> DataFrame:
 
 
 def latest_portfolios(holdings: DataFrame) -> DataFrame:
-    """The positions of each series' latest filing: greatest report date, then accession number, then file."""
+    """The positions of each series' latest filing: greatest report date, then accession number, then file.
+
+    The list of these filings, one a series, is sent to the positions, which stay where they are.
+    """
     latest = F.max(F.struct("report_period_date", "accession_number", "source_file"))["source_file"]
     chosen = holdings.groupBy("series_id").agg(latest.alias("source_file")).select("source_file")
-    return holdings.join(chosen, "source_file", "left_semi")
+    return holdings.join(F.broadcast(chosen), "source_file", "left_semi")
 
 
 def portfolio_changes(holdings: DataFrame) -> DataFrame:
@@ -122,36 +134,98 @@ def fund_exposures(holdings: DataFrame) -> DataFrame:
             .agg(F.sum("positions").alias("positions"), F.sum("value").cast("double").alias("total_value"), F.sum("weight").cast("double").alias("weight")))
 
 
-# One task compares this many funds with all others that hold a security.
-FUNDS_A_PART = 1000
+# Weights for each pair of blocks in which funds are compared: both the blocks and their size grow with the root of the holdings.
+WEIGHTS_A_PAIR = 50_000
+# Weights are compared as whole numbers of this part of a percent; a portfolio above the limit (in percent) is too large to be added up so.
+UNITS = Decimal(10) ** 12
+LARGE = 9_000_000
 
 
 def similar_funds(holdings: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` other funds whose latest portfolios share most weight with each fund's own.
 
     The overlap adds up the smaller of the two weights of every shared
-    security, short positions counting nothing.  Only funds that share a
-    security meet.  One that very many hold is split by its number of owners,
-    so no task pairs all of them; each pair of funds is added up once and
-    then read from both sides.
+    security, short positions counting nothing.  Funds are dealt into blocks,
+    and a task compares the funds of one block with those of another.  It adds
+    their overlaps up itself and returns the ``n`` greatest of each fund, so
+    pairs of funds are never shuffled, however many share a security.
     """
-    weights = securities(latest_portfolios(holdings), "percent_value").groupBy(F.struct(*SECURITY).alias("held"), "series_id").agg(
-        F.greatest(F.sum("percent_value"), F.lit(0)).alias("weight"))
-    parts = weights.groupBy("held").agg(F.ceil(F.count("*") / FUNDS_A_PART).cast("int").alias("parts")).where("parts > 1")
-    weights = weights.join(parts, "held", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-    one = weights.select("held", "series_id", "weight", F.pmod(F.hash("series_id"), F.col("parts")).alias("part"))
-    other = weights.select("held", F.col("series_id").alias("other_id"), F.col("weight").alias("other_weight"),
-                           F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    pairs = one.join(other, ["held", "part"]).where("series_id < other_id").groupBy("series_id", "other_id").agg(
-        F.sum(F.least("weight", "other_weight")).alias("overlap"), F.count("*").alias("shared_securities")).where("overlap > 0")
-    sides = F.array(F.struct("series_id", F.col("other_id").alias("similar_series_id")),
-                    F.struct(F.col("other_id").alias("series_id"), F.col("series_id").alias("similar_series_id")))
-    rows = pairs.select(F.explode(sides).alias("side"), "overlap", "shared_securities").select("side.*", "overlap", "shared_securities")
+    spark, path = holdings.sparkSession, scratch_dir(holdings.sparkSession, "fund-weights")
+    securities(latest_portfolios(holdings), "percent_value").where("series_id is not null").groupBy(
+        F.struct(*SECURITY).alias("held"), "series_id").agg(F.greatest(F.sum("percent_value"), F.lit(0)).alias("weight")).write.parquet(path)
+    weights = spark.read.schema("held struct<id_type string, security string>, series_id string, weight decimal(38,12)").parquet(path)
+    totals = weights.groupBy("series_id").agg(F.count("*").alias("weights"), F.sum(F.col("weight").cast("double")).alias("total"))
+    size = totals.agg(F.coalesce(F.sum("weights"), F.lit(0)).alias("weights"), F.count_if(F.col("total") > LARGE).alias("large")).first()
+
+    blocks = max(1, math.ceil(math.sqrt(size["weights"] / WEIGHTS_A_PAIR)))
+    funds = _fund_blocks(weights, blocks)
+    pairs = funds.select(F.col("block").alias("own_block"), F.col("funds").alias("own")).crossJoin(
+        funds.select(F.col("block").alias("other_block"), F.col("funds").alias("other")))
+    near = pairs.mapInArrow(partial(_nearest, n=n), "series_id string, similar_series_id string, overlap long, shared_securities long").withColumn(
+        "overlap", (F.col("overlap").cast("decimal(20,0)") * F.lit(1 / UNITS)).cast("decimal(38,12)"))
+    if size["large"]:
+        large = weights.join(totals.where(F.col("total") > LARGE).select("series_id"), "series_id", "left_semi")
+        near = near.union(_overlaps(large)).groupBy("series_id", "similar_series_id").agg(
+            F.max("overlap").alias("overlap"), F.max("shared_securities").alias("shared_securities"))
     rank = F.row_number().over(Window.partitionBy("series_id").orderBy(F.desc("overlap"), "similar_series_id"))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= n).select(
+    return near.withColumn("rank", rank).where(F.col("rank") <= n).select(
         "series_id", "rank", "similar_series_id", F.col("overlap").cast("double").alias("overlap"), "shared_securities")
 
 
+def _overlaps(weights: DataFrame) -> DataFrame:
+    """The exact overlap of every two of a few funds, those whose weights are too large for ``_nearest``."""
+    other = weights.select("held", F.col("series_id").alias("similar_series_id"), F.col("weight").alias("other_weight"))
+    return weights.join(other, "held").where("series_id <> similar_series_id").groupBy("series_id", "similar_series_id").agg(
+        F.sum(F.least("weight", "other_weight")).alias("overlap"), F.count("*").alias("shared_securities")).where("overlap > 0")
+
+
+def _fund_blocks(weights: DataFrame, blocks: int) -> DataFrame:
+    """``block, funds``: one row a partition, its funds by id with the numbers and weights of the securities that other funds hold too."""
+    shared = weights.groupBy("held").agg(F.count("*").alias("owners")).where("owners > 1")
+    numbers = saved(shared.select("held", F.monotonically_increasing_id().alias("number")))
+    units = (F.least("weight", F.lit(LARGE)).cast("decimal(19,12)") * F.lit(UNITS).cast("decimal(13,0)")).cast("long")
+    funds = weights.join(numbers, "held").select("series_id", F.struct("number", units.alias("units")).alias("position")).groupBy("series_id").agg(
+        F.sort_array(F.collect_list("position")).alias("positions"))
+    fund = F.struct("series_id", F.col("positions.number").alias("numbers"), F.col("positions.units").alias("units"))
+    return funds.groupBy(F.pmod(F.hash("series_id"), F.lit(blocks)).alias("block")).agg(
+        F.sort_array(F.collect_list(fund)).alias("funds")).repartitionById(blocks, F.col("block"))
+
+
+def _nearest(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    """For each fund of a row's ``own`` block, the ``n`` funds of the ``other`` block with the greatest overlap above 0.
+
+    Of two funds that are both above ``LARGE``, the overlap may come out too small, never too large.
+    """
+    for batch in batches:
+        for own_block, own, other_block, other in zip(*(batch.column(c) for c in ("own_block", "own", "other_block", "other"))):
+            own, other = own.values, other.values
+            names, others = own.field("series_id"), other.field("series_id")
+            # The other block's positions by security, so that the owners of each stand side by side.
+            numbers = other.field("numbers").flatten().to_numpy()
+            order = np.argsort(numbers, kind="stable")
+            numbers, units = numbers[order], other.field("units").flatten().to_numpy()[order]
+            owner = np.repeat(np.arange(len(others)), other.field("numbers").value_lengths().to_numpy())[order]
+            held, held_units = own.field("numbers").flatten().to_numpy(), own.field("units").flatten().to_numpy()
+            first = np.searchsorted(numbers, held)
+            owners = np.searchsorted(numbers, held, side="right") - first
+            ends = np.cumsum(own.field("numbers").value_lengths().to_numpy())
+            found = []
+            for fund, (start, end) in enumerate(zip([0, *ends[:-1]], ends)):
+                count = owners[start:end]
+                at = np.arange(count.sum()) + np.repeat(first[start:end] - np.cumsum(count) + count, count)
+                overlap = np.zeros(len(others), np.int64)
+                np.add.at(overlap, owner[at], np.minimum(np.repeat(held_units[start:end], count), units[at]))
+                if own_block == other_block:
+                    overlap[fund] = 0
+                least = np.partition(overlap, -n)[-n] if len(overlap) > n else 1
+                near = np.flatnonzero(overlap >= max(least, 1))
+                near = near[np.argsort(-overlap[near], kind="stable")[:n]]
+                found.append((np.full(len(near), fund), near, overlap[near], np.bincount(owner[at], minlength=len(others))[near]))
+            fund, near, overlap, shared = map(np.concatenate, zip(*found))
+            yield pa.RecordBatch.from_arrays([names.take(pa.array(fund)), others.take(pa.array(near)), pa.array(overlap), pa.array(shared)],
+                                             ["series_id", "similar_series_id", "overlap", "shared_securities"])
+
+
 def _number_sql(column: str) -> str:
     return (rf"CASE WHEN regexp_full_match(trim({column}), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') "
             f"THEN CAST(trim({column}) AS DECIMAL(38, 12)) ELSE 0 END")

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+from decimal import Decimal
+
+import pytest
 from pyspark.sql import functions as F
 
 import frames
@@ -43,6 +47,28 @@ def test_owners_and_active_share_use_latest_portfolios(spark):
     assert O.active_share(_holdings(spark), "S9").count() == 0
 
 
+@pytest.mark.parametrize("large", ["7", "123456789012345678901.5"])
+def test_similar_funds_match_all_pairs(spark, monkeypatch, large):
+    monkeypatch.setattr(O, "WEIGHTS_A_PAIR", 10)
+    draw = random.Random(5)
+    funds = {s: {f"Firm {i}": draw.choice(["-3", "0", "0.000000000001", "1.5", "2", "40"]) for i in draw.sample(range(30), draw.randint(1, 12))}
+             for s in range(10, 40)}
+    for s in (11, 12, 13):
+        funds[s] |= {"Firm 1": large, "Firm 2": large}
+    rows = [r for s, held in funds.items() for r in _report(s, "2024-06-30", s, *[dict(name=c, percent_value=w) for c, w in held.items()])]
+    expected = []
+    for s, own in funds.items():
+        near = [(-sum(max(min(Decimal(own[c]), Decimal(held[c])), 0) for c in own.keys() & held.keys()), f"S{o}", len(own.keys() & held.keys()))
+                for o, held in funds.items() if o != s]
+        expected += [(f"S{s}", k, o, float(-w), n) for k, (w, o, n) in enumerate(sorted(x for x in near if x[0] < 0)[:5], 1)]
+    assert sorted(tuple(r) for r in O.similar_funds(frames.holdings(spark, rows)).collect()) == sorted(expected)
+
+
+def test_no_funds_are_similar_to_none(spark):
+    assert O.similar_funds(frames.holdings(spark, [])).count() == 0
+    assert O.similar_funds(frames.holdings(spark, _report(1, "2024-06-30", 1, dict(name="Tea")))).count() == 0
+
+
 def test_one_bad_row_refuses_its_filing(spark):
     rows = frames.holdings(spark, [dict(balance="1e999", title=None), dict(value_usd=" .5 ", lei=None), dict(source_file="good", cusip=None)])
     got = {r["source_file"]: (r["rows"], r["invalid_rows"], r["failed_columns"], r["accepted"]) for r in V.validate_holdings(rows).collect()}

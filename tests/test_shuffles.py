@@ -11,6 +11,7 @@ from conftest import rows_of_spark
 from navlake.llm.ngram_join import likely_rows
 from navlake.operators import enrich as E
 from navlake.operators import holdings as H
+from navlake.operators import portfolios as O
 from navlake.operators import validation as V
 from navlake.plans import publish as P
 from navlake.sources import files
@@ -70,6 +71,13 @@ def test_positions_stay_in_place_for_the_latest_snapshots(spark, plan, tmp_path)
     assert not re.search(r"SortMergeJoin \[source_file", plan(P.publish_latest(enriched, str(tmp_path), "2026-01-01 00:00:00")))
 
 
+def test_similar_funds_shuffle_neither_pairs_of_funds_nor_older_positions(spark, plan):
+    rows = [dict(source_file=f"f{n}", series_id=f"S{n}", name="Tea") for n in range(3)]
+    text = plan(O.similar_funds(frames.holdings(spark, rows)))
+    assert "hashpartitioning" in text and not re.search(r"hashpartitioning\(series_id#\w+, \w+_id#", text)
+    assert not re.search(r"SortMergeJoin \[source_file", plan(O.latest_portfolios(frames.holdings(spark, rows))))
+
+
 def test_validation_shuffles_no_whole_rows_and_tells_nulls_apart(spark, plan):
     holdings = frames.holdings(spark, [dict(holding_pos=0, lei="a", other_id=None), dict(holding_pos=0, lei=None, other_id="a")])
     checked = V.validate_holdings(holdings.unionByName(holdings))
